@@ -118,10 +118,11 @@ ml AS (
   JOIN st s ON {trim_sp('s.serialNumber')} = {trim_sp('c.serialNumber')} AND s.sensorReadingTime = a."timestamp"
 )"""
 
-GATED_CHAIN = f"WITH {CUSTOMER_TRUSTED},{READINGS_GATED},{STEPS_TRUSTED},{CUSTOMER_CURATED},{STEPS_CURATED},{FEATURES}"
+GATED_CTES = f"{CUSTOMER_TRUSTED},{READINGS_GATED},{STEPS_TRUSTED},{CUSTOMER_CURATED},{STEPS_CURATED},{FEATURES}"
+GATED_CHAIN = f"WITH {GATED_CTES}"
 
 # Basic rules: values as stored, emails normalised.
-BASIC_CHAIN = f"""WITH
+BASIC_CTES = f"""
 bc AS (
   SELECT customerName, {norm('email')} AS email, phone, birthDay, serialNumber, registrationDate, lastUpdateDate,
          shareWithResearchAsOfDate, shareWithPublicAsOfDate, shareWithFriendsAsOfDate, ingest_date
@@ -156,3 +157,5 @@ bml AS (
   JOIN bcc c ON r."user" = c.email
   JOIN bsc s ON s.serialNumber = c.serialNumber AND s.sensorReadingTime = r."timestamp"
 )"""
+
+BASIC_CHAIN = f"WITH {BASIC_CTES}"

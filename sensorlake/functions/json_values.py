@@ -66,7 +66,7 @@ def is_single_object(text: Column) -> Column:
     t = stripped(text)
     as_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     elements = F.try_variant_get(as_array, "$", "array<variant>")
-    first_is_object = F.startswith(F.schema_of_variant(F.try_variant_get(as_array, "$[0]")), F.lit("OBJECT"))
+    first_is_object = F.startswith(F.schema_of_variant(F.try_variant_get(as_array, "$[0]", "variant")), F.lit("OBJECT"))
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), t, F.lit("}")))
     return F.coalesce(
         (F.size(elements) == 1) & first_is_object & as_member.isNotNull(),
@@ -81,7 +81,7 @@ def starts_with_object(text: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """VARIANT of a top-level field; SQL NULL when absent, variant null when JSON null."""
-    return F.try_variant_get(v, f"$['{name}']")
+    return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
 def has_field(v: Column, name: str) -> Column:

@@ -22,10 +22,10 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake import storage
 from sensorlake.plans import zones
 from sensorlake.settings import Lake
 from sensorlake.schemas import CUSTOMER_TRUSTED
@@ -89,23 +89,17 @@ class ZoneBuild:
 
     # -- completion markers -------------------------------------------------
     def _marker_path(self, stage: str) -> str:
-        return f"{self.lake.root}/_stages/{stage}"
+        return f"{self.lake.root}/_stages/{stage}/{self.run_id}"
 
     def completed(self, stage: str) -> bool:
         """True when this run already committed ``stage``."""
-        try:
-            marks = self.spark.read.schema("run_id string, stage string").json(self._marker_path(stage))
-            return marks.filter(F.col("run_id") == self.run_id).limit(1).count() > 0
-        except AnalysisException:
-            return False
+        return storage.exists(self.spark, self._marker_path(stage))
 
     def _mark(self, stage: str) -> None:
-        (self.spark.createDataFrame([(self.run_id, stage)], "run_id string, stage string")
-         .coalesce(1).write.mode("overwrite").json(self._marker_path(stage)))
+        storage.touch(self.spark, self._marker_path(stage))
 
     def _clear_mark(self, stage: str) -> None:
-        (self.spark.createDataFrame([], "run_id string, stage string")
-         .coalesce(1).write.mode("overwrite").json(self._marker_path(stage)))
+        storage.remove_file(self.spark, self._marker_path(stage))
 
     # -- stages -------------------------------------------------------------
     def read(self, stage: str) -> DataFrame:

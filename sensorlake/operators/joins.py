@@ -5,7 +5,9 @@ broadcast by hint: adaptive execution broadcasts a side only after measuring
 it below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise keeps the
 sort-merge join, splitting a skewed key (the shared lab account, the busiest
 device) across tasks.  Membership tests are written as ``left_semi`` joins,
-which never multiply rows.
+which never multiply rows; their key side is reduced to distinct keys first
+(partially, before the shuffle), so a semi join against the readings shuffles
+one row per user and map task instead of every reading.
 """
 
 from __future__ import annotations
@@ -54,19 +56,19 @@ def join_consent_gate(readings: DataFrame, customers: DataFrame, consent: str =
 def semi_readings_by_owner(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Readings whose user is some customer's email, whenever taken; never multiplies rows."""
     _require(readings, ["user"], "readings")
-    emails = customers.select(F.col("email").alias("__email"))
+    emails = customers.select(F.col("email").alias("__email")).distinct()
     return readings.join(emails, readings["user"] == emails["__email"], "left_semi")
 
 
 def semi_owners_with_readings(customers: DataFrame, readings: DataFrame) -> DataFrame:
     """Customer rows whose email is the user of at least one reading."""
-    users = readings.select(F.col("user").alias("__user"))
+    users = readings.select(F.col("user").alias("__user")).distinct()
     return customers.join(users, customers["email"] == users["__user"], "left_semi")
 
 
 def semi_readings_by_device(steps: DataFrame, customers: DataFrame) -> DataFrame:
     """Step readings whose serial belongs to one of ``customers``; NULL never matches."""
-    serials = customers.select(F.col("serialNumber").alias("__serial"))
+    serials = customers.select(F.col("serialNumber").alias("__serial")).distinct()
     return steps.join(serials, steps["serialNumber"] == serials["__serial"], "left_semi")
 
 

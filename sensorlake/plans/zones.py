@@ -112,23 +112,27 @@ def machine_learning_curated(steps_trusted: DataFrame, readings_trusted: DataFra
     and step rows whose serials differ only in padding all multiply rows.
     Output is exactly ``timestamp, x, y, z, distanceFromObject, serialNumber``,
     with the customer's trimmed serial; no personal column survives.
+
+    Device readings are first tagged with their curated owners (by trimmed
+    serial), and the readings are then joined once on (user, millisecond):
+    the largest table is shuffled a single time, on a key that spreads even
+    the busiest sender over many tasks.
     """
-    readings = apply_if_present(readings_trusted, {"user": normalize_email})
     owners = customers_curated.select(
         normalize_email(F.col("email")).alias("email"),
         trim_serial(F.col("serialNumber")).alias("serialNumber"),
     )
-    r = readings.select("user", "timestamp", "x", "y", "z").alias("r")
-    o = owners.alias("c")
-    owned = r.join(o, F.col("r.user") == F.col("c.email"), "inner").select(
-        "r.timestamp", "r.x", "r.y", "r.z", F.col("c.serialNumber").alias("serialNumber")
-    )
-    steps = steps_trusted.select(
+    devices = steps_trusted.select(
         trim_serial(F.col("serialNumber")).alias("serialNumber"),
         F.col("sensorReadingTime").try_cast("bigint").alias("timestamp"),
         "distanceFromObject",
     )
-    return project_features(join_sensor_readings(owned, steps))
+    owned_steps = devices.join(owners, "serialNumber").alias("s")
+    r = apply_if_present(readings_trusted, {"user": normalize_email}).select(
+        "user", "timestamp", "x", "y", "z").alias("r")
+    cond = (F.col("r.user") == F.col("s.email")) & (F.col("r.timestamp") == F.col("s.timestamp"))
+    return r.join(owned_steps, cond, "inner").select(
+        "r.timestamp", "r.x", "r.y", "r.z", "s.distanceFromObject", "s.serialNumber")
 
 
 # --------------------------------------------------------------------------
@@ -174,16 +178,19 @@ def steps_of_curated_devices_basic(steps: DataFrame, curated: DataFrame) -> Data
 
 
 def machine_learning_curated_basic(readings: DataFrame, curated: DataFrame, curated_steps: DataFrame) -> DataFrame:
-    """Basic feature table: reading x curated customer row x curated step, nothing deduplicated."""
-    r = readings.select("user", "timestamp", "x", "y", "z").alias("r")
-    c = curated.select("email", "serialNumber").alias("c")
-    owned = r.join(c, F.col("r.user") == F.col("c.email"), "inner").select(
-        "r.timestamp", "r.x", "r.y", "r.z", F.col("c.serialNumber").alias("serialNumber")
-    )
-    steps = curated_steps.select(
+    """Basic feature table: reading x curated customer row x curated step, nothing deduplicated.
+
+    As in the deployed table, device readings are tagged with their owners
+    first, so the readings are shuffled once, on (user, time).
+    """
+    c = curated.select("email", "serialNumber")
+    owned_steps = curated_steps.select(
         "serialNumber", F.col("sensorReadingTime").alias("timestamp"), "distanceFromObject"
-    )
-    return project_features(join_sensor_readings(owned, steps))
+    ).join(c, "serialNumber").alias("s")
+    r = readings.select("user", "timestamp", "x", "y", "z").alias("r")
+    cond = (F.col("r.user") == F.col("s.email")) & (F.col("r.timestamp") == F.col("s.timestamp"))
+    return r.join(owned_steps, cond, "inner").select(
+        "r.timestamp", "r.x", "r.y", "r.z", "s.distanceFromObject", "s.serialNumber")
 
 
 class BasicChain:

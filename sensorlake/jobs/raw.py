@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.instants import epoch_millis
+from sensorlake.operators.columns import union_batches
 from sensorlake.settings import lake_for
 from sensorlake.sources import raw_lines
 from sensorlake.sources.json_files import scan_json_inferred, write_lines_as_files
@@ -66,7 +67,7 @@ def union_batches(table_rows: DataFrame, line_rows: DataFrame) -> DataFrame:
                           F.lit("table").alias("source"))
     ln = line_rows.select("user", "timestamp", "x", "y", "z", "ingest_date", "deviceModel",
                           F.lit("lines").alias("source"))
-    out = t.unionByName(ln, allowMissingColumns=True)
+    out = union_batches([t, ln])
     return out.select("user", "timestamp", "x", "y", "z", "ingest_date", "deviceModel", "source")
 
 

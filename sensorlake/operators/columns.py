@@ -53,6 +53,15 @@ def project_features(df: DataFrame) -> DataFrame:
     return df.select(*FEATURE_COLUMNS)
 
 
+def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
+    """Concatenate deliveries by column name, keeping duplicates; missing columns become NULL."""
+    it = iter(batches)
+    out = next(it)
+    for b in it:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def normalise_customer_instants(df: DataFrame) -> DataFrame:
     """The five customer instants to epoch milliseconds (apply once)."""
     return apply_if_present(df, {c: epoch_millis for c in CUSTOMER_INSTANTS})

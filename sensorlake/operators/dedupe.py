@@ -36,8 +36,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFra
     return _pick(df, keys, [order_by], F.max)
 
 
-def last_seen_per_key(df: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
-    """Row with the largest delivery sequence number per key, for feeds without a recency field."""
+def last_seen_per_key(df: DataFrame, keys: Sequence[str], seq: str | None = None) -> DataFrame:
+    """Row with the largest delivery sequence number per key, for feeds without a recency field.
+
+    Without ``seq`` the scan position stands in for delivery order; that
+    choice then depends on how the input is split into files.
+    """
+    if seq is None:
+        seq = "__scan_position"
+        return _pick(df.withColumn(seq, F.monotonically_increasing_id()), keys, [seq], F.max).drop(seq)
     return _pick(df, keys, [seq], F.max)
 
 

@@ -62,6 +62,23 @@ def email_bucket_sizes(customers_trusted: DataFrame) -> DataFrame:
     return customers_trusted.groupBy("email_bucket").agg(_count().alias("n_customers"))
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, n_rows) for each table, computed in one job."""
+    parts = [df.agg(_count().alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def duplicate_audit(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Total rows against distinct composite keys; a NULL counts as one value of its column."""
+    per_key = df.groupBy(*keys).agg(_count().alias("__n"))
+    return per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_rows"),
+                       _count().alias("n_keys"))
+
+
 def blank_consent_count(customers: DataFrame) -> DataFrame:
     return customers.agg(_count_if(consent_blank(F.col(CONSENT))).alias("n_rows"))
 

@@ -69,3 +69,29 @@ def test_consent_filter_counts(spark, fn, expected):
     df = spark.createDataFrame([(None,), (0,), (9,)], "shareWithResearchAsOfDate long")
     f = {"present": filter_consent_present, "nonzero": filter_consent_nonzero, "blank": filter_consent_blank}[fn]
     assert f(df).where(F.lit(True)).count() == expected
+
+
+def test_union_batches_fills_missing_fields(spark):
+    from sensorlake.operators.columns import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "v int, s string")
+    b = spark.createDataFrame([(2, 3.5), (2, 3.5)], "v int, d double")
+    out = union_batches([a, b])
+    assert out.columns == ["v", "s", "d"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", None), (2, None, 3.5), (2, None, 3.5)]
+
+
+def test_duplicate_audit_and_counts(spark):
+    from sensorlake.plans.reports import count_rows, duplicate_audit
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("a", None)], "s string, t long")
+    assert tuple(duplicate_audit(df, ["s", "t"]).first()) == (5, 3)
+    assert dict((r[0], r[1]) for r in count_rows({"x": df, "y": df.limit(2)}).collect()) == {"x": 5, "y": 2}
+
+
+def test_last_seen_per_key_by_sequence(spark):
+    from sensorlake.operators.dedupe import last_seen_per_key
+
+    df = spark.createDataFrame([("a", 1, "p"), ("a", 3, "q"), (None, 2, "r"), (None, 5, "s")], "k string, n long, v string")
+    assert {r["k"]: r["v"] for r in last_seen_per_key(df, ["k"], "n").collect()} == {"a": "q", None: "s"}
+    assert last_seen_per_key(df, ["k"]).count() == 2

@@ -61,19 +61,27 @@ def parse_first(text: Column) -> Column:
     return F.try_parse_json(stripped(text))
 
 
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), stripped(text), F.lit("]")))
+
+
 def is_single_object(text: Column) -> Column:
     """True when the trimmed text is exactly one JSON object."""
-    t = stripped(text)
-    as_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    as_array = _wrapped(text)
     elements = F.try_variant_get(as_array, "$", "array<variant>")
     first_is_object = F.startswith(F.schema_of_variant(F.try_variant_get(as_array, "$[0]", "variant")), F.lit("OBJECT"))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), t, F.lit("}")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), stripped(text), F.lit("}")))
     return F.coalesce(
         (F.size(elements) == 1) & first_is_object & as_member.isNotNull(),
         F.lit(False),
     )
 
 
+def single_object(text: Column) -> Column:
+    """The parsed object of a good line (the same parse :func:`is_single_object` makes), else NULL."""
+    return F.when(is_single_object(text), F.try_variant_get(_wrapped(text), "$[0]", "variant"))
+
+
 def starts_with_object(text: Column) -> Column:
     """True when the text begins with a complete JSON object (more may follow)."""
     return F.coalesce(F.startswith(F.schema_of_variant(parse_first(text)), F.lit("OBJECT")), F.lit(False))

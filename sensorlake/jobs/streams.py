@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake import schemas
+from sensorlake import schemas, storage
 from sensorlake.jobs import sql_fragments as q
 from sensorlake.jobs import zones as zone_sql
 from sensorlake.plans.build import ZoneBuild
@@ -47,6 +47,7 @@ def _land(spark: SparkSession, landing: Landing, lake: Lake, feed: str) -> str:
     table, _ = FEEDS[feed]
     path = feed_path(lake, feed)
     land_feed(landing.table(table), path)
+    storage.stamp_arrival_order(spark, path, "ingest_date")
     return path
 
 
@@ -157,6 +158,7 @@ def landing_lines_stream_load(spark: SparkSession, landing_dir: str) -> DataFram
     arrivals = lake.path("landing", "lines")
     (landing.lines.hint("rebalance", "ingest_date").sortWithinPartitions("line_id")
      .write.mode("overwrite").partitionBy("ingest_date").parquet(arrivals))
+    storage.stamp_arrival_order(spark, arrivals, "ingest_date")
     typed_path, quarantine_path = lake.path("trusted", "accelerometer_lines"), lake.path("landing", "quarantine")
     q = P.to_batch_writer(landing_lines_stream(spark, arrivals),
                           P.lines_loader(typed_path, quarantine_path), lake.path("_checkpoints", "lines"))

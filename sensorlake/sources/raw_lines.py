@@ -27,7 +27,7 @@ def classify(lines: DataFrame) -> DataFrame:
     return lines.withColumns({
         "__blank": J.is_blank(text),
         "__good": J.is_single_object(text),
-    }).withColumn(_V, F.when(F.col("__good"), J.parse_first(text)))
+    }).withColumn(_V, J.single_object(text))
 
 
 def good_lines(spark: SparkSession, lines: DataFrame, feed: str) -> DataFrame:

@@ -69,3 +69,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(spark)}/sensorlake/_rdd_checkpoints")
+
+
+def large_run_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of landing data on ``total_cores`` cores.
+
+    Shuffles start with one partition per ``partition_bytes`` of input (at
+    least two per core) and adaptive execution coalesces small ones, splits
+    skewed ones and re-plans joins on measured sizes.  Streaming state goes to
+    RocksDB.  Apply with ``SparkSession.builder.config(map=...)``.
+    """
+    partitions = max(2 * total_cores, min(200_000, -(-input_bytes // partition_bytes)))
+    size = f"{partition_bytes // (1 << 20)}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -95,3 +95,13 @@ def test_last_seen_per_key_by_sequence(spark):
     df = spark.createDataFrame([("a", 1, "p"), ("a", 3, "q"), (None, 2, "r"), (None, 5, "s")], "k string, n long, v string")
     assert {r["k"]: r["v"] for r in last_seen_per_key(df, ["k"], "n").collect()} == {"a": "q", None: "s"}
     assert last_seen_per_key(df, ["k"]).count() == 2
+
+
+def test_large_run_conf_scales_partitions():
+    from sensorlake.settings import large_run_conf
+
+    small = large_run_conf(1 << 30, 8)
+    big = large_run_conf(100 * (1 << 40), 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

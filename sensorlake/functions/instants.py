@@ -84,8 +84,8 @@ def instant_millis(text: Column | str) -> Column:
 
 
 def utc_date(ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond instant, as a DATE."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(_MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant, as a DATE (NULL beyond the date range)."""
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(_MS_PER_DAY)).try_cast("int"))
 
 
 def utc_date_text(ms: Column | str) -> Column:
@@ -94,6 +94,6 @@ def utc_date_text(ms: Column | str) -> Column:
 
 
 def hour_start(ms: Column | str) -> Column:
-    """Epoch-millisecond instant rounded down to its UTC hour."""
+    """Epoch-millisecond instant rounded down to its UTC hour (NULL if that leaves the bigint range)."""
     m = _col(ms)
-    return m - F.pmod(m, F.lit(_MS_PER_HOUR).cast("bigint"))
+    return F.try_subtract(m, F.pmod(m, F.lit(_MS_PER_HOUR).cast("bigint")))

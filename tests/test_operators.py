@@ -105,3 +105,13 @@ def test_large_run_conf_scales_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert big["spark.sql.shuffle.partitions"] == "200000"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_extreme_instants_give_null_not_errors(spark):
+    from sensorlake.functions.instants import hour_start
+
+    df = spark.createDataFrame([(9_000_000_000_000_000_000,), (-9_223_372_036_854_775_000,), (3_600_001,)], "t long")
+    out = df.select(utc_date_text("t").alias("d"), hour_start("t").alias("h")).collect()
+    assert out[0]["d"] is None
+    assert out[1]["h"] is None
+    assert out[2]["h"] == 3_600_000

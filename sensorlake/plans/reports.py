@@ -376,3 +376,49 @@ def reconcile_counts(targets: DataFrame, actual: DataFrame) -> DataFrame:
 
 def customer_instants_normalised(customers: DataFrame) -> DataFrame:
     return customers.withColumns({c: epoch_millis(F.col(c)) for c in CUSTOMER_INSTANTS})
+
+
+# --------------------------------------------------------------------------
+# consent coverage and sensor outages
+# --------------------------------------------------------------------------
+
+def consent_coverage_by_day(readings: DataFrame, customers_trusted: DataFrame) -> DataFrame:
+    """Per UTC reading date: readings taken under consent, before consent, or without a trusted owner."""
+    r = readings.select(normalize_email(F.col("user")).alias("__user"), epoch_millis(F.col("timestamp")).alias("__t")) \
+        .where(F.col("__t").isNotNull())
+    c = customers_trusted.where(F.col("email").isNotNull()).select("email", CONSENT)
+    j = r.join(c, r["__user"] == c["email"], "left")
+    owned = F.col("email").isNotNull()
+    return j.groupBy(utc_date_text(F.col("__t")).alias("reading_date")).agg(
+        _count().alias("n_readings"),
+        _count_if(owned & (F.col("__t") >= F.col(CONSENT))).alias("n_gated"),
+        _count_if(owned & (F.col("__t") < F.col(CONSENT))).alias("n_before_consent"),
+        _count_if(~owned).alias("n_untrusted"),
+    )
+
+
+HOUR_MS = 3_600_000
+
+
+def device_reading_gaps(steps: DataFrame, min_gap_ms: int = HOUR_MS) -> DataFrame:
+    """Silent periods longer than ``min_gap_ms`` (at most one hour) between a device's readings.
+
+    Two readings in the same UTC hour are less than an hour apart, so such a
+    gap always runs from the last reading of one non-empty hour to the first
+    of the next.  Readings are therefore reduced to (device, hour, first,
+    last) before the ordered window: the window sees one row per non-empty
+    device-hour, so even the busiest device brings at most 24 rows per day to
+    its task.
+    """
+    if not 0 < min_gap_ms <= HOUR_MS:
+        raise ValueError("min_gap_ms must be positive and at most one hour")
+    t = epoch_millis(F.col("sensorReadingTime"))
+    hourly = (steps.select(trim_serial(F.col("serialNumber")).alias("serialNumber"), t.alias("t"))
+              .where(F.col("serialNumber").isNotNull() & F.col("t").isNotNull())
+              .groupBy("serialNumber", F.floor(F.col("t") / F.lit(HOUR_MS)).alias("hour"))
+              .agg(F.min("t").alias("first"), F.max("t").alias("last")))
+    w = Window.partitionBy("serialNumber").orderBy("hour")
+    nxt = hourly.withColumn("next_first", F.lead("first").over(w))
+    gaps = nxt.where(F.col("next_first") - F.col("last") > F.lit(min_gap_ms))
+    return gaps.select("serialNumber", F.col("last").alias("gap_start"), F.col("next_first").alias("gap_end"),
+                       (F.col("next_first") - F.col("last")).alias("gap_ms"))

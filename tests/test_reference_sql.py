@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.jobs import audits, maintenance, streams, zones
+from sensorlake.jobs import audits, insights, maintenance, streams, zones
 from tests.compare import assert_same
 
 CASES = [
@@ -63,6 +63,8 @@ CASES = [
     ("landing_registration", maintenance.landing_registration, maintenance.LANDING_REGISTRATION_SQL),
     ("backfill_ingest_date", maintenance.backfill_ingest_date, maintenance.BACKFILL_INGEST_DATE_SQL),
     ("zone_build_resume", maintenance.zone_build_resume, maintenance.ZONE_BUILD_RESUME_SQL),
+    ("consent_coverage_by_day", insights.consent_coverage_by_day, insights.CONSENT_COVERAGE_BY_DAY_SQL),
+    ("device_reading_gaps", insights.device_reading_gaps, insights.DEVICE_READING_GAPS_SQL),
 ]
 
 

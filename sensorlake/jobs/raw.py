@@ -61,7 +61,7 @@ def landing_field_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return raw_lines.field_inventory(spark, _lines(spark, landing_dir))
 
 
-def union_batches(table_rows: DataFrame, line_rows: DataFrame) -> DataFrame:
+def combine_deliveries(table_rows: DataFrame, line_rows: DataFrame) -> DataFrame:
     """Typed table deliveries and raw-line deliveries combined by column name, repeats kept."""
     t = table_rows.select("user", epoch_millis(F.col("timestamp")).alias("timestamp"), "x", "y", "z", "ingest_date",
                           F.lit("table").alias("source"))
@@ -74,7 +74,7 @@ def union_batches(table_rows: DataFrame, line_rows: DataFrame) -> DataFrame:
 def landing_union_batches(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed accelerometer table rows plus raw-line rows in one table, missing fields NULL."""
     land = Landing(spark, landing_dir)
-    return union_batches(land.accelerometer, raw_lines.accelerometer_lines_with_extras(spark, land.lines))
+    return combine_deliveries(land.accelerometer, raw_lines.accelerometer_lines_with_extras(spark, land.lines))
 
 
 def last_line_per_key(spark: SparkSession, landing_dir: str) -> DataFrame:

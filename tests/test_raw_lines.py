@@ -71,3 +71,21 @@ def test_instant_encodings(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r["got"] for r in got] == [r["want"] for r in got]
+
+
+def test_union_batches_matches_brute_force(spark, folder):
+    from tests.lines_reference import parse_object, text
+
+    lines = _lines(folder)
+    table = pq.read_table(f"{folder}/accelerometer_landing.parquet").to_pylist()
+
+    def ms(v):
+        return None if v is None else (v if v > 10**12 else v * 1000)
+
+    want = [(r["user"], ms(r["timestamp"]), r["x"], r["y"], r["z"], r["ingest_date"], None, "table") for r in table]
+    by_id = {r["line_id"]: r for r in lines}
+    for row in ref.accelerometer_rows(lines):
+        o = parse_object(by_id[row[0]]["value"])
+        want.append((*row[1:], text(o.get("deviceModel")), "lines"))
+    got = raw.landing_union_batches(spark, folder).collect()
+    assert bag(tuple(r) for r in got) == bag(want)

@@ -171,14 +171,17 @@ def daily_feed_volume(readings: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def top_users_by_readings(readings: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` users with most rows and their share of all rows (NULL users in the divisor)."""
+    """The ``n`` users with most rows and their share of all rows (NULL users in the divisor).
+
+    The total is a scalar subquery, computed once; the ranking runs over the
+    ``n`` rows the top-``n`` selection keeps.
+    """
     per_user = readings.groupBy(normalize_email(F.col("user")).alias("user")).agg(_count().alias("n_rows"))
-    total = per_user.agg(F.sum("n_rows").alias("__total"))
+    total = readings.select(_count()).scalar()
     top = per_user.where(F.col("user").isNotNull()).orderBy(F.desc("n_rows"), F.asc("user")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("user"))))
-    return ranked.crossJoin(F.broadcast(total)).select(
-        F.col("rank").cast("int").alias("rank"), "user", "n_rows",
-        (F.col("n_rows") / F.col("__total")).cast("double").alias("share"))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "user", "n_rows",
+                         (F.col("n_rows") / total).cast("double").alias("share"))
 
 
 def customer_version_history(customers: DataFrame) -> DataFrame:

@@ -102,3 +102,20 @@ def test_consent_gate_needs_consent_column(hand):
     trusted = zones.customer_trusted(customers).drop(schemas.CONSENT)
     with pytest.raises(ValueError, match="consent"):
         zones.accelerometer_trusted(readings, trusted)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    from sensorlake.sources.tables import Landing
+    from tests.compare import bag
+
+    land = Landing(spark, sf001)
+
+    def chains(n):
+        c, r, s = (land.customers.repartition(n), land.accelerometer.repartition(n), land.steps.repartition(n))
+        return zones.GatedChain(c, r, s), zones.BasicChain(c, r, s)
+
+    (g1, b1), (g2, b2) = chains(1), chains(7)
+    for a, b in [(g1.customers_trusted, g2.customers_trusted), (g1.steps_trusted, g2.steps_trusted),
+                 (g1.customers_curated, g2.customers_curated), (g1.steps_curated, g2.steps_curated),
+                 (g1.features, g2.features), (b1.features, b2.features), (b1.steps, b2.steps)]:
+        assert bag(tuple(r) for r in a.collect()) == bag(tuple(r) for r in b.collect())

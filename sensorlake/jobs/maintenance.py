@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from sensorlake.jobs import sql_fragments as q
 from sensorlake.jobs.zones import ZONE_BUILD_GATED_SQL
 from sensorlake.plans import zones
-from sensorlake.plans.build import STAGES, ZoneBuild
+from sensorlake import storage
+from sensorlake.plans.build import STAGE_BY_NAME, STAGES, ZoneBuild
+from sensorlake.schemas import ACCELEROMETER_LANDING
 from sensorlake.settings import lake_for
 from sensorlake.sources.landing import land_and_register
 from sensorlake.sources.sinks import register_table, sink_partition_replace
@@ -48,27 +50,25 @@ def latest_ingest_date(readings: DataFrame) -> str:
 def backfill_ingest_date(spark: SparkSession, landing_dir: str, ingest_date: str | None = None) -> DataFrame:
     """Rebuild the trusted readings of one ingest date, replacing only that partition.
 
-    The trusted readings table is partitioned by ``ingest_date``; the rebuild
-    reads only the landing rows of that date (the filter reaches the scan) and
-    replaces that one partition, leaving all others untouched.  Rerunning it
-    gives the same table.  Without ``ingest_date`` the latest delivery date is
-    rebuilt.
+    The trusted readings table is partitioned by ``ingest_date``.  The rebuild
+    reads only the landing rows of that date (the filter reaches the scan),
+    gates them against the trusted customers and replaces that one partition,
+    leaving all others untouched; rerunning it gives the same table.  The
+    table is built first if it does not exist yet.  Without ``ingest_date`` the
+    latest delivery date is rebuilt.
     """
     landing = Landing(spark, landing_dir)
     lake = lake_for(spark, landing_dir, "backfill_ingest_date")
     zb = ZoneBuild(spark, landing, lake)
     customers = zb.run(["customer_trusted"])["customer_trusted"]
-    path = lake.path("trusted", "accelerometer_trusted_by_date")
+    stage = STAGE_BY_NAME["accelerometer_trusted"]
+    path = lake.path(stage.zone, stage.name)
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        zb.run_stage(stage.name)
     day = ingest_date or latest_ingest_date(landing.accelerometer)
-    try:
-        spark.read.parquet(path).limit(1).count()
-    except PySparkException:
-        # first run: the whole table, one partition per ingest date
-        sink_partition_replace(zones.accelerometer_trusted(landing.accelerometer, customers), path, "ingest_date")
     rows = zones.accelerometer_trusted(landing.accelerometer.where(F.col("ingest_date") == F.lit(day)), customers)
     sink_partition_replace(rows, path, "ingest_date")
-    schema = zones.accelerometer_trusted(landing.accelerometer, customers).schema
-    table = register_table(spark, lake, "accelerometer_trusted_by_date", path, schema, ["ingest_date"])
+    table = register_table(spark, lake, stage.name, path, ACCELEROMETER_LANDING, ["ingest_date"])
     return spark.table(table).where(F.col("ingest_date") == F.lit(day))
 
 

@@ -8,8 +8,8 @@ whose write was interrupted has no marker and is replaced, never appended to.
 
 ::
 
-    customer_landing       -> customer_trusted
-    accelerometer_landing  -> accelerometer_trusted      needs customer_trusted
+    customer_landing       -> customer_trusted           (by email_bucket)
+    accelerometer_landing  -> accelerometer_trusted      needs customer_trusted (by ingest_date)
     step_trainer_landing   -> step_trainer_trusted
                               customer_curated           needs customer_trusted, accelerometer_trusted
                               step_trainer_curated       needs step_trainer_trusted, customer_curated
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sensorlake import storage
 from sensorlake.plans import zones
 from sensorlake.settings import Lake
-from sensorlake.schemas import CUSTOMER_TRUSTED
+from sensorlake.schemas import ACCELEROMETER_LANDING, CUSTOMER_TRUSTED
 from sensorlake.sources.sinks import register_table, sink_catalog_table
 from sensorlake.sources.tables import Landing
 
@@ -46,7 +46,7 @@ STAGES: tuple[Stage, ...] = (
     Stage("customer_trusted", "trusted", (),
           lambda land, t: zones.customer_trusted(land.customers), ("email_bucket",)),
     Stage("accelerometer_trusted", "trusted", ("customer_trusted",),
-          lambda land, t: zones.accelerometer_trusted(land.accelerometer, t["customer_trusted"])),
+          lambda land, t: zones.accelerometer_trusted(land.accelerometer, t["customer_trusted"]), ("ingest_date",)),
     Stage("step_trainer_trusted", "trusted", (),
           lambda land, t: zones.step_trainer_trusted(land.steps)),
     Stage("customer_curated", "curated", ("customer_trusted", "accelerometer_trusted"),
@@ -61,6 +61,9 @@ STAGES: tuple[Stage, ...] = (
 
 STAGE_BY_NAME = {s.name: s for s in STAGES}
 
+# Declared schemas of the partitioned stages, so partition values keep their string type on read.
+PARTITIONED_SCHEMAS = {"customer_trusted": CUSTOMER_TRUSTED, "accelerometer_trusted": ACCELEROMETER_LANDING}
+
 
 def stages_for(targets: Iterable[str]) -> list[Stage]:
     """The targets and everything they need, in build order."""
@@ -115,7 +118,7 @@ class ZoneBuild:
     def _reattach(self, s: Stage) -> DataFrame:
         """Register a table committed by an earlier attempt of this run and read it."""
         path = self.lake.path(s.zone, s.name)
-        schema = CUSTOMER_TRUSTED if s.partition_by else self.spark.read.parquet(path).schema
+        schema = PARTITIONED_SCHEMAS.get(s.name) or self.spark.read.parquet(path).schema
         register_table(self.spark, self.lake, s.name, path, schema, list(s.partition_by) or None)
         return self.spark.table(self.lake.table(s.name))
 

@@ -59,6 +59,6 @@ def test_backfill_replaces_one_partition_and_repeats(spark, folder):
     assert rows1 and {r[-1] for r in rows1} == {"2024-01-05"}
     # the whole table still equals the gated readings of every date
     whole = zones.accelerometer_trusted(spark, folder)
-    path = lake_for(spark, folder, "backfill_ingest_date").path("trusted", "accelerometer_trusted_by_date")
+    path = lake_for(spark, folder, "backfill_ingest_date").path("trusted", "accelerometer_trusted")
     stored = spark.read.parquet(path).select(*whole.columns)
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0

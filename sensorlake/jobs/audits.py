@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.jobs import sql_fragments as q
-from sensorlake.jobs.zones import build
+from sensorlake.jobs.zones import zone_tables
+from sensorlake.plans.build import ZoneBuild
 from sensorlake.operators.columns import drop_pii, normalise_reading
 from sensorlake.operators.consent import filter_consent_blank, filter_consent_nonzero
 from sensorlake.operators.joins import semi_readings_by_owner
@@ -25,9 +26,10 @@ from sensorlake.sources.sinks import register_table
 from sensorlake.sources.tables import Landing, landing_path
 
 
-def _chains(spark: SparkSession, landing_dir: str) -> tuple[Landing, zones.GatedChain]:
-    land = Landing(spark, landing_dir)
-    return land, zones.GatedChain(land.customers, land.accelerometer, land.steps)
+def _zone(spark: SparkSession, landing_dir: str, *names: str) -> tuple[Landing, list[DataFrame]]:
+    """The landing feeds and the written zone tables ``names`` (built if not current)."""
+    t = zone_tables(spark, landing_dir, list(names))
+    return Landing(spark, landing_dir), [t[n] for n in names]
 
 
 def _basic(spark: SparkSession, landing_dir: str) -> zones.BasicChain:
@@ -312,8 +314,8 @@ CUSTOMER_LATEST_VERSION_SQL = f"WITH {q.CUSTOMER_NORMALISED} {q.newest_per_email
 
 def email_bucket_sizes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rows per email_bucket partition of the trusted customer table."""
-    _, g = _chains(spark, landing_dir)
-    return reports.email_bucket_sizes(g.customers_trusted)
+    _, (ct,) = _zone(spark, landing_dir, "customer_trusted")
+    return reports.email_bucket_sizes(ct)
 
 
 EMAIL_BUCKET_SIZES_SQL = f"WITH {q.CUSTOMER_TRUSTED} SELECT email_bucket, count(*) AS n_customers FROM ct GROUP BY 1"
@@ -321,8 +323,8 @@ EMAIL_BUCKET_SIZES_SQL = f"WITH {q.CUSTOMER_TRUSTED} SELECT email_bucket, count(
 
 def customer_curated_anonymised(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Curated customers without name, email and phone (pseudonymous)."""
-    _, g = _chains(spark, landing_dir)
-    return drop_pii(g.customers_curated)
+    _, (cc,) = _zone(spark, landing_dir, "customer_curated")
+    return drop_pii(cc)
 
 
 CUSTOMER_CURATED_ANONYMISED_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED},{q.CUSTOMER_CURATED}
@@ -332,8 +334,8 @@ SELECT birthDay, serialNumber, registrationDate, lastUpdateDate, shareWithResear
 
 def readings_with_device(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each reading with its trusted owner's device serial and consent instant, before the time gate."""
-    land, g = _chains(spark, landing_dir)
-    return reports.readings_with_device(land.accelerometer, g.customers_trusted)
+    land, (ct,) = _zone(spark, landing_dir, "customer_trusted")
+    return reports.readings_with_device(land.accelerometer, ct)
 
 
 READINGS_WITH_DEVICE_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED}
@@ -343,8 +345,8 @@ FROM rn_all r JOIN ct c ON r."user" = c.email"""
 
 def distinct_curated_serials(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Distinct trimmed serials of curated customers."""
-    _, g = _chains(spark, landing_dir)
-    return reports.distinct_curated_serials(g.customers_curated)
+    _, (cc,) = _zone(spark, landing_dir, "customer_curated")
+    return reports.distinct_curated_serials(cc)
 
 
 DISTINCT_CURATED_SERIALS_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED},{q.CUSTOMER_CURATED}
@@ -354,8 +356,8 @@ WHERE serialNumber IS NOT NULL GROUP BY 1"""
 
 def consent_withdrawal_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customers trusted through an older consenting version while the newest has no consent."""
-    land, g = _chains(spark, landing_dir)
-    return reports.consent_withdrawal_audit(land.customers, g.customers_trusted, g.readings_trusted)
+    land, (ct, at) = _zone(spark, landing_dir, "customer_trusted", "accelerometer_trusted")
+    return reports.consent_withdrawal_audit(land.customers, ct, at)
 
 
 CONSENT_WITHDRAWAL_AUDIT_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED},
@@ -376,8 +378,8 @@ WHERE ct.lastUpdateDate < nc.newest_update AND NOT nc.newest_has_consent"""
 
 def zero_consent_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Trusted customers with zero consent, whose every reading passes the gate."""
-    land, g = _chains(spark, landing_dir)
-    return reports.zero_consent_audit(g.customers_trusted, g.readings_trusted, land.accelerometer)
+    land, (ct, at) = _zone(spark, landing_dir, "customer_trusted", "accelerometer_trusted")
+    return reports.zero_consent_audit(ct, at, land.accelerometer)
 
 
 ZERO_CONSENT_AUDIT_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED}
@@ -389,8 +391,8 @@ FROM ct WHERE ct.shareWithResearchAsOfDate = 0"""
 
 def shared_serial_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Device serials shared by several trusted customers."""
-    _, g = _chains(spark, landing_dir)
-    return reports.shared_serial_audit(g.customers_trusted)
+    _, (ct,) = _zone(spark, landing_dir, "customer_trusted")
+    return reports.shared_serial_audit(ct)
 
 
 SHARED_SERIAL_AUDIT_SQL = f"""WITH {q.CUSTOMER_TRUSTED}
@@ -401,8 +403,8 @@ FROM ct WHERE serialNumber IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) >
 
 def readings_at_consent_instant(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Gated readings taken exactly at the owner's consent instant."""
-    land, g = _chains(spark, landing_dir)
-    return reports.readings_at_consent_instant(land.accelerometer, g.customers_trusted)
+    land, (ct,) = _zone(spark, landing_dir, "customer_trusted")
+    return reports.readings_at_consent_instant(land.accelerometer, ct)
 
 
 READINGS_AT_CONSENT_INSTANT_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED}
@@ -412,8 +414,8 @@ JOIN ct c ON r."user" = c.email AND r."timestamp" = c.shareWithResearchAsOfDate"
 
 def customer_reading_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per trusted customer: readings before and after consent and the consented span."""
-    land, g = _chains(spark, landing_dir)
-    return reports.customer_reading_summary(g.customers_trusted, land.accelerometer)
+    land, (ct,) = _zone(spark, landing_dir, "customer_trusted")
+    return reports.customer_reading_summary(ct, land.accelerometer)
 
 
 CUSTOMER_READING_SUMMARY_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED},
@@ -432,8 +434,9 @@ FROM ct c WHERE c.email IS NOT NULL"""
 
 def device_match_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per curated device: gated readings, step readings, feature rows and match rate."""
-    _, g = _chains(spark, landing_dir)
-    return reports.device_match_summary(g.customers_curated, g.readings_trusted, g.steps_trusted, g.features)
+    _, (cc, at, st, ml) = _zone(spark, landing_dir, "customer_curated", "accelerometer_trusted",
+                                "step_trainer_trusted", "machine_learning_curated")
+    return reports.device_match_summary(cc, at, st, ml)
 
 
 DEVICE_MATCH_SUMMARY_SQL = f"""{q.GATED_CHAIN},
@@ -451,8 +454,8 @@ FROM dev d LEFT JOIN g USING (serialNumber) LEFT JOIN s USING (serialNumber) LEF
 
 def feature_row_multiplicity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Feature rows appearing more than once, with their count."""
-    _, g = _chains(spark, landing_dir)
-    return reports.feature_row_multiplicity(g.features)
+    _, (ml,) = _zone(spark, landing_dir, "machine_learning_curated")
+    return reports.feature_row_multiplicity(ml)
 
 
 FEATURE_ROW_MULTIPLICITY_SQL = f"""{q.GATED_CHAIN}
@@ -462,8 +465,7 @@ GROUP BY "timestamp", x, y, z, serialNumber HAVING count(*) >= 2"""
 
 def pii_leak_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Checks the written feature table for personal columns and values; fails the run on a violation."""
-    features = build(spark, landing_dir, "pii_leak_check", ["machine_learning_curated"]).tables[
-        "machine_learning_curated"]
+    _, (features,) = _zone(spark, landing_dir, "machine_learning_curated")
     checks = reports.pii_checks(features, Landing(spark, landing_dir).customers)
     failed = [r["check"] for r in checks.where(~F.col("passed")).select("check").collect()]
     if failed:
@@ -519,8 +521,8 @@ STEPS_OF_CURATED_DEVICES_BASIC_SQL = f"{q.BASIC_CHAIN} SELECT * FROM bsc"
 
 def profile_feature_diff(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Feature tuples whose multiplicity differs between the deployed and basic rules."""
-    _, g = _chains(spark, landing_dir)
-    return reports.profile_feature_diff(g.features, _basic(spark, landing_dir).features)
+    _, (ml,) = _zone(spark, landing_dir, "machine_learning_curated")
+    return reports.profile_feature_diff(ml, _basic(spark, landing_dir).features)
 
 
 PROFILE_FEATURE_DIFF_SQL = f"""WITH {q.GATED_CTES},{q.BASIC_CTES},
@@ -545,10 +547,10 @@ def _landing_counts(land: Landing) -> dict[tuple[str, str], DataFrame]:
     }
 
 
-def zone_counts_frame(spark: SparkSession, landing_dir: str, job: str = "zone_counts") -> DataFrame:
+def zone_counts_frame(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Eleven labelled counts under the deployed rules, over the tables the zone build wrote."""
     land = Landing(spark, landing_dir)
-    t = build(spark, landing_dir, job, [s.name for s in STAGES]).tables
+    t = zone_tables(spark, landing_dir, [s.name for s in STAGES])
     owned = semi_readings_by_owner(normalise_reading(land.accelerometer), t["customer_trusted"])
     return reports.zone_counts({
         **_landing_counts(land),
@@ -616,7 +618,7 @@ SELECT * FROM counts"""
 
 def reconcile_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Deployed-rule zone counts against the expected figures, per metric and per zone."""
-    actual = zone_counts_frame(spark, landing_dir, job="reconcile_counts")
+    actual = zone_counts_frame(spark, landing_dir)
     return reports.reconcile_counts(Landing(spark, landing_dir).count_targets, actual)
 
 
@@ -638,7 +640,8 @@ FROM m""")
 
 def rubric_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The nine audit counts, queried through the catalog over landing and zone tables."""
-    zb = build(spark, landing_dir, "rubric_counts", [s.name for s in STAGES])
+    zb = ZoneBuild.current(spark, landing_dir)
+    zb.ensure([s.name for s in STAGES])
     lake = zb.lake
     ensure_database(spark, lake)
     for name in ("customer_landing", "accelerometer_landing", "step_trainer_landing"):

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.jobs import sql_fragments as q
-from sensorlake.plans import reports, zones
+from sensorlake.jobs.zones import zone_tables
+from sensorlake.plans import reports
 from sensorlake.sources.tables import Landing
 
 CONSENT_COVERAGE_BY_DAY_SQL = f"""WITH {q.CUSTOMER_TRUSTED},{q.READINGS_GATED},
@@ -31,8 +32,8 @@ SELECT serialNumber, t AS gap_start, nxt AS gap_end, nxt - t AS gap_ms FROM n WH
 
 def consent_coverage_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per reading date: readings under consent, before consent, and without a trusted owner."""
-    land = Landing(spark, landing_dir)
-    return reports.consent_coverage_by_day(land.accelerometer, zones.customer_trusted(land.customers))
+    trusted = zone_tables(spark, landing_dir, ["customer_trusted"])["customer_trusted"]
+    return reports.consent_coverage_by_day(Landing(spark, landing_dir).accelerometer, trusted)
 
 
 def device_reading_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:

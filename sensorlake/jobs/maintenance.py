@@ -94,7 +94,7 @@ def zone_build_resume(spark: SparkSession, landing_dir: str, stop_after: str = "
 def _interrupted_write(zb: ZoneBuild, stage: str) -> None:
     """Start writing ``stage`` and fail the write job part-way, as a lost driver would leave it."""
     s = next(st for st in STAGES if st.name == stage)
-    zb._clear_mark(stage)
+    zb.clear_mark(stage)
     plan = zb.plan(stage)
     # the overwrite clears the old table when the job starts; every task then fails on its first row
     failing = plan.withColumn("__stop", F.raise_error(F.lit("write interrupted")))

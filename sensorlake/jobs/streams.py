@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas, storage
 from sensorlake.jobs import sql_fragments as q
 from sensorlake.jobs import zones as zone_sql
-from sensorlake.plans.build import ZoneBuild
+from sensorlake.jobs.zones import zone_tables
 from sensorlake.settings import Lake, lake_for
 from sensorlake.sources.landing import FEEDS, feed_path, land_feed
 from sensorlake.sources.sinks import register_table
@@ -51,11 +51,9 @@ def _land(spark: SparkSession, landing: Landing, lake: Lake, feed: str) -> str:
     return path
 
 
-def _trusted_customers(spark: SparkSession, landing: Landing, lake: Lake) -> DataFrame:
-    """Trusted customers from all of customer_landing, written once so each batch joins a table scan."""
-    zb = ZoneBuild(spark, landing, lake)
-    zb.run(["customer_trusted"])
-    return zb.tables["customer_trusted"]
+def _trusted_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trusted customers from all of customer_landing: the written zone table, so each batch joins a table scan."""
+    return zone_tables(spark, landing_dir, ["customer_trusted"])["customer_trusted"]
 
 
 def _readings_stream(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -70,7 +68,7 @@ def _gate(spark: SparkSession, landing_dir: str, job: str, restart: bool) -> Dat
     landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, job)
     _land(spark, landing, lake, "accelerometer")
-    customers = _trusted_customers(spark, landing, lake)
+    customers = _trusted_customers(spark, landing_dir)
     out, ck = lake.path("trusted", "accelerometer_trusted"), lake.path("_checkpoints", "accelerometer_trusted")
     gated = P.consent_gate_stream(_readings_stream(spark, lake), customers)
     q = P.to_file_sink(gated, out, ck)
@@ -121,7 +119,7 @@ def machine_learning_curated_stream(spark: SparkSession, landing_dir: str) -> Da
     lake = _run_lake(spark, landing_dir, "machine_learning_curated_stream")
     _land(spark, landing, lake, "accelerometer")
     _land(spark, landing, lake, "step_trainer")
-    customers = _trusted_customers(spark, landing, lake)
+    customers = _trusted_customers(spark, landing_dir)
     out, ck = lake.path("curated", "machine_learning_curated"), lake.path("_checkpoints", "features")
     feats = P.feature_stream(_readings_stream(spark, lake), _steps_stream(spark, lake), customers)
     P.await_done(P.to_file_sink(feats, out, ck))

@@ -35,15 +35,19 @@ UNION ALL SELECT 'curated', 'step_trainer_curated', count(*) FROM sc
 UNION ALL SELECT 'curated', 'machine_learning_curated', count(*) FROM ml"""
 
 
-def build(spark: SparkSession, landing_dir: str, job: str, targets: list[str]) -> ZoneBuild:
-    """Run the zone stages needed for ``targets`` in the job's own lake."""
-    zb = ZoneBuild(spark, Landing(spark, landing_dir), lake_for(spark, landing_dir, job))
-    zb.run(targets)
-    return zb
+def zone_tables(spark: SparkSession, landing_dir: str, targets: list[str]) -> dict[str, DataFrame]:
+    """The current zone tables of the lake built from ``landing_dir``.
+
+    Stages are written (replacing the whole table) whenever the landing files
+    or the library changed since they were committed; a stage committed for
+    the same inputs and code already holds what a rewrite would produce and is
+    read as it is.  Later stages always read the tables written before them.
+    """
+    return ZoneBuild.current(spark, landing_dir).ensure(targets)
 
 
 def _single(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    return build(spark, landing_dir, name, [name]).tables[name]
+    return zone_tables(spark, landing_dir, [name])[name]
 
 
 def customer_trusted(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -85,5 +89,7 @@ def machine_learning_curated_basic(spark: SparkSession, landing_dir: str) -> Dat
 
 
 def zone_build_gated(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Build all six zone tables in order; one row per written table with its row count."""
-    return build(spark, landing_dir, "zone_build_gated", [s.name for s in STAGES]).counts()
+    """All six zone tables in dependency order; one row per written table with its row count."""
+    zb = ZoneBuild.current(spark, landing_dir)
+    zb.ensure([s.name for s in STAGES])
+    return zb.counts()

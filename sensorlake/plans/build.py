@@ -18,19 +18,22 @@ whose write was interrupted has no marker and is replaced, never appended to.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import storage
 from sensorlake.plans import zones
-from sensorlake.settings import Lake
+from sensorlake.settings import Lake, lake_for
 from sensorlake.schemas import ACCELEROMETER_LANDING, CUSTOMER_TRUSTED
 from sensorlake.sources.sinks import register_table, sink_catalog_table
-from sensorlake.sources.tables import Landing
+from sensorlake.sources.tables import Landing, landing_path
 
 
 @dataclass(frozen=True)
@@ -80,9 +83,34 @@ def stages_for(targets: Iterable[str]) -> list[Stage]:
     return [s for s in STAGES if s.name in wanted]
 
 
+LANDING_FEEDS = ("customer_landing", "accelerometer_landing", "step_trainer_landing")
+
+
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """Digest of this library's source, so tables built by other code are never reused."""
+    h = hashlib.sha1()
+    root = Path(__file__).resolve().parents[1]
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
 class ZoneBuild:
     """One run of the zone build over a landing folder into a lake."""
 
+    @classmethod
+    def current(cls, spark: SparkSession, landing_dir: str) -> "ZoneBuild":
+        """The build of the shared lake for ``landing_dir`` as its inputs and this code stand now.
+
+        Its run id digests the landing files and the library source: stages a
+        build with the same id committed are current and can be reused.
+        """
+        feeds = [landing_path(landing_dir, f) for f in LANDING_FEEDS]
+        run_id = hashlib.sha1((storage.fingerprint(spark, feeds) + code_version()).encode()).hexdigest()[:20]
+        return cls(spark, Landing(spark, landing_dir), lake_for(spark, landing_dir), run_id)
+
     def __init__(self, spark: SparkSession, landing: Landing, lake: Lake, run_id: str | None = None):
         self.spark = spark
         self.landing = landing
@@ -101,7 +129,7 @@ class ZoneBuild:
     def _mark(self, stage: str) -> None:
         storage.touch(self.spark, self._marker_path(stage))
 
-    def _clear_mark(self, stage: str) -> None:
+    def clear_mark(self, stage: str) -> None:
         storage.remove_file(self.spark, self._marker_path(stage))
 
     # -- stages -------------------------------------------------------------
@@ -116,15 +144,21 @@ class ZoneBuild:
         return s.build(self.landing, inputs)
 
     def _reattach(self, s: Stage) -> DataFrame:
-        """Register a table committed by an earlier attempt of this run and read it."""
-        path = self.lake.path(s.zone, s.name)
-        schema = PARTITIONED_SCHEMAS.get(s.name) or self.spark.read.parquet(path).schema
-        register_table(self.spark, self.lake, s.name, path, schema, list(s.partition_by) or None)
-        return self.spark.table(self.lake.table(s.name))
+        """Read a table this run id already committed, registering it if the catalog lacks it.
+
+        Every rebuild of a stage re-registers its table, so an existing entry
+        already describes the committed files.
+        """
+        name = self.lake.table(s.name)
+        if not self.spark.catalog.tableExists(name):
+            path = self.lake.path(s.zone, s.name)
+            schema = PARTITIONED_SCHEMAS.get(s.name) or self.spark.read.parquet(path).schema
+            register_table(self.spark, self.lake, s.name, path, schema, list(s.partition_by) or None)
+        return self.spark.table(name)
 
     def run_stage(self, stage: str) -> DataFrame:
         s = STAGE_BY_NAME[stage]
-        self._clear_mark(s.name)
+        self.clear_mark(s.name)
         out = sink_catalog_table(self.spark, self.plan(s.name), self.lake, s.zone, s.name,
                                  list(s.partition_by) or None)
         self._mark(s.name)
@@ -132,14 +166,16 @@ class ZoneBuild:
         return out
 
     def run(self, targets: Iterable[str] | None = None, resume: bool = False,
-            stop_after: str | None = None) -> dict[str, DataFrame]:
+            stop_after: str | None = None, rebuild: Iterable[str] = ()) -> dict[str, DataFrame]:
         """Build the targets (all six by default) and what they need.
 
-        With ``resume`` stages this run already completed are kept.  With
+        With ``resume`` stages this run already completed are kept, except
+        those named in ``rebuild``, which are always rewritten.  With
         ``stop_after`` the run ends after that stage, as a stopped run would.
         """
+        forced = set(rebuild)
         for s in stages_for(targets or [st.name for st in STAGES]):
-            if resume and self.completed(s.name):
+            if resume and s.name not in forced and self.completed(s.name):
                 self.tables[s.name] = self._reattach(s)
             else:
                 self.run_stage(s.name)
@@ -147,6 +183,11 @@ class ZoneBuild:
                 break
         return self.tables
 
+    def ensure(self, targets: Iterable[str]) -> dict[str, DataFrame]:
+        """The targets' tables, building only stages not yet committed for this run id."""
+        self.run(targets, resume=True)
+        return self.tables
+
     def counts(self) -> DataFrame:
         """(zone, table_name, n_rows) of every table of this run, read back."""
         parts = [

@@ -65,3 +65,28 @@ def stamp_arrival_order(spark: SparkSession, root: str, partition: str, base_ms:
         p, fs = _fs(spark, f)
         fs.setTimes(p, base_ms + order[value(f)] * 1000, -1)
     return len(files)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths`` (name, size and modification time of each).
+
+    Two equal fingerprints mean the inputs were not rewritten in between; a
+    build keyed by it can reuse tables it already committed.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for root in sorted(paths):
+        p, fs = _fs(spark, root)
+        if not fs.exists(p):
+            h.update(f"{root}:absent;".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+            h.update(b";")
+    return h.hexdigest()

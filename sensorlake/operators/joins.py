@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.columns import project_one_side
 from sensorlake.schemas import CONSENT
 
 
@@ -50,7 +51,7 @@ def join_consent_gate(readings: DataFrame, customers: DataFrame, consent: str =
     r = readings.alias("r")
     c = customers.select("email", consent).alias("c")
     cond = (F.col("r.user") == F.col("c.email")) & (F.col("r.timestamp") >= F.col(f"c.{consent}"))
-    return r.join(c, cond, "inner").select(*[F.col(f"r.`{k}`").alias(k) for k in readings.columns])
+    return project_one_side(r.join(c, cond, "inner"), "r", readings.columns)
 
 
 def semi_readings_by_owner(readings: DataFrame, customers: DataFrame) -> DataFrame:

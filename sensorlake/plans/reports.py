@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.instants import epoch_millis, utc_date, utc_date_text
 from sensorlake.functions.text import normalize_email, trim_serial
 from sensorlake.operators.consent import consent_blank
+from sensorlake.operators.joins import join_readings_owner
 from sensorlake.schemas import CONSENT, CUSTOMER_INSTANTS, FEATURE_COLUMNS
 
 FEATURE_KEY = ["timestamp", "x", "y", "z", "serialNumber"]
@@ -231,11 +232,10 @@ def orphan_step_devices(steps: DataFrame, customers: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def readings_with_device(readings: DataFrame, customers_trusted: DataFrame) -> DataFrame:
+    """Each reading with its trusted owner's serial and consent instant (no time gate)."""
     r = readings.select(normalize_email(F.col("user")).alias("user"), epoch_millis(F.col("timestamp")).alias("timestamp"),
-                        "x", "y", "z").alias("r")
-    c = customers_trusted.select("email", "serialNumber", CONSENT).alias("c")
-    return r.join(c, F.col("r.user") == F.col("c.email"), "inner").select(
-        "r.user", "r.timestamp", "r.x", "r.y", "r.z", "c.serialNumber", f"c.{CONSENT}")
+                        "x", "y", "z")
+    return join_readings_owner(r, customers_trusted, ["serialNumber", CONSENT])
 
 
 def readings_at_consent_instant(readings: DataFrame, customers_trusted: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.instants import epoch_millis
 from sensorlake.functions.text import email_bucket, normalize_email, trim_serial
 from sensorlake.operators.columns import (
+    align_time_column,
     apply_if_present,
     normalise_customer_instants,
     normalise_customer_keys,
@@ -122,11 +123,8 @@ def machine_learning_curated(steps_trusted: DataFrame, readings_trusted: DataFra
         normalize_email(F.col("email")).alias("email"),
         trim_serial(F.col("serialNumber")).alias("serialNumber"),
     )
-    devices = steps_trusted.select(
-        trim_serial(F.col("serialNumber")).alias("serialNumber"),
-        F.col("sensorReadingTime").try_cast("bigint").alias("timestamp"),
-        "distanceFromObject",
-    )
+    devices = align_time_column(steps_trusted).select(
+        trim_serial(F.col("serialNumber")).alias("serialNumber"), "timestamp", "distanceFromObject")
     owned_steps = devices.join(owners, "serialNumber").alias("s")
     r = apply_if_present(readings_trusted, {"user": normalize_email}).select(
         "user", "timestamp", "x", "y", "z").alias("r")

@@ -18,6 +18,7 @@ module inside :func:`duplicate_keys_last_wins`.
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Iterator
 
 from pyspark.sql import Column, SparkSession
@@ -32,18 +33,25 @@ _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _WS = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
+_SETTING_LOCK = threading.RLock()
+
+
 @contextlib.contextmanager
 def duplicate_keys_last_wins(spark: SparkSession) -> Iterator[None]:
-    """Build JSON parses in this block so that a repeated key keeps its last value."""
-    previous = spark.conf.get(_DUPLICATE_KEYS, None)
-    spark.conf.set(_DUPLICATE_KEYS, "true")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_DUPLICATE_KEYS)
-        else:
-            spark.conf.set(_DUPLICATE_KEYS, previous)
+    """Build JSON parses in this block so that a repeated key keeps its last value.
+
+    The setting is session-wide, so blocks are serialised across threads.
+    """
+    with _SETTING_LOCK:
+        previous = spark.conf.get(_DUPLICATE_KEYS, None)
+        spark.conf.set(_DUPLICATE_KEYS, "true")
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(_DUPLICATE_KEYS)
+            else:
+                spark.conf.set(_DUPLICATE_KEYS, previous)
 
 
 def stripped(text: Column) -> Column:

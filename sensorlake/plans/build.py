@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -85,6 +86,15 @@ def stages_for(targets: Iterable[str]) -> list[Stage]:
 
 LANDING_FEEDS = ("customer_landing", "accelerometer_landing", "step_trainer_landing")
 
+# One lock per lake root: threads of one process never build the same lake at once.
+_LAKE_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lake_lock(root: str) -> threading.RLock:
+    with _LOCKS_GUARD:
+        return _LAKE_LOCKS.setdefault(root, threading.RLock())
+
 
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
@@ -185,7 +195,8 @@ class ZoneBuild:
 
     def ensure(self, targets: Iterable[str]) -> dict[str, DataFrame]:
         """The targets' tables, building only stages not yet committed for this run id."""
-        self.run(targets, resume=True)
+        with _lake_lock(self.lake.root):
+            self.run(targets, resume=True)
         return self.tables
 
     def counts(self) -> DataFrame:

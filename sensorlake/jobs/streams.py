@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sensorlake import schemas, storage
 from sensorlake.jobs import sql_fragments as q
 from sensorlake.jobs import zones as zone_sql
+from sensorlake.functions.text import normalize_email
 from sensorlake.jobs.zones import zone_tables
+from sensorlake.operators.joins import hot_keys
 from sensorlake.settings import Lake, lake_for
 from sensorlake.sources.landing import FEEDS, feed_path, land_feed
 from sensorlake.sources.sinks import register_table
@@ -56,6 +58,17 @@ def _trusted_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return zone_tables(spark, landing_dir, ["customer_trusted"])["customer_trusted"]
 
 
+def _hot_users(landing: Landing) -> list[str]:
+    """Senders holding at least 1 % of the landed readings, measured on the history before the stream starts.
+
+    Their readings are salted in the stream's joins; a sender that turns hot
+    later is picked up when the stream is next started.
+    """
+    table, _ = FEEDS["accelerometer"]
+    users = landing.table(table).select(normalize_email(F.col("user")).alias("user"))
+    return hot_keys(users, "user", min_share=0.01)
+
+
 def _readings_stream(spark: SparkSession, lake: Lake) -> DataFrame:
     return json_feed_stream(spark, feed_path(lake, "accelerometer"), schemas.ACCELEROMETER_LANDING)
 
@@ -69,12 +82,13 @@ def _gate(spark: SparkSession, landing_dir: str, job: str, restart: bool) -> Dat
     lake = _run_lake(spark, landing_dir, job)
     _land(spark, landing, lake, "accelerometer")
     customers = _trusted_customers(spark, landing_dir)
+    hot = _hot_users(landing)
     out, ck = lake.path("trusted", "accelerometer_trusted"), lake.path("_checkpoints", "accelerometer_trusted")
-    gated = P.consent_gate_stream(_readings_stream(spark, lake), customers)
+    gated = P.consent_gate_stream(_readings_stream(spark, lake), customers, hot)
     q = P.to_file_sink(gated, out, ck)
     if restart:
         P.stop_after_first_batch(q)
-        q = P.to_file_sink(P.consent_gate_stream(_readings_stream(spark, lake), customers), out, ck)
+        q = P.to_file_sink(P.consent_gate_stream(_readings_stream(spark, lake), customers, hot), out, ck)
     P.await_done(q)
     register_table(spark, lake, "accelerometer_trusted", out, READINGS_TRUSTED)
     return spark.read.schema(READINGS_TRUSTED).parquet(out)
@@ -121,7 +135,8 @@ def machine_learning_curated_stream(spark: SparkSession, landing_dir: str) -> Da
     _land(spark, landing, lake, "step_trainer")
     customers = _trusted_customers(spark, landing_dir)
     out, ck = lake.path("curated", "machine_learning_curated"), lake.path("_checkpoints", "features")
-    feats = P.feature_stream(_readings_stream(spark, lake), _steps_stream(spark, lake), customers)
+    feats = P.feature_stream(_readings_stream(spark, lake), _steps_stream(spark, lake), customers,
+                             _hot_users(landing))
     P.await_done(P.to_file_sink(feats, out, ck))
     register_table(spark, lake, "machine_learning_curated", out, schemas.FEATURES)
     return spark.read.schema(schemas.FEATURES).parquet(out)

@@ -22,6 +22,8 @@ without consent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,16 +74,19 @@ def customer_trusted(landing: DataFrame) -> DataFrame:
     return df.withColumn("email_bucket", email_bucket(F.col("email")))
 
 
-def accelerometer_trusted(landing: DataFrame, customers_trusted: DataFrame) -> DataFrame:
+def accelerometer_trusted(landing: DataFrame, customers_trusted: DataFrame,
+                          hot_users: Sequence[str] = ()) -> DataFrame:
     """Readings of trusted customers taken at or after that customer's consent.
 
     ``timeStamp`` is accepted for ``timestamp``; user and time are normalised.
     Zero consent passes every reading; repeated readings are all kept.  The
     trusted emails are unique, so each reading appears at most once.
+    Readings of ``hot_users`` (normalised emails) are spread over several
+    tasks; streams use this, since they get no adaptive skew handling.
     """
     readings = normalise_reading(landing)
     customers = apply_if_present(customers_trusted, {"email": normalize_email})
-    return join_consent_gate(readings, customers)
+    return join_consent_gate(readings, customers, hot_users=hot_users)
 
 
 def step_trainer_trusted(landing: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ feature join, per-hour sets of reading times) lives in the state store, which
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from sensorlake.functions.instants import epoch_millis, hour_start
 from sensorlake.functions.text import normalize_email, trim_serial
 from sensorlake.operators.columns import apply_if_present, project_features
 from sensorlake.operators.dedupe import latest_per_key
-from sensorlake.operators.joins import join_sensor_readings
+from sensorlake.operators.joins import DEFAULT_SALTS, SALT, join_sensor_readings, salt_hot_keys
 from sensorlake.plans import zones
 from sensorlake.schemas import CUSTOMER_TRUSTED
 from sensorlake.settings import ensure_checkpoint_dir
@@ -73,9 +73,15 @@ def stop_after_first_batch(q: StreamingQuery, poll: float = 0.2) -> None:
 # stream plans
 # --------------------------------------------------------------------------
 
-def consent_gate_stream(readings: DataFrame, customers_trusted: DataFrame) -> DataFrame:
-    """Arriving readings gated against the (static) trusted customers: a stream-static join."""
-    return zones.accelerometer_trusted(readings, customers_trusted)
+def consent_gate_stream(readings: DataFrame, customers_trusted: DataFrame,
+                        hot_users: Sequence[str] = ()) -> DataFrame:
+    """Arriving readings gated against the (static) trusted customers: a stream-static join.
+
+    Streams get no adaptive skew handling, so the readings of ``hot_users``
+    (see :func:`~sensorlake.operators.joins.hot_keys`) are salted over several
+    tasks of each micro-batch.
+    """
+    return zones.accelerometer_trusted(readings, customers_trusted, hot_users)
 
 
 def step_dedupe_stream(steps: DataFrame) -> DataFrame:
@@ -87,20 +93,25 @@ def step_dedupe_stream(steps: DataFrame) -> DataFrame:
     return apply_if_present(steps, {"sensorReadingTime": epoch_millis}).dropDuplicates(STEP_KEY)
 
 
-def feature_stream(readings: DataFrame, steps: DataFrame, customers_trusted: DataFrame) -> DataFrame:
+def feature_stream(readings: DataFrame, steps: DataFrame, customers_trusted: DataFrame,
+                   hot_users: Sequence[str] = (), salts: int = DEFAULT_SALTS) -> DataFrame:
     """Incremental feature table: a stream-stream join on (device, millisecond).
 
     A gated reading's owner is by definition a curated customer, so gating
     against trusted customers and joining the owner's trimmed serial gives
     exactly the feature rows.  Unmatched readings and steps stay in state until
-    their partner arrives, whichever side is later.
+    their partner arrives, whichever side is later.  Readings of ``hot_users``
+    are salted in both owner lookups; the device join is already spread by time.
     """
-    gated = consent_gate_stream(readings, customers_trusted)
+    gated = consent_gate_stream(readings, customers_trusted, hot_users)
     owners = customers_trusted.select(normalize_email(F.col("email")).alias("email"),
                                       trim_serial(F.col("serialNumber")).alias("serialNumber"))
-    g = gated.alias("g")
-    o = owners.alias("o")
-    owned = g.join(o, F.col("g.user") == F.col("o.email"), "inner").select(
+    g, o = salt_hot_keys(gated, "user", owners, "email", hot_users, salts)
+    g, o = g.alias("g"), o.alias("o")
+    cond = F.col("g.user") == F.col("o.email")
+    if hot_users:
+        cond = cond & (F.col(f"g.{SALT}") == F.col(f"o.{SALT}"))
+    owned = g.join(o, cond, "inner").select(
         "g.timestamp", "g.x", "g.y", "g.z", F.col("o.serialNumber").alias("serialNumber"))
     device = step_dedupe_stream(steps).select(
         trim_serial(F.col("serialNumber")).alias("serialNumber"),

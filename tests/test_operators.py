@@ -115,3 +115,42 @@ def test_extreme_instants_give_null_not_errors(spark):
     assert out[0]["d"] is None
     assert out[1]["h"] is None
     assert out[2]["h"] == 3_600_000
+
+
+def _gate_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_salted_consent_gate_equals_plain_gate(spark):
+    from sensorlake.operators.joins import SALT, hot_keys, join_consent_gate
+
+    # made-up readings: one user sends most rows; NULL user and time, an exact repeat, an unknown user
+    hot = [("lab@x.io", 1000 + i, float(i), 0.0, 0.0) for i in range(300)]
+    odd = [(None, 5000, 1.0, 1.0, 1.0), ("a@x.io", None, 2.0, 2.0, 2.0), ("a@x.io", 7000, 3.0, 3.0, 3.0),
+           ("a@x.io", 7000, 3.0, 3.0, 3.0), ("a@x.io", 10, 4.0, 4.0, 4.0), ("ghost@x.io", 9000, 5.0, 5.0, 5.0),
+           ("lab@x.io", 999, 6.0, 6.0, 6.0)]
+    readings = spark.createDataFrame(hot + odd, "user string, timestamp long, x double, y double, z double")
+    # the hot email appears twice to show that a repeated customer row still multiplies once per row
+    customers = spark.createDataFrame([("lab@x.io", 1000), ("lab@x.io", 1200), ("a@x.io", 6000), (None, 0)],
+                                      "email string, shareWithResearchAsOfDate long")
+    users = hot_keys(readings, "user", min_share=0.1)
+    assert users == ["lab@x.io"]
+    plain = join_consent_gate(readings, customers)
+    salted = join_consent_gate(readings, customers, hot_users=users, salts=7)
+    assert salted.columns == readings.columns and SALT not in salted.columns
+    assert _gate_rows(salted) == _gate_rows(plain)
+    # consent 1000 passes all 300 hot readings, consent 1200 the last 100; a@x.io passes its repeat twice
+    assert salted.count() == 300 + 100 + 2
+
+
+def test_hot_keys_bounded_by_share(spark):
+    from sensorlake.operators.joins import hot_keys
+
+    rows = [("k%d" % (i % 50),) for i in range(1000)] + [(None,)] * 500
+    df = spark.createDataFrame(rows, "k string")
+    # fifty keys of 20 rows each in 1500 rows: none reaches 2 %, all reach 1 %
+    assert hot_keys(df, "k", min_share=0.02) == []
+    assert len(hot_keys(df, "k", min_share=0.01)) == 50
+    assert hot_keys(spark.createDataFrame([], "k string"), "k") == []
+    with pytest.raises(ValueError):
+        hot_keys(df, "k", min_share=0)

@@ -1,4 +1,4 @@
-"""Operational insight jobs: consent coverage over time and sensor outages."""
+"""Operational insight jobs: consent coverage over time, sensor outages and device pairing."""
 
 from __future__ import annotations
 
@@ -29,6 +29,14 @@ WITH t AS (
 n AS (SELECT serialNumber, t, lead(t) OVER (PARTITION BY serialNumber ORDER BY t) AS nxt FROM t)
 SELECT serialNumber, t AS gap_start, nxt AS gap_end, nxt - t AS gap_ms FROM n WHERE nxt - t > 3600000"""
 
+DEVICE_PAIRING_RATE_SQL = f"""{q.GATED_CHAIN}
+SELECT sc.serialNumber, CAST(CAST(epoch_ms(sc.sensorReadingTime) AS DATE) AS VARCHAR) AS reading_date,
+       count(*) AS n_steps, count(p.serialNumber) AS n_paired,
+       CAST(count(p.serialNumber) AS DOUBLE) / count(*) AS pairing_rate
+FROM sc LEFT JOIN (SELECT DISTINCT serialNumber, "timestamp" FROM ml) p
+  ON sc.serialNumber = p.serialNumber AND sc.sensorReadingTime = p."timestamp"
+GROUP BY 1, 2"""
+
 
 def consent_coverage_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per reading date: readings under consent, before consent, and without a trusted owner."""
@@ -39,3 +47,13 @@ def consent_coverage_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
 def device_reading_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per device, silent periods of more than an hour between consecutive step readings."""
     return reports.device_reading_gaps(Landing(spark, landing_dir).steps)
+
+
+def device_pairing_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per curated device and day, the share of step readings paired with an accelerometer reading.
+
+    A device whose rate drops while it keeps sending has a clock that drifted
+    from its owner's phone, or is used by someone else.
+    """
+    t = zone_tables(spark, landing_dir, ["step_trainer_curated", "machine_learning_curated"])
+    return reports.device_pairing_rate(t["step_trainer_curated"], t["machine_learning_curated"])

@@ -425,3 +425,23 @@ def device_reading_gaps(steps: DataFrame, min_gap_ms: int = HOUR_MS) -> DataFram
     gaps = nxt.where(F.col("next_first") - F.col("last") > F.lit(min_gap_ms))
     return gaps.select("serialNumber", F.col("last").alias("gap_start"), F.col("next_first").alias("gap_end"),
                        (F.col("next_first") - F.col("last")).alias("gap_ms"))
+
+
+def device_pairing_rate(steps_curated: DataFrame, features: DataFrame) -> DataFrame:
+    """Per curated device and UTC reading date: step readings, how many found a reading partner, and the share.
+
+    A step reading is paired when the feature table holds its device and
+    millisecond.  The feature keys are reduced to distinct (device, time)
+    pairs first, partially before their shuffle, so the left join never
+    multiplies a step; that shuffle already partitions them on the join keys,
+    and the steps shuffle on (device, time) too, which spreads the busiest
+    device by time.  Steps without a time count under a NULL date.
+    """
+    paired = features.select("serialNumber", F.col("timestamp").alias("__t")).distinct() \
+        .withColumn("__paired", F.lit(True))
+    s = steps_curated.select("serialNumber", "sensorReadingTime")
+    j = s.join(paired, (s["serialNumber"] == paired["serialNumber"]) & (s["sensorReadingTime"] == paired["__t"]),
+               "left").select(s["serialNumber"], s["sensorReadingTime"], "__paired")
+    per_day = j.groupBy("serialNumber", utc_date_text(F.col("sensorReadingTime")).alias("reading_date")).agg(
+        _count().alias("n_steps"), _count_if(F.col("__paired").isNotNull()).alias("n_paired"))
+    return per_day.withColumn("pairing_rate", (F.col("n_paired") / F.col("n_steps")).cast("double"))

@@ -65,6 +65,7 @@ CASES = [
     ("zone_build_resume", maintenance.zone_build_resume, maintenance.ZONE_BUILD_RESUME_SQL),
     ("consent_coverage_by_day", insights.consent_coverage_by_day, insights.CONSENT_COVERAGE_BY_DAY_SQL),
     ("device_reading_gaps", insights.device_reading_gaps, insights.DEVICE_READING_GAPS_SQL),
+    ("device_pairing_rate", insights.device_pairing_rate, insights.DEVICE_PAIRING_RATE_SQL),
 ]
 
 

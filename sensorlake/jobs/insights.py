@@ -1,4 +1,4 @@
-"""Operational insight jobs: consent coverage over time, sensor outages and device pairing."""
+"""Operational insight jobs: consent coverage and lag, sensor outages and device pairing."""
 
 from __future__ import annotations
 
@@ -37,6 +37,18 @@ FROM sc LEFT JOIN (SELECT DISTINCT serialNumber, "timestamp" FROM ml) p
   ON sc.serialNumber = p.serialNumber AND sc.sensorReadingTime = p."timestamp"
 GROUP BY 1, 2"""
 
+CONSENT_LAG_BY_MONTH_SQL = f"""WITH {q.CUSTOMER_TRUSTED},
+l AS (
+  SELECT substr(CAST(CAST(epoch_ms(registrationDate) AS DATE) AS VARCHAR), 1, 7) AS registration_month,
+         CASE WHEN registrationDate IS NOT NULL AND shareWithResearchAsOfDate > 0
+              THEN shareWithResearchAsOfDate - registrationDate END AS lag
+  FROM ct
+)
+SELECT registration_month, count(*) AS n_customers, count(lag) AS n_dated_consent, min(lag) AS min_lag_ms,
+       CAST(sum(lag) AS DOUBLE) / count(lag) AS avg_lag_ms, max(lag) AS max_lag_ms,
+       count(*) FILTER (WHERE lag < 0) AS n_consent_before_registration
+FROM l GROUP BY 1"""
+
 
 def consent_coverage_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per reading date: readings under consent, before consent, and without a trusted owner."""
@@ -57,3 +69,9 @@ def device_pairing_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     t = zone_tables(spark, landing_dir, ["step_trainer_curated", "machine_learning_curated"])
     return reports.device_pairing_rate(t["step_trainer_curated"], t["machine_learning_curated"])
+
+
+def consent_lag_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per registration month of trusted customers, the time from sign-up to research consent."""
+    trusted = zone_tables(spark, landing_dir, ["customer_trusted"])["customer_trusted"]
+    return reports.consent_lag_by_month(trusted)

@@ -445,3 +445,28 @@ def device_pairing_rate(steps_curated: DataFrame, features: DataFrame) -> DataFr
     per_day = j.groupBy("serialNumber", utc_date_text(F.col("sensorReadingTime")).alias("reading_date")).agg(
         _count().alias("n_steps"), _count_if(F.col("__paired").isNotNull()).alias("n_paired"))
     return per_day.withColumn("pairing_rate", (F.col("n_paired") / F.col("n_steps")).cast("double"))
+
+
+def consent_lag_by_month(customers_trusted: DataFrame) -> DataFrame:
+    """Per UTC registration month ('YYYY-MM'): how long research consent took after sign-up.
+
+    Counts trusted customers and those with a dated consent, then gives the
+    smallest, mean and largest time from registration to consent, and how many
+    consents are dated before their registration (a data-quality signal).  A
+    consent of 0 carries no instant, so it gets no lag.  The mean is an exact
+    sum divided once by the count.  Grouping by month aggregates partially
+    before the shuffle, so even the busiest month reaches its reducer as one
+    row per map task.
+    """
+    reg, cons = F.col("registrationDate"), F.col(CONSENT)
+    lag = F.when(reg.isNotNull() & (cons > 0), F.try_subtract(cons, reg))
+    df = customers_trusted.select(F.substring(utc_date_text(reg), 1, 7).alias("registration_month"),
+                                  lag.alias("__lag"))
+    return df.groupBy("registration_month").agg(
+        _count().alias("n_customers"),
+        F.count("__lag").alias("n_dated_consent"),
+        F.min("__lag").alias("min_lag_ms"),
+        F.try_divide(F.try_sum("__lag"), F.count("__lag")).cast("double").alias("avg_lag_ms"),
+        F.max("__lag").alias("max_lag_ms"),
+        _count_if(F.col("__lag") < 0).alias("n_consent_before_registration"),
+    )

@@ -66,6 +66,7 @@ CASES = [
     ("consent_coverage_by_day", insights.consent_coverage_by_day, insights.CONSENT_COVERAGE_BY_DAY_SQL),
     ("device_reading_gaps", insights.device_reading_gaps, insights.DEVICE_READING_GAPS_SQL),
     ("device_pairing_rate", insights.device_pairing_rate, insights.DEVICE_PAIRING_RATE_SQL),
+    ("consent_lag_by_month", insights.consent_lag_by_month, insights.CONSENT_LAG_BY_MONTH_SQL),
 ]
 
 

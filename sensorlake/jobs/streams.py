@@ -62,7 +62,9 @@ def _hot_users(landing: Landing) -> list[str]:
     """Senders holding at least 1 % of the landed readings, measured on the history before the stream starts.
 
     Their readings are salted in the stream's joins; a sender that turns hot
-    later is picked up when the stream is next started.
+    later is picked up when the stream is next started.  The salted joins are
+    stream-static joins and keep no state, so a restart with a different list
+    resumes safely from the same checkpoint.
     """
     table, _ = FEEDS["accelerometer"]
     users = landing.table(table).select(normalize_email(F.col("user")).alias("user"))

@@ -154,3 +154,26 @@ def test_hot_keys_bounded_by_share(spark):
     assert hot_keys(spark.createDataFrame([], "k string"), "k") == []
     with pytest.raises(ValueError):
         hot_keys(df, "k", min_share=0)
+
+
+_USERS = ["a@x.io", "b@x.io", "lab@x.io", "", None]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_salted_gate_equals_plain_gate_on_random_rows(spark, seed):
+    import random
+
+    from sensorlake.operators.joins import join_consent_gate
+
+    # made-up rows drawn at random: repeated rows, NULL keys and times, hot keys absent on either side
+    rnd = random.Random(seed)
+    readings = [(rnd.choice(_USERS), rnd.choice([None, *range(0, 40, 3)]), float(rnd.randrange(4)), 0.0, 0.0)
+                for _ in range(rnd.randrange(0, 120))]
+    customers = [(rnd.choice(_USERS), rnd.choice([None, 0, 5, 20])) for _ in range(rnd.randrange(0, 6))]
+    hot = rnd.sample(["a@x.io", "lab@x.io", "ghost@x.io", ""], rnd.randrange(1, 4))
+    salts = rnd.randrange(1, 9)
+    r = spark.createDataFrame(readings, "user string, timestamp long, x double, y double, z double")
+    c = spark.createDataFrame(customers, "email string, shareWithResearchAsOfDate long")
+    plain = join_consent_gate(r, c)
+    salted = join_consent_gate(r, c, hot_users=hot, salts=salts)
+    assert _gate_rows(salted) == _gate_rows(plain)

@@ -35,13 +35,11 @@ from sensorlake.operators.columns import (
     normalise_customer_instants,
     normalise_customer_keys,
     normalise_reading,
-    project_features,
 )
 from sensorlake.operators.consent import filter_consent_nonzero, filter_consent_present
 from sensorlake.operators.dedupe import dedupe_by_key, distinct_rows, latest_per_key
 from sensorlake.operators.joins import (
     join_consent_gate,
-    join_sensor_readings,
     semi_owners_with_readings,
     semi_readings_by_device,
     semi_readings_by_owner,

@@ -53,3 +53,22 @@ def test_filters_reach_landing_scans(spark, sf001):
 def test_raw_line_parsing_stays_on_the_jvm(spark, sf001):
     for df in (raw.accelerometer_lines_typed(spark, sf001), raw.landing_quarantine(spark, sf001)):
         assert "Python" not in _plan(df)
+
+
+def test_salted_gate_shuffles_on_key_and_salt(spark):
+    from sensorlake.operators.joins import join_consent_gate
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # made-up rows: only the plan shape is checked
+        r = spark.createDataFrame([("lab@x.io", 5, 1.0, 1.0, 1.0)], "user string, timestamp long, x double, y double, z double")
+        c = spark.createDataFrame([("lab@x.io", 1)], "email string, shareWithResearchAsOfDate long")
+        q = join_consent_gate(r, c, hot_users=["lab@x.io"], salts=8)
+        plan = _plan(q)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan and "Python" not in plan
+    assert "__salt" in plan and "xxhash64" in plan
+    # the customer side alone is repeated per salt; the readings are never exploded
+    assert plan.count("Generate explode") == 1
+    assert "email" in plan.split("Generate explode")[1].split("\n")[0]

@@ -39,8 +39,8 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of at most 1024 tokens, one row per piece of a document, with the ids."""
-    pieces = packing.token_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"), queries.END_OF_DOCUMENT)
-    return packing.pack(written(pieces, "pieces")).withColumnRenamed("id", "doc_id")
+    pieces = packing.token_pieces(docs, queries.rank_lines("byte_bpe_50k"), queries.END_OF_DOCUMENT)
+    return packing.pack(pieces).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding from a rank file.
 
 Inside a pre-token, the next merge is the pair of lowest rank, leftmost first.
-The pairs wait in a queue with a bucket per rank; a bitmap of three levels says
-which buckets hold entries, and find-first-set on each level gives the lowest
-rank in constant time.  Merges leave stale entries behind, which are skipped
-when they come up.  So a pre-token of any length takes time in proportion to
+The pairs wait in a queue with a bucket per rank; a bitmap of two levels, each
+of 256-bit words, says which buckets hold entries, and find-first-set on each
+level gives the lowest rank in constant time.  Merges leave stale entries
+behind, which are skipped when they come up.  So a pre-token of any length takes time in proportion to
 it, up to the sorting of positions within a bucket.
 """
 
@@ -21,48 +21,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.word_cache import WordCache
+from sensorlake.llm.word_cache import MAX_LENGTH, MAX_WORDS, WordCache
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class RankQueue:
-    """Positions by rank; ``pop`` gives the leftmost position of the lowest rank."""
-
-    def __init__(self, ranks: int):
-        self.buckets: list[list[int] | None] = [None] * ranks
-        self.low = [0] * (ranks // 64 + 1)
-        self.middle = [0] * (ranks // 4096 + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        self.low[rank >> 6] |= 1 << (rank & 63)
-        self.middle[rank >> 12] |= 1 << ((rank >> 6) & 63)
-        self.top |= 1 << (rank >> 12)
-
-    def pop(self) -> tuple[int, int]:
-        high = (self.top & -self.top).bit_length() - 1
-        word = self.middle[high]
-        mid = (high << 6) + (word & -word).bit_length() - 1
-        word = self.low[mid]
-        rank = (mid << 6) + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.buckets[rank] = None
-            self.low[mid] &= self.low[mid] - 1
-            if not self.low[mid]:
-                self.middle[high] &= self.middle[high] - 1
-                if not self.middle[high]:
-                    self.top &= self.top - 1
-        return rank, position
-
-
 class ByteBpe:
     """Encoder and decoder over ``ranks`` (token bytes to id); every single byte must have a rank."""
 
@@ -70,7 +33,9 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.findall = regex.compile(split).findall
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        self.buckets: list[list[int] | None] = [None] * (max(ranks.values()) + 1)  # waiting positions by rank
+        self.filled = [0] * (len(self.buckets) // 256 + 1)  # a bit for each bucket that holds positions
+        self.known: dict[str, list[int]] = {}  # ids of short pre-tokens met so far
 
     @classmethod
     def from_lines(cls, lines: list[str], split: str = SPLIT) -> ByteBpe:
@@ -79,35 +44,52 @@ class ByteBpe:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
-        get, queue = self.ranks.get, self.queue
+        get, buckets, filled = self.ranks.get, self.buckets, self.filled
         whole = get(piece)
         if whole is not None:
             return [whole]
         n = len(piece)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        waiting = [-1] * n  # rank of the pair that starts here, if it waits in the queue
-        for i in range(n - 1):
-            rank = get(piece[i:i + 2])
-            if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
+        after, before = [*range(1, n + 1), 0], list(range(-1, n))  # the tokens as a linked list of their starts
+        waiting = [get(piece[i:i + 2]) for i in range(n - 1)]  # rank of the pair that starts here, None without one
+        waiting.append(None)
+        top = 0  # a bit for each word of ``filled`` that isn't zero
+        new = list(enumerate(waiting))
+        while True:
+            for i, rank in new:
+                if rank is not None:
+                    bucket = buckets[rank]
+                    if bucket is None:
+                        buckets[rank] = [i]
+                        high = rank >> 8
+                        filled[high] |= 1 << (rank & 255)
+                        top |= 1 << high
+                    else:
+                        heappush(bucket, i)
+            if not top:
+                break
+            high = (top & -top).bit_length() - 1
+            word = filled[high]
+            rank = (high << 8) + (word & -word).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)  # the leftmost
+            if not bucket:
+                buckets[rank] = None
+                filled[high] = word = word & (word - 1)
+                if not word:
+                    top &= top - 1
             if waiting[i] != rank:
-                continue  # stale: one of its tokens was merged meanwhile
+                new = ()  # stale: one of its tokens was merged meanwhile
+                continue
             gone = after[i]
-            end = after[gone]
-            waiting[gone] = -1
-            after[i] = end
-            if end <= n:
-                before[end] = i
-            for at in (i, before[i]):
-                if at >= 0:
-                    far = after[after[at]] if after[at] < n else n + 1
-                    rank = get(piece[at:far]) if far <= n else None
-                    waiting[at] = -1 if rank is None else rank
-                    if rank is not None:
-                        queue.push(rank, at)
+            end = after[i] = after[gone]
+            left, before[end] = before[i], i
+            waiting[gone] = None
+            waiting[i] = rank = get(piece[i:after[end]]) if end < n else None
+            if i:
+                waiting[left] = other = get(piece[left:end])
+                new = ((i, rank), (left, other))
+            else:
+                new = ((i, rank),)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[piece[i:after[i]]])
@@ -115,7 +97,17 @@ class ByteBpe:
         return ids
 
     def encode(self, text: str) -> list[int]:
-        return [i for piece in self.findall(text) for i in self.encode_piece(piece.encode("utf-8", "replace"))]
+        ids, known = [], self.known
+        for piece in self.findall(text):
+            found = known.get(piece)
+            if found is None:
+                found = self.encode_piece(piece.encode("utf-8", "replace"))
+                if len(piece) <= MAX_LENGTH:
+                    if len(known) >= 2 * MAX_WORDS:
+                        known.clear()
+                    known[piece] = found
+            ids += found
+        return ids
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -148,7 +140,7 @@ def _mapped(documents: DataFrame, rank_lines: list[str], id_col: str, text_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.from_lines(lines.value, split)
-        cache = WordCache(lambda words: [array("I", bpe.encode(w)).tobytes() for w in words])
+        cache = WordCache(lambda word: array("I", bpe.encode(word)).tobytes())
         for batch in batches:
             rows = []
             for ids in cache.encode([t.as_py() or "" for t in batch.column(1)]):

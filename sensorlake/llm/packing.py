@@ -7,43 +7,64 @@ pieces find one they fill exactly.
 
 from __future__ import annotations
 
+import base64
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from sensorlake.llm.byte_bpe import SPLIT
 from sensorlake.llm.texts import written
 from sensorlake.llm.word_cache import WordCache
 
 GROUP_PIECES = 200_000
 
 
-def token_pieces(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 1024,
+def text_encoder(rank_lines: list[str], split: str = SPLIT) -> Callable[[list[str]], Iterator[bytes]]:
+    """A function from texts to their ids as little-endian unsigned 32-bit integers, without special tokens."""
+    ranks = {base64.b64decode(t): int(i) for t, i in (line.split() for line in rank_lines if line.strip())}
+    encoding = tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+    size = np.zeros(max(ranks.values()) + 1, np.int64)
+    for token, i in ranks.items():
+        size[i] = len(token)
+
+    def encode(text: str) -> bytes:
+        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """All words in one call; the tokens' lengths say where each word ends."""
+        ids = np.array(encoding.encode_ordinary("".join(words)), "<u4")
+        word_ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in words], dtype=np.int64)
+        ends = (4 * (np.searchsorted(np.cumsum(size[ids]), word_ends) + 1)).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    return WordCache(encode, encode_words).encode
+
+
+def token_pieces(documents: DataFrame, rank_lines: list[str], end_id: int, capacity: int = 1024,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents as pieces of at most ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; NULL texts are empty.
     Only longer documents are cut; their first piece takes what does not fill a
     whole sequence.  Columns: ``id``, ``piece``, ``start``, ``length`` and
-    ``ids`` (little-endian unsigned 32-bit integers).  ``tokenizer_json`` is
-    the content of a tokenizer file.
+    ``ids`` (little-endian unsigned 32-bit integers).  ``rank_lines`` are the
+    lines of the tokenizer's rank file.
     """
-    source = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    source = documents.sparkSession.sparkContext.broadcast(rank_lines)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(source.value)
-        tokenizer.encode_special_tokens = True
-        cache = WordCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(
-            words, add_special_tokens=False)])
+        encode = text_encoder(source.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             texts = [t.as_py() or "" for t in batch.column(1)]
-            for doc, ids in zip(batch.column(0).to_pylist(), cache.encode(texts), strict=True):
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(texts), strict=True):
                 ids += end
                 total = len(ids) // 4
                 first = total % capacity or capacity
@@ -93,12 +114,14 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    Pieces are dealt at random into groups of about GROUP_PIECES, and each
-    group is packed on its own.  Each group leaves some sequences part-filled,
-    so the loss shrinks with the group's size and not with the input.
+    Only lengths are packed; the other columns, ids included, are joined to
+    the result.  The lengths are dealt at random into groups of about
+    GROUP_PIECES, and each group is packed on its own.  Each group leaves some
+    sequences part-filled, so the loss shrinks with the group's size and not
+    with the input.
     """
+    pieces = written(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -109,12 +132,14 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         table = pa.Table.from_batches(held)
         bins, offsets = sum_of_squares(table.column("length").to_numpy(), capacity)
         bins += TaskContext.get().partitionId() << 40
-        yield from table.append_column("sequence_id", pa.array(bins)).append_column("offset", pa.array(offsets)).to_batches()
+        yield from pa.table({"_row": table.column("_row"), "sequence_id": bins, "offset": offsets}).to_batches()
 
-    return pieces.repartition(groups, F.xxhash64("id", "piece")).mapInArrow(place, schema)
+    lengths = pieces.select("_row", "length").repartition(groups, F.xxhash64("_row"))
+    places = written(lengths.mapInArrow(place, "_row long, sequence_id long, offset long"), "places")
+    return pieces.join(places, "_row").drop("_row")
 
 
-def packed_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 1024,
+def packed_documents(documents: DataFrame, rank_lines: list[str], end_id: int, capacity: int = 1024,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
 
@@ -126,6 +151,6 @@ def packed_documents(documents: DataFrame, tokenizer_json: str, end_id: int, cap
             crc = pa.array([zlib.crc32(x.as_py()) for x in batch.column(4)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], crc], ["id", "piece", "start", "length", "ids_crc32"])
 
-    pieces = token_pieces(documents, tokenizer_json, end_id, capacity, id_col, text_col).mapInArrow(
+    pieces = token_pieces(documents, rank_lines, end_id, capacity, id_col, text_col).mapInArrow(
         digest, "id long, piece int, start long, length long, ids_crc32 long")
-    return pack(written(pieces, "pieces"), capacity).withColumnRenamed("id", id_col)
+    return pack(pieces, capacity).withColumnRenamed("id", id_col)

@@ -20,9 +20,9 @@ from sensorlake.llm import (
 END_OF_DOCUMENT = 2
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """Content of a tokenizer file in ``folder``, by default TOKENIZER_DIR."""
-    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+def rank_lines(name: str, folder: str | None = None) -> list[str]:
+    """Lines of a tokenizer's rank file in ``folder``, by default TOKENIZER_DIR."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / f"{name}.tiktoken").read_text(encoding="utf-8").splitlines()
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken").splitlines()
-    return byte_bpe.encoding_digests(documents(spark, folder), ranks)
+    return byte_bpe.encoding_digests(documents(spark, folder), rank_lines("byte_bpe_multi_50k"))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def winnowing_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
-    return packing.packed_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
+    return packing.packed_documents(documents(spark, folder), rank_lines("byte_bpe_50k"), END_OF_DOCUMENT)
 
 
 def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:

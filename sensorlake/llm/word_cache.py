@@ -18,10 +18,15 @@ MAX_LENGTH = 200
 
 
 class WordCache:
-    """``encode_words`` turns a list of strings into the bytes of their ids."""
+    """``encode`` gives the ids of a string as bytes.
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self.encode_words = encode_words
+    ``encode_words`` does so for a list of words that each start with a space,
+    where that can be done faster together.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], encode_words: Callable[[list[str]], list[bytes]] | None = None):
+        self.encode_one = encode
+        self.encode_words = encode_words or (lambda words: [encode(w) for w in words])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -41,8 +46,8 @@ class WordCache:
         once = {}
         for word, ids in zip(new, self.encode_words([" " + w for w in new]), strict=True):
             (known if len(word) <= MAX_LENGTH else once)[word] = ids
-        firsts = self.encode_words([first for first, _ in parts])
-        for (_, words), first in zip(parts, firsts, strict=True):
+        for first, words in parts:
+            first = self.encode_one(first)
             try:
                 yield first + b"".join(map(known.__getitem__, words))
             except KeyError:

@@ -40,8 +40,9 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     lowered = ascii_lower(text)
     coded = F.concat(prefix, F.encode(lowered, "UTF-8"))
 
-    crowded = (documents.select(head.alias("prefix")).groupBy("prefix").count()
-               .where("count > 1").select("prefix", F.lit(True).alias("crowded")))
+    # written first, so that the join gets shuffles of its own, which Spark can split where one prefix is hot
+    crowded = written(documents.select(head.alias("prefix")).groupBy("prefix").count()
+                      .where("count > 1").select("prefix", F.lit(True).alias("crowded")), "radix-counts")
     first = (documents.select(F.col(id_col).alias("id"), head.alias("prefix"), coded.alias("rest"),
                               F.sha2(lowered, 256).alias("sha"))
              .join(crowded, "prefix", "left")
@@ -77,8 +78,8 @@ def _split(groups: DataFrame, width: int) -> DataFrame:
     """Members with their subgroup's size and largest member; ``rest`` stays only while undecided."""
     parts = groups.select("row", "id", "sha", "prefix", F.substring("rest", 1, width).alias("digit"),
                           _after(F.col("rest"), width).alias("rest"))
-    sizes = parts.groupBy("prefix", "digit").agg(F.count(F.lit(1)).alias("size"),
-                                                 F.max(F.struct("id", "row")).alias("top"))
+    sizes = written(parts.groupBy("prefix", "digit").agg(
+        F.count(F.lit(1)).alias("size"), F.max(F.struct("id", "row")).alias("top")), "radix-counts")
     undecided = (F.col("size") > 1) & (F.length("rest") > 0)
     return parts.join(sizes, ["prefix", "digit"]).select(
         "row", "id", "sha", "size", "top", F.when(undecided, F.col("rest")).alias("rest"))

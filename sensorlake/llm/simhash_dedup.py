@@ -125,8 +125,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     linked = connected_components(nodes, links).withColumnRenamed("node", "fingerprint")
     smallest = distinct.join(linked, "fingerprint").groupBy("component").agg(F.min("id").alias("smallest"))
-    classes = (distinct.join(linked.join(smallest, "component"), "fingerprint", "left")
-               .select("fingerprint", F.coalesce("smallest", "id").alias("component_id")))
+    # written first, so that Spark can split the last join where many texts share a fingerprint
+    classes = written(distinct.join(linked.join(smallest, "component"), "fingerprint", "left")
+                      .select("fingerprint", F.coalesce("smallest", "id").alias("component_id")), "simhash")
     return prints.join(classes, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -99,10 +99,9 @@ def neighbour_counts(codes: DataFrame, classes: np.ndarray, n_classes: int, clus
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
+    cells = codes.select("codes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(2 * size)
-    for cell, n in codes.select("codes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(
-            F.sum("n")).toPandas().itertuples(index=False):
-        out[cell] = n
+    out[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
     return out.reshape(2, clustered, n_classes)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.functions.text import NUMBER_TEXT
+from sensorlake.functions.text import NUMBER_TEXT, cut_fraction
 
 # Values strictly above this are taken as milliseconds; anything else is a
 # count of seconds.  Microseconds are not detected.
@@ -25,6 +25,9 @@ _MS_PER_HOUR = 3_600_000
 _ZONED = r"^(\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*([Zz]|[+-]\d{2}(?::?\d{2})?)$"
 
 
+_LOCAL = r"^\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -43,7 +46,7 @@ def epoch_millis(c: Column | str) -> Column:
 
 def _decimal_millis(text: Column) -> Column:
     """Numeric text to epoch ms, exact decimal arithmetic, NULL on overflow."""
-    d = text.try_cast("decimal(38,9)")
+    d = cut_fraction(text, 9).try_cast("decimal(38,9)")
     scaled = F.when(d > F.lit(MILLIS_THRESHOLD), d).otherwise(F.try_multiply(d, F.lit(1000)))
     return scaled.try_cast("bigint")
 
@@ -52,12 +55,12 @@ def _iso_millis(text: Column) -> Column:
     """ISO-8601 date or date-time text to whole epoch seconds times 1000.
 
     Text without a zone is read as UTC; an offset is honoured; fractions of a
-    second are dropped.  Both branches are independent of the session zone.
+    second are dropped.  Text of any other form gives NULL.  Both branches are independent of the session zone.
     """
     local = F.regexp_extract(text, _ZONED, 1)
     zone = F.regexp_extract(text, _ZONED, 2)
     has_zone = zone != F.lit("")
-    wall = F.when(has_zone, local).otherwise(text).try_cast("timestamp_ntz")
+    wall = F.when(has_zone, local).when(text.rlike(_LOCAL), text).try_cast("timestamp_ntz")
     secs = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall)
     sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(zone, r"[^0-9]", "")

@@ -50,6 +50,11 @@ def number_text(c: Column | str) -> Column:
     return F.trim(_col(c)).rlike(NUMBER_TEXT)
 
 
+def cut_fraction(text: Column, digits: int) -> Column:
+    """Plain decimal text with at most ``digits`` digits after the point; casts round, this truncates."""
+    return F.regexp_replace(text, rf"^([+-]?\d*\.\d{{{digits}}})\d+$", "$1")
+
+
 def measure_double(c: Column | str) -> Column:
     """A measure given as text or number to double; junk gives NULL."""
     t = F.trim(_col(c).cast("string"))
@@ -63,4 +68,4 @@ def measure_int(c: Column | str) -> Column:
     range give NULL.
     """
     t = F.trim(_col(c).cast("string"))
-    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("decimal(38,9)").try_cast("int"))
+    return F.when(t.rlike(NUMBER_TEXT), cut_fraction(t, 9).try_cast("decimal(38,9)").try_cast("int"))

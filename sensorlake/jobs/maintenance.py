@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from sensorlake.jobs import sql_fragments as q
 from sensorlake.jobs.zones import ZONE_BUILD_GATED_SQL
 from sensorlake.plans import zones
-from sensorlake import storage
 from sensorlake.plans.build import STAGE_BY_NAME, STAGES, ZoneBuild
 from sensorlake.schemas import ACCELEROMETER_LANDING
 from sensorlake.settings import lake_for
 from sensorlake.sources.landing import land_and_register
-from sensorlake.sources.sinks import register_table, sink_partition_replace
+from sensorlake.sources.sinks import register_table, sink_one_partition
 from sensorlake.sources.tables import Landing
 
 
@@ -62,12 +61,12 @@ def backfill_ingest_date(spark: SparkSession, landing_dir: str, ingest_date: str
     zb = ZoneBuild(spark, landing, lake)
     customers = zb.run(["customer_trusted"])["customer_trusted"]
     stage = STAGE_BY_NAME["accelerometer_trusted"]
-    path = lake.path(stage.zone, stage.name)
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
+    if zb.location(stage.name) is None:
         zb.run_stage(stage.name)
+    path = zb.location(stage.name)
     day = ingest_date or latest_ingest_date(landing.accelerometer)
     rows = zones.accelerometer_trusted(landing.accelerometer.where(F.col("ingest_date") == F.lit(day)), customers)
-    sink_partition_replace(rows, path, "ingest_date")
+    sink_one_partition(rows, path, "ingest_date", day)
     table = register_table(spark, lake, stage.name, path, ACCELEROMETER_LANDING, ["ingest_date"])
     return spark.table(table).where(F.col("ingest_date") == F.lit(day))
 
@@ -94,11 +93,10 @@ def zone_build_resume(spark: SparkSession, landing_dir: str, stop_after: str = "
 def _interrupted_write(zb: ZoneBuild, stage: str) -> None:
     """Start writing ``stage`` and fail the write job part-way, as a lost driver would leave it."""
     s = next(st for st in STAGES if st.name == stage)
-    zb.clear_mark(stage)
     plan = zb.plan(stage)
-    # the overwrite clears the old table when the job starts; every task then fails on its first row
+    # every task fails on its first row
     failing = plan.withColumn("__stop", F.raise_error(F.lit("write interrupted")))
     try:
-        failing.write.mode("overwrite").parquet(zb.lake.path(s.zone, s.name))
+        failing.write.mode("overwrite").parquet(f"{zb.lake.path(s.zone, s.name)}/stopped-{uuid.uuid4().hex[:8]}")
     except PySparkException:
         pass

@@ -44,9 +44,9 @@ def customer_lines_typed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return raw_lines.customer_lines_typed(spark, _lines(spark, landing_dir))
 
 
-def landing_json_validate(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per landing file: whether it is clean JSON Lines (report mode; strict mode fails the run)."""
-    return raw_lines.validate(spark, _lines(spark, landing_dir), strict=False)
+def landing_json_validate(spark: SparkSession, landing_dir: str, strict: bool = False) -> DataFrame:
+    """Per landing file: whether it is clean JSON Lines; with ``strict`` a bad file fails the run."""
+    return raw_lines.validate(spark, _lines(spark, landing_dir), strict=strict)
 
 
 def landing_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from sensorlake.jobs.zones import zone_tables
 from sensorlake.operators.joins import hot_keys
 from sensorlake.settings import Lake, lake_for
 from sensorlake.sources.landing import FEEDS, feed_path, land_feed
-from sensorlake.sources.sinks import register_table
+from sensorlake.sources.sinks import register_table, sink_catalog_table
 from sensorlake.sources.tables import Landing
 from sensorlake.streaming import pipelines as P
 from sensorlake.streaming.sources import json_feed_stream, landing_lines_stream, use_rocksdb_state
@@ -122,11 +122,11 @@ def customer_trusted_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, "customer_trusted_upsert")
     path = _land(spark, landing, lake, "customer")
-    table = lake.path("trusted", "customer_trusted")
+    batches = lake.path("_batches", "customer_trusted")
     stream = json_feed_stream(spark, path, schemas.CUSTOMER_LANDING)
-    P.await_done(P.to_batch_writer(stream, P.merge_customers(table), lake.path("_checkpoints", "customer_upsert")))
-    register_table(spark, lake, "customer_trusted", table, schemas.CUSTOMER_TRUSTED, ["email_bucket"])
-    return spark.read.schema(schemas.CUSTOMER_TRUSTED).parquet(table)
+    P.await_done(P.to_batch_writer(stream, P.customer_batches(batches), lake.path("_checkpoints", "customer_upsert")))
+    return sink_catalog_table(spark, P.merged_customers(spark, batches), lake, "trusted", "customer_trusted",
+                              ["email_bucket"])
 
 
 def machine_learning_curated_stream(spark: SparkSession, landing_dir: str) -> DataFrame:

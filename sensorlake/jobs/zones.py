@@ -36,18 +36,17 @@ UNION ALL SELECT 'curated', 'machine_learning_curated', count(*) FROM ml"""
 
 
 def zone_tables(spark: SparkSession, landing_dir: str, targets: list[str]) -> dict[str, DataFrame]:
-    """The current zone tables of the lake built from ``landing_dir``.
+    """The current zone tables of the lake built from ``landing_dir``, for reports.
 
-    Stages are written (replacing the whole table) whenever the landing files
-    or the library changed since they were committed; a stage committed for
-    the same inputs and code already holds what a rewrite would produce and is
-    read as it is.  Later stages always read the tables written before them.
+    A stage is written anew if its current table comes from other landing files
+    or other library code, else it is read as it is.
     """
     return ZoneBuild.current(spark, landing_dir).ensure(targets)
 
 
 def _single(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    return zone_tables(spark, landing_dir, [name])[name]
+    """Write a new version of one zone table, from current versions of the tables that it needs."""
+    return ZoneBuild.current(spark, landing_dir).ensure([name], rebuild=[name])[name]
 
 
 def customer_trusted(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -91,5 +90,6 @@ def machine_learning_curated_basic(spark: SparkSession, landing_dir: str) -> Dat
 def zone_build_gated(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All six zone tables in dependency order; one row per written table with its row count."""
     zb = ZoneBuild.current(spark, landing_dir)
-    zb.ensure([s.name for s in STAGES])
+    names = [s.name for s in STAGES]
+    zb.ensure(names, rebuild=names)
     return zb.counts()

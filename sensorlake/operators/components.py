@@ -34,7 +34,7 @@ def star_edges(memberships: DataFrame, node: str = "node", value: str = "value")
             .select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``
@@ -46,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         # 1. smallest label among a node and its neighbours
         offered = und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "offer"), "dst") \
             .select(F.col("src").alias("node"), "offer")
@@ -61,4 +61,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

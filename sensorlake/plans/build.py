@@ -1,10 +1,10 @@
 """The six-table zone build, in dependency order, restartable.
 
-Each stage reads the tables written before it (never their lineage), writes
-its own table with whole-table replacement, registers it in the catalog and
-then records a completion marker for the run.  A restarted run with the same
-``run_id`` keeps stages whose marker is present and redoes the rest; a table
-whose write was interrupted has no marker and is replaced, never appended to.
+Each stage reads the tables written before it (never their lineage), writes a
+new version of its own table, points the catalog at it and then notes it as the
+current one.  The version's name starts with the ``run_id``.  A restarted run
+with the same id keeps stages whose current version is its own and redoes the
+rest; an interrupted write leaves the version before it current.
 
 ::
 
@@ -128,19 +128,19 @@ class ZoneBuild:
         self.run_id = run_id or uuid.uuid4().hex
         self.tables: dict[str, DataFrame] = {}
 
-    # -- completion markers -------------------------------------------------
-    def _marker_path(self, stage: str) -> str:
-        return f"{self.lake.root}/_stages/{stage}/{self.run_id}"
+    # -- versions -----------------------------------------------------------
+    def _note(self, stage: str) -> str:
+        return f"{self.lake.root}/_current/{stage}"
 
-    def completed(self, stage: str) -> bool:
-        """True when this run already committed ``stage``."""
-        return storage.exists(self.spark, self._marker_path(stage))
-
-    def _mark(self, stage: str) -> None:
-        storage.touch(self.spark, self._marker_path(stage))
+    def location(self, stage: str) -> str | None:
+        """Folder of the stage's current table, None if it was never built."""
+        version = storage.read_note(self.spark, self._note(stage))
+        return version and f"{self.lake.path(STAGE_BY_NAME[stage].zone, stage)}/{version}"
 
-    def clear_mark(self, stage: str) -> None:
-        storage.remove_file(self.spark, self._marker_path(stage))
+    def completed(self, stage: str) -> bool:
+        """True when the current table of ``stage`` is this run's."""
+        version = storage.read_note(self.spark, self._note(stage))
+        return version is not None and version.startswith(f"{self.run_id}-")
 
     # -- stages -------------------------------------------------------------
     def read(self, stage: str) -> DataFrame:
@@ -154,24 +154,25 @@ class ZoneBuild:
         return s.build(self.landing, inputs)
 
     def _reattach(self, s: Stage) -> DataFrame:
-        """Read a table this run id already committed, registering it if the catalog lacks it.
-
-        Every rebuild of a stage re-registers its table, so an existing entry
-        already describes the committed files.
-        """
-        name = self.lake.table(s.name)
-        if not self.spark.catalog.tableExists(name):
-            path = self.lake.path(s.zone, s.name)
+        """Read the current table, pointing the catalog at it if it names another one or none."""
+        name, path = self.lake.table(s.name), self.location(s.name)
+        known = self.spark.catalog.tableExists(name) and self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
+            F.col("col_name") == "Location").first()["data_type"]
+        if not known or not known.endswith(path.rsplit("/", 1)[1]):
             schema = PARTITIONED_SCHEMAS.get(s.name) or self.spark.read.parquet(path).schema
             register_table(self.spark, self.lake, s.name, path, schema, list(s.partition_by) or None)
         return self.spark.table(name)
 
     def run_stage(self, stage: str) -> DataFrame:
+        """Write a new version of the stage's table, then make it the current one.
+
+        The version before stays readable until then, and its files stay.
+        """
         s = STAGE_BY_NAME[stage]
-        self.clear_mark(s.name)
+        version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
         out = sink_catalog_table(self.spark, self.plan(s.name), self.lake, s.zone, s.name,
-                                 list(s.partition_by) or None)
-        self._mark(s.name)
+                                 list(s.partition_by) or None, version)
+        storage.write_note(self.spark, self._note(s.name), version)
         self.tables[s.name] = out
         return out
 
@@ -193,10 +194,10 @@ class ZoneBuild:
                 break
         return self.tables
 
-    def ensure(self, targets: Iterable[str]) -> dict[str, DataFrame]:
-        """The targets' tables, building only stages not yet committed for this run id."""
+    def ensure(self, targets: Iterable[str], rebuild: Iterable[str] = ()) -> dict[str, DataFrame]:
+        """The targets' tables, building only stages not yet committed for this run id, and those in ``rebuild``."""
         with _lake_lock(self.lake.root):
-            self.run(targets, resume=True)
+            self.run(targets, resume=True, rebuild=rebuild)
         return self.tables
 
     def counts(self) -> DataFrame:

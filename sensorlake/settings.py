@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for derived data."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -45,7 +47,10 @@ class Lake:
     def child(self, name: str) -> "Lake":
         """A lake nested under this one, with its own catalog database."""
         safe = re.sub(r"[^0-9A-Za-z_]", "_", name)
-        return Lake(f"{self.root}/{name}", f"{self.database}_{safe}"[:120])
+        database = f"{self.database}_{safe}"
+        if len(database) > 120:  # metastores limit names; the digest keeps long ones apart
+            database = f"{database[:100]}_{_digest(database)}"
+        return Lake(f"{self.root}/{name}", database)
 
     def fresh(self, name: str) -> "Lake":
         """A new, empty lake for one run (used by streams, whose progress is kept on disk)."""
@@ -79,7 +84,7 @@ def large_run_conf(input_bytes: int, total_cores: int, partition_bytes: int = 25
     skewed ones and re-plans joins on measured sizes.  Streaming state goes to
     RocksDB.  Apply with ``SparkSession.builder.config(map=...)``.
     """
-    partitions = max(2 * total_cores, min(200_000, -(-input_bytes // partition_bytes)))
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
     size = f"{partition_bytes // (1 << 20)}m"
     return {
         "spark.sql.adaptive.enabled": "true",

@@ -48,6 +48,11 @@ def sink_partition_replace(df: DataFrame, path: str, by: str | list[str]) -> Non
     )
 
 
+def sink_one_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the partition ``column=value`` by ``df``, also when ``df`` is empty; the others stay untouched."""
+    df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def register_table(spark: SparkSession, lake: Lake, name: str, path: str, schema: StructType,
                    partition_by: list[str] | None = None, source: str = "parquet") -> str:
     """(Re)point the catalog entry ``<database>.<name>`` at ``path``; returns the table name."""
@@ -63,13 +68,16 @@ def register_table(spark: SparkSession, lake: Lake, name: str, path: str, schema
 
 
 def sink_catalog_table(spark: SparkSession, df: DataFrame, lake: Lake, zone: str, name: str,
-                       partition_by: list[str] | None = None) -> DataFrame:
+                       partition_by: list[str] | None = None, version: str | None = None) -> DataFrame:
     """Write a zone table, register it in the catalog and return it read back.
 
+    With ``version`` the table goes to a folder of that name, so that the
+    version before it stays readable while it is written.
+
     The returned DataFrame reads the written files, so later stages start from
     the committed table rather than recomputing its lineage.
     """
-    path = lake.path(zone, name)
+    path = f"{lake.path(zone, name)}/{version}" if version else lake.path(zone, name)
     if partition_by:
         sink_parquet_partitioned(df, path, partition_by)
     else:

@@ -1,7 +1,7 @@
 """Small file-system operations on any Hadoop-compatible store (local, HDFS, object stores).
 
-Completion markers are empty files; creating or checking one should not cost
-a Spark job.  These helpers use the Hadoop FileSystem of the session's
+Notes on which version of a table is current are tiny files; writing or
+reading one should not cost a Spark job.  These helpers use the Hadoop FileSystem of the session's
 configuration, the same one Spark's readers and writers use.
 """
 
@@ -21,17 +21,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create (or replace) an empty file, creating parent folders."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small file that holds one short text."""
     p, fs = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.writeUTF(text)
+    out.close()
 
 
-def remove_file(spark: SparkSession, path: str) -> None:
-    """Remove one file this library created (never a folder)."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a file made by :func:`write_note`, None if there is no such file."""
     p, fs = _fs(spark, path)
-    if fs.exists(p) and fs.isFile(p):
-        fs.delete(p, False)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
 
 
 def data_files(spark: SparkSession, root: str) -> list[str]:

@@ -31,9 +31,7 @@ from sensorlake.operators.dedupe import latest_per_key
 from sensorlake.operators.joins import DEFAULT_SALTS, SALT, join_sensor_readings, salt_hot_keys
 from sensorlake.plans import zones
 from sensorlake.schemas import CUSTOMER_TRUSTED
-from sensorlake.settings import ensure_checkpoint_dir
 from sensorlake.sources import raw_lines
-from sensorlake.sources.sinks import sink_parquet_partitioned, sink_partition_replace
 
 STEP_KEY = ["serialNumber", "sensorReadingTime"]
 
@@ -139,34 +137,23 @@ def _read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def merge_customers(table_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that upserts a batch of landing customers into the trusted table.
+def customer_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer that keeps the newest consenting row per email of each batch.
 
-    The batch's consenting rows are reduced to the newest per email, merged
-    with the stored rows of the email buckets they touch, and only those
-    bucket partitions are replaced.  The merge keeps the newest row per email
-    under one total order, so it is associative and idempotent: rerunning a
-    batch, or merging batches in any order, gives the table the whole input
-    would give.
+    A batch replaces only its own ``batch_id=<n>`` folder and reads nothing
+    else, so rerunning it changes nothing, wherever it was stopped.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        updates = zones.customer_trusted(batch)
-        current = _read_if_exists(spark, table_path, CUSTOMER_TRUSTED)
-        if current is None:
-            sink_parquet_partitioned(updates, table_path, "email_bucket")
-            return
-        buckets = updates.select(F.col("email_bucket").alias("__b")).distinct()
-        touched = current.join(buckets, current["email_bucket"].eqNullSafe(buckets["__b"]), "left_semi")
-        merged = latest_per_key(touched.unionByName(updates), ["email"], "lastUpdateDate")
-        # materialise before the partitions being read are replaced
-        merged = merged.checkpoint(eager=True)
-        sink_partition_replace(merged, table_path, "email_bucket")
+        zones.customer_trusted(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def merged_customers(spark: SparkSession, path: str) -> DataFrame:
+    """The trusted customers that all batches written so far amount to: the newest row per email."""
+    return latest_per_key(read_batch_folders(spark, path, CUSTOMER_TRUSTED), ["email"], "lastUpdateDate")
+
+
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer that replaces the batch's own ``batch_id=<n>`` folder."""
     def write(batch: DataFrame, batch_id: int) -> None:

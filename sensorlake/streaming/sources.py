@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from sensorlake import schemas
 
 DEFAULT_MAX_FILES = 64
+# Spark ignores files that are older than the newest one seen by more than this (seven days by default).
+# Deliveries may be late by any time, so no file is too old.
+MAX_FILE_AGE = "36500d"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,13 +35,13 @@ def json_feed_stream(spark: SparkSession, path: str, schema: StructType,
                      max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """A landed JSON Lines feed (``ingest_date=`` folders) as a stream."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("basePath", path).json(path))
+            .option("maxFileAge", MAX_FILE_AGE).option("basePath", path).json(path))
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType,
                    max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("basePath", path).parquet(path))
+            .option("maxFileAge", MAX_FILE_AGE).option("basePath", path).parquet(path))
 
 
 def landing_lines_stream(spark: SparkSession, path: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:

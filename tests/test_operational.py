@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.jobs import maintenance, raw, zones
+from sensorlake.plans.build import ZoneBuild
 from sensorlake.settings import lake_for
-from sensorlake.sources import raw_lines
 from sensorlake.sources.tables import Landing
+from sensorlake.sources import raw_lines
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,52 @@ def test_backfill_replaces_one_partition_and_repeats(spark, folder):
     assert rows1 and {r[-1] for r in rows1} == {"2024-01-05"}
     # the whole table still equals the gated readings of every date
     whole = zones.accelerometer_trusted(spark, folder)
-    path = lake_for(spark, folder, "backfill_ingest_date").path("trusted", "accelerometer_trusted")
+    path = ZoneBuild(spark, Landing(spark, folder), lake_for(spark, folder, "backfill_ingest_date")).location(
+        "accelerometer_trusted")
     stored = spark.read.parquet(path).select(*whole.columns)
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+
+
+def test_zone_tables_follow_their_inputs(spark, folder):
+    """Inputs A, then B, then A again: each build returns its own rows, and each job run writes a new version."""
+    lake = lake_for(spark, folder, "versions")
+    landing = Landing(spark, folder)
+
+    def build(run_id: str, rows: int):
+        class Part(Landing):
+            @property
+            def steps(self):
+                return landing.steps.orderBy("sensorReadingTime", "serialNumber").limit(rows)
+
+        zb = ZoneBuild(spark, Part(spark, folder), lake, run_id)
+        return zb, zb.ensure(["step_trainer_trusted"])["step_trainer_trusted"].count()
+
+    (first, a), (_, b) = build("a", 50), build("b", 400)
+    version = first.location("step_trainer_trusted")
+    assert a < b and build("a", 50)[1] == a
+    assert first.location("step_trainer_trusted") != version
+    assert not ZoneBuild(spark, landing, lake, "b").completed("step_trainer_trusted")
+
+
+def test_backfill_empties_a_date_without_rows(spark, tmp_path):
+    from sensorlake.sources.sinks import sink_one_partition, sink_parquet_partitioned
+
+    rows = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "v int, ingest_date string")
+    path = str(tmp_path / "t")
+    sink_parquet_partitioned(rows, path, "ingest_date")
+    sink_one_partition(rows.where("v > 9"), path, "ingest_date", "2024-01-02")
+    assert [r["v"] for r in spark.read.parquet(path).collect()] == [1]
+
+
+def test_raw_values_are_truncated_and_checked(spark):
+    from sensorlake.functions.instants import instant_millis
+    from sensorlake.functions.text import measure_int
+
+    # made-up raw values
+    texts = ["1700000000.1239999999999", "2024-01-01T00:00:00 America/New_York", "2024-01-01T00:00:00+2:00",
+             "2024-01-01T00:00:00+02:00", "2024-01-01", "2024-01-01 00:00:01"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", instant_millis("t"))
+    assert [r[1] for r in sorted(got.collect())] == [
+        1700000000123, None, None, 1704060000000, 1704067200000, 1704067201000]
+    numbers = spark.createDataFrame([("12.999999999999998",), ("-12.9999999999999",), ("12.",)], "t string")
+    assert [r[0] for r in numbers.select(measure_int("t")).collect()] == [12, -12, 12]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -55,7 +59,7 @@ def test_restart_neither_loses_nor_repeats(spark, folder):
 
 def test_upsert_is_idempotent(spark):
     from sensorlake import schemas
-    from sensorlake.streaming.pipelines import merge_customers
+    from sensorlake.streaming.pipelines import customer_batches, merged_customers
 
     # made-up customer versions arriving in two batches, the second one repeated
     T = 1_700_000_000_000
@@ -66,13 +70,13 @@ def test_upsert_is_idempotent(spark):
     import tempfile
 
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/customer_trusted"
-    write = merge_customers(table)
+    write = customer_batches(table)
     first = spark.createDataFrame(rows[:1] + rows[3:], schemas.CUSTOMER_LANDING)
     second = spark.createDataFrame(rows[1:3], schemas.CUSTOMER_LANDING)
     write(first, 0)
     write(second, 1)
     write(second, 1)
-    out = spark.read.schema(schemas.CUSTOMER_TRUSTED).parquet(table)
+    out = merged_customers(spark, table)
     got = sorted((r["email"] or "", r["customerName"]) for r in out.collect())
     assert got == [("", "n4"), ("a@x.com", "n2")]
     assert out.where(F.col("email").isNull()).count() == 1
@@ -82,3 +86,32 @@ def test_raw_stream_and_batch_agree_on_quarantine(spark, folder):
     got = raw.landing_quarantine(spark, folder)
     want = ref.quarantine_rows(pq.read_table(f"{folder}/landing_lines.parquet").to_pylist())
     assert bag(tuple(r) for r in got.collect()) == bag(want)
+
+
+@pytest.mark.parametrize("kind", ["json", "parquet"])
+def test_resumed_stream_takes_old_files(spark, kind, tmp_path):
+    """A file delivered a month late, next to a fresh one, after the stream has finished once."""
+    from sensorlake import schemas
+    from sensorlake.streaming.pipelines import await_done, to_file_sink
+    from sensorlake.streaming.sources import json_feed_stream, parquet_stream
+
+    schema, feed, out = schemas.STEP_TRAINER_LANDING, str(tmp_path / "feed"), str(tmp_path / "out")
+
+    def deliver(value: int, days_old: int) -> None:
+        folder = f"{feed}/ingest_date=2024-01-{value:02d}"
+        spark.createDataFrame([(value, "S", value)], "sensorReadingTime long, serialNumber string, distanceFromObject int") \
+            .coalesce(1).write.format(kind).save(folder)
+        at = time.time() - days_old * 86_400
+        for f in Path(folder).glob("part-*"):
+            os.utime(f, (at, at))
+
+    def run() -> list[int]:
+        read = json_feed_stream if kind == "json" else parquet_stream
+        await_done(to_file_sink(read(spark, feed, schema), out, str(tmp_path / "progress")))
+        return sorted(r["distanceFromObject"] for r in spark.read.schema(schema).parquet(out).collect())
+
+    deliver(1, 0)
+    assert run() == [1]
+    deliver(2, 0)
+    deliver(3, 30)
+    assert run() == [1, 2, 3]

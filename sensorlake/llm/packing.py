@@ -2,7 +2,8 @@
 
 Each piece goes where the sum of the squared numbers of open sequences per
 remaining gap becomes smallest.  That keeps a variety of gaps open, so later
-pieces find one they fill exactly.
+pieces find one they fill exactly.  Long pieces go first, and a new sequence is
+opened only when no open one has room.
 """
 
 from __future__ import annotations
@@ -88,13 +89,12 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     count = np.zeros(capacity + 1)  # open bins by gap
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     missing = np.full(capacity + 1, np.inf)  # added for gaps without an open bin
-    missing[capacity] = 0.0  # a new bin is always there
+    missing[capacity] = 1e12  # a new bin is there too, for when no open one has room
     for i in np.flatnonzero(~full)[np.argsort(-lengths[~full], kind="stable")]:
         size = int(lengths[i])
         # leaving gap g takes 2 n(g) - 1 off the sum, joining gap g - size adds 2 n(g - size) + 1
         change = count[:capacity + 1 - size] - count[size:] + missing[size:]
         change[0] -= 0.5  # a bin that is filled joins no gap
-        change[-1] += 0.5  # a new bin leaves no gap
         gap = size + int(change.argmin())
         if gap == capacity:
             bin_, used = used, used + 1

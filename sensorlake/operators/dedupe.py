@@ -27,6 +27,19 @@ def _pick(df: DataFrame, keys: Sequence[str], first: Sequence[str], agg) -> Data
     return picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"{_ROW}.`{c}`").alias(c) for c in df.columns])
 
 
+#: Columns that can say how recent a row is, best first.
+RECENCY = ("lastUpdateDate", "registrationDate", "timeStamp", "sensorReadingTime")
+
+
+def recency_column(df: DataFrame) -> str | None:
+    """The first of RECENCY that the feed has, as the feed spells it (``timestamp`` counts as ``timeStamp``)."""
+    for name in RECENCY:
+        for spelling in (name, "timestamp") if name == "timeStamp" else (name,):
+            if spelling in df.columns:
+                return spelling
+    return None
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Newest whole row per key: largest ``order_by``, NULL lowest.
 

@@ -48,11 +48,12 @@ class Stage:
 
 STAGES: tuple[Stage, ...] = (
     Stage("customer_trusted", "trusted", (),
-          lambda land, t: zones.customer_trusted(land.customers), ("email_bucket",)),
+          lambda land, t: zones.customer_trusted(land.customers, land.converted), ("email_bucket",)),
     Stage("accelerometer_trusted", "trusted", ("customer_trusted",),
-          lambda land, t: zones.accelerometer_trusted(land.accelerometer, t["customer_trusted"]), ("ingest_date",)),
+          lambda land, t: zones.accelerometer_trusted(
+              land.accelerometer, t["customer_trusted"], converted=land.converted), ("ingest_date",)),
     Stage("step_trainer_trusted", "trusted", (),
-          lambda land, t: zones.step_trainer_trusted(land.steps)),
+          lambda land, t: zones.step_trainer_trusted(land.steps, land.converted)),
     Stage("customer_curated", "curated", ("customer_trusted", "accelerometer_trusted"),
           lambda land, t: zones.customer_curated(t["customer_trusted"], t["accelerometer_trusted"])),
     Stage("step_trainer_curated", "curated", ("step_trainer_trusted", "customer_curated"),
@@ -168,9 +169,13 @@ class ZoneBuild:
 
         The version before stays readable until then, and its files stay.
         """
+        return self.replace(stage, self.plan(stage))
+
+    def replace(self, stage: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the new version of the stage's table."""
         s = STAGE_BY_NAME[stage]
         version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
-        out = sink_catalog_table(self.spark, self.plan(s.name), self.lake, s.zone, s.name,
+        out = sink_catalog_table(self.spark, rows, self.lake, s.zone, s.name,
                                  list(s.partition_by) or None, version)
         storage.write_note(self.spark, self._note(s.name), version)
         self.tables[s.name] = out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.instants import epoch_millis, utc_date, utc_date_text
 from sensorlake.functions.text import normalize_email, trim_serial
 from sensorlake.operators.consent import consent_blank
-from sensorlake.operators.joins import join_readings_owner
+from sensorlake.operators.joins import DEFAULT_SALTS, SALT, join_readings_owner
 from sensorlake.schemas import CONSENT, CUSTOMER_INSTANTS, FEATURE_COLUMNS
 
 FEATURE_KEY = ["timestamp", "x", "y", "z", "serialNumber"]
@@ -288,10 +288,17 @@ def shared_serial_audit(customers_trusted: DataFrame) -> DataFrame:
 
 
 def customer_reading_summary(customers_trusted: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per trusted customer: readings before and after consent, and the span of the latter.
+
+    Readings are spread over salts, and each customer is repeated once per
+    salt, so a busy sender is joined and counted in many tasks.
+    """
     c = customers_trusted.where(F.col("email").isNotNull()).select("email", CONSENT)
     r = readings.select(normalize_email(F.col("user")).alias("__user"), epoch_millis(F.col("timestamp")).alias("__t")) \
-        .where(F.col("__user").isNotNull() & F.col("__t").isNotNull())
-    joined = r.join(c, r["__user"] == c["email"], "inner")
+        .where(F.col("__user").isNotNull() & F.col("__t").isNotNull()) \
+        .withColumn(SALT, F.pmod(F.xxhash64("__t"), F.lit(DEFAULT_SALTS)).cast("int"))
+    salted = c.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_SALTS - 1))))
+    joined = r.join(salted, (r["__user"] == salted["email"]) & (r[SALT] == salted[SALT]), "inner")
     before = F.col("__t") < F.col(CONSENT)
     after = F.coalesce(~before, F.lit(True))
     per = joined.groupBy("__user").agg(

@@ -59,21 +59,21 @@ def customer_latest_version(landing: DataFrame) -> DataFrame:
     return latest_per_key(df, ["email"], "lastUpdateDate")
 
 
-def customer_trusted(landing: DataFrame) -> DataFrame:
+def customer_trusted(landing: DataFrame, converted: bool = False) -> DataFrame:
     """Latest consenting version per normalised email, plus ``email_bucket``.
 
     Instants and email are normalised, rows without consent are dropped (zero
     is kept), *then* the newest version per email is chosen.  NULL emails form
-    one group.
+    one group.  ``converted`` says that instants are in milliseconds already.
     """
-    df = normalise_customer_keys(normalise_customer_instants(landing))
+    df = normalise_customer_keys(landing if converted else normalise_customer_instants(landing))
     df = filter_consent_present(df)
     df = latest_per_key(df, ["email"], "lastUpdateDate")
     return df.withColumn("email_bucket", email_bucket(F.col("email")))
 
 
 def accelerometer_trusted(landing: DataFrame, customers_trusted: DataFrame,
-                          hot_users: Sequence[str] = ()) -> DataFrame:
+                          hot_users: Sequence[str] = (), converted: bool = False) -> DataFrame:
     """Readings of trusted customers taken at or after that customer's consent.
 
     ``timeStamp`` is accepted for ``timestamp``; user and time are normalised.
@@ -81,15 +81,19 @@ def accelerometer_trusted(landing: DataFrame, customers_trusted: DataFrame,
     trusted emails are unique, so each reading appears at most once.
     Readings of ``hot_users`` (normalised emails) are spread over several
     tasks; streams use this, since they get no adaptive skew handling.
+    ``converted`` says that times are in milliseconds already.
     """
-    readings = normalise_reading(landing)
+    readings = apply_if_present(landing, {"user": normalize_email}) if converted else normalise_reading(landing)
     customers = apply_if_present(customers_trusted, {"email": normalize_email})
     return join_consent_gate(readings, customers, hot_users=hot_users)
 
 
-def step_trainer_trusted(landing: DataFrame) -> DataFrame:
-    """Steps with time in ms, one row per stored (serial, time); no consent filter, no trim."""
-    df = apply_if_present(landing, {"sensorReadingTime": epoch_millis})
+def step_trainer_trusted(landing: DataFrame, converted: bool = False) -> DataFrame:
+    """Steps with time in ms, one row per stored (serial, time); no consent filter, no trim.
+
+    ``converted`` says that times are in milliseconds already.
+    """
+    df = landing if converted else apply_if_present(landing, {"sensorReadingTime": epoch_millis})
     return dedupe_by_key(df, STEP_KEY)
 
 
@@ -101,10 +105,14 @@ def customer_curated(customers_trusted: DataFrame, readings_trusted: DataFrame)
 
 
 def step_trainer_curated(steps_trusted: DataFrame, customers_curated: DataFrame) -> DataFrame:
-    """Trimmed-serial steps of curated customers' devices, one row per (serial, time)."""
+    """Trimmed-serial steps of curated customers' devices, one row per (serial, time).
+
+    Repeats go first: the join by serial then has a shuffle of its own, in
+    which a busy device can be split.
+    """
     steps = apply_if_present(steps_trusted, {"serialNumber": trim_serial})
     customers = apply_if_present(customers_curated, {"serialNumber": trim_serial})
-    return dedupe_by_key(semi_readings_by_device(steps, customers), STEP_KEY)
+    return semi_readings_by_device(dedupe_by_key(steps, STEP_KEY), customers)
 
 
 def machine_learning_curated(steps_trusted: DataFrame, readings_trusted: DataFrame,
@@ -178,14 +186,14 @@ def steps_of_curated_devices_basic(steps: DataFrame, curated: DataFrame) -> Data
     return semi_readings_by_device(steps, curated)
 
 
-def machine_learning_curated_basic(readings: DataFrame, curated: DataFrame, curated_steps: DataFrame) -> DataFrame:
-    """Basic feature table: reading x curated customer row x curated step, nothing deduplicated.
+def machine_learning_curated_basic(readings: DataFrame, curated: DataFrame, steps: DataFrame) -> DataFrame:
+    """Basic feature table: reading x curated customer row x step of the customer's device, nothing deduplicated.
 
     As in the deployed table, device readings are tagged with their owners
     first, so the readings are shuffled once, on (user, time).
     """
     c = curated.select("email", "serialNumber")
-    owned_steps = curated_steps.select(
+    owned_steps = steps.select(
         "serialNumber", F.col("sensorReadingTime").alias("timestamp"), "distanceFromObject"
     ).join(c, "serialNumber").alias("s")
     r = readings.select("user", "timestamp", "x", "y", "z").alias("r")
@@ -204,7 +212,7 @@ class BasicChain:
         self.steps = basic_steps(steps_landing)
         self.curated = customers_with_readings_basic(self.customers, self.readings)
         self.curated_steps = steps_of_curated_devices_basic(self.steps, self.curated)
-        self.features = machine_learning_curated_basic(self.readings, self.curated, self.curated_steps)
+        self.features = machine_learning_curated_basic(self.readings, self.curated, self.steps)
 
 
 class GatedChain:

@@ -56,11 +56,28 @@ def accelerometer_lines_typed(spark: SparkSession, lines: DataFrame) -> DataFram
 
 def step_lines_typed(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Typed step-trainer rows from good lines; distance truncated toward zero to int."""
+    return _step_lines_with_file(spark, lines).drop("file_name")
+
+
+def step_files_strict(spark: SparkSession, lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed step-trainer rows of the files without any bad line, with their ``file_name``.
+
+    With ``strict`` a bad file fails the run before anything is loaded.
+    """
+    lines = lines.where(F.col("feed") == F.lit("step_trainer"))
+    if strict:
+        validate(spark, lines, strict=True)
+    with J.duplicate_keys_last_wins(spark):
+        rejected = classify(lines).where(~F.col("__blank") & ~F.col("__good")).select("file_name").distinct()
+    return _step_lines_with_file(spark, lines).join(rejected, "file_name", "left_anti")
+
+
+def _step_lines_with_file(spark: SparkSession, lines: DataFrame) -> DataFrame:
     with J.duplicate_keys_last_wins(spark):
         g = good_lines(spark, lines, "step_trainer")
         v = F.col(_V)
         return g.select(
-            "line_id", J.instant_field(v, "sensorReadingTime").alias("sensorReadingTime"),
+            "file_name", "line_id", J.instant_field(v, "sensorReadingTime").alias("sensorReadingTime"),
             J.text_field(v, "serialNumber").alias("serialNumber"),
             J.int_measure_field(v, "distanceFromObject").alias("distanceFromObject"), "ingest_date",
         )

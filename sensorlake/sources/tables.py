@@ -7,6 +7,7 @@ files, and still lets Catalyst prune columns and push filters into the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +39,7 @@ class Landing:
 
     spark: SparkSession
     landing_dir: str
+    converted: ClassVar[bool] = False  # instants are as the senders wrote them
 
     def table(self, name: str) -> DataFrame:
         return read_landing(self.spark, self.landing_dir, name)

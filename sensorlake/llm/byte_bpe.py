@@ -4,8 +4,10 @@ Inside a pre-token, the next merge is the pair of lowest rank, leftmost first.
 The pairs wait in a queue with a bucket per rank; a bitmap of two levels, each
 of 256-bit words, says which buckets hold entries, and find-first-set on each
 level gives the lowest rank in constant time.  Merges leave stale entries
-behind, which are skipped when they come up.  So a pre-token of any length takes time in proportion to
-it, up to the sorting of positions within a bucket.
+behind, which are skipped when they come up.  So a pre-token of any length takes
+time in proportion to it, up to the sorting of positions within a bucket.
+
+Pre-tokens don't influence each other, so many of them share one queue.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.word_cache import MAX_LENGTH, MAX_WORDS, WordCache
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SHARING = 200  # pre-tokens in one queue: more share the search for ranks, fewer stay in the processor's cache
 
 
 class ByteBpe:
@@ -32,82 +35,103 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
+        self.bytes = [ranks[bytes([b])] for b in range(256)]
         self.findall = regex.compile(split).findall
-        self.buckets: list[list[int] | None] = [None] * (max(ranks.values()) + 1)  # waiting positions by rank
+        self.buckets: list[list[int]] = [[] for _ in range(max(ranks.values()) + 1)]  # waiting positions by rank
         self.filled = [0] * (len(self.buckets) // 256 + 1)  # a bit for each bucket that holds positions
-        self.known: dict[str, list[int]] = {}  # ids of short pre-tokens met so far
+        self.known: dict[str, bytes] = {}  # ids of short pre-tokens met so far
 
     @classmethod
     def from_lines(cls, lines: list[str], split: str = SPLIT) -> ByteBpe:
         """From the lines of a rank file: base64 of the token, a space, the id."""
         return cls({base64.b64decode(t): int(i) for t, i in (line.split() for line in lines if line.strip())}, split)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
+    def merged(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each pre-token, after all merges."""
         get, buckets, filled = self.ranks.get, self.buckets, self.filled
-        whole = get(piece)
-        if whole is not None:
-            return [whole]
-        n = len(piece)
-        after, before = [*range(1, n + 1), 0], list(range(-1, n))  # the tokens as a linked list of their starts
-        waiting = [get(piece[i:i + 2]) for i in range(n - 1)]  # rank of the pair that starts here, None without one
-        waiting.append(None)
+        data = b"\0".join([*pieces, b""])  # a byte after each piece keeps them apart
+        after, before = [*range(1, len(data) + 1)], [*range(-1, len(data))]  # the tokens as a linked list of their starts
+        ids = [self.bytes[b] for b in data]
+        waiting = [get(data[i:i + 2]) for i in range(len(data))]  # rank of the pair that starts here, None without one
+        starts, at = [], 0
+        for piece in pieces:
+            starts.append(at)
+            before[at] = -1
+            at += len(piece)
+            waiting[at - 1] = waiting[at] = None
+            after[at] = 0
+            at += 1
         top = 0  # a bit for each word of ``filled`` that isn't zero
-        new = list(enumerate(waiting))
-        while True:
-            for i, rank in new:
-                if rank is not None:
-                    bucket = buckets[rank]
-                    if bucket is None:
-                        buckets[rank] = [i]
-                        high = rank >> 8
-                        filled[high] |= 1 << (rank & 255)
-                        top |= 1 << high
-                    else:
-                        heappush(bucket, i)
-            if not top:
-                break
+        for i, rank in enumerate(waiting):
+            if rank is not None:
+                if not buckets[rank]:
+                    filled[rank >> 8] |= 1 << (rank & 255)
+                    top |= 1 << (rank >> 8)
+                buckets[rank].append(i)
+        while top:
             high = (top & -top).bit_length() - 1
-            word = filled[high]
-            rank = (high << 8) + (word & -word).bit_length() - 1
-            bucket = buckets[rank]
-            i = heappop(bucket)  # the leftmost
+            rank = (high << 8) + (filled[high] & -filled[high]).bit_length() - 1
+            bucket, lowest = buckets[rank], rank
+            while bucket and lowest == rank:
+                i = heappop(bucket)  # the leftmost
+                if waiting[i] != rank:
+                    continue  # stale: one of its tokens was merged meanwhile
+                gone = after[i]
+                end = after[i] = after[gone]
+                left, before[end], ids[i], waiting[gone] = before[i], i, rank, None
+                new = waiting[i] = get(data[i:after[end]]) if after[end] else None
+                if new is not None:
+                    if not buckets[new]:
+                        filled[new >> 8] |= 1 << (new & 255)
+                        top |= 1 << (new >> 8)
+                    heappush(buckets[new], i)
+                    if new < lowest:
+                        lowest = new
+                if left >= 0:
+                    new = waiting[left] = get(data[left:end])
+                    if new is not None:
+                        if not buckets[new]:
+                            filled[new >> 8] |= 1 << (new & 255)
+                            top |= 1 << (new >> 8)
+                        heappush(buckets[new], left)
+                        if new < lowest:
+                            lowest = new
             if not bucket:
-                buckets[rank] = None
-                filled[high] = word = word & (word - 1)
-                if not word:
-                    top &= top - 1
-            if waiting[i] != rank:
-                new = ()  # stale: one of its tokens was merged meanwhile
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            left, before[end] = before[i], i
-            waiting[gone] = None
-            waiting[i] = rank = get(piece[i:after[end]]) if end < n else None
-            if i:
-                waiting[left] = other = get(piece[left:end])
-                new = ((i, rank), (left, other))
+                filled[high] &= ~(1 << (rank & 255))
+                if not filled[high]:
+                    top &= ~(1 << high)
+        out = []
+        for i in starts:
+            found = []
+            while after[i]:
+                found.append(ids[i])
+                i = after[i]
+            out.append(array("I", found).tobytes())
+        return out
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as unsigned 32-bit integers."""
+        known, split = self.known, [self.findall(t) for t in texts]
+        if len(known) > 2 * MAX_WORDS:
+            known.clear()
+        new, open_ = list(set().union(*split).difference(known)), []
+        for piece in new:
+            whole = self.ranks.get(raw := piece.encode("utf-8", "replace"))
+            if whole is None:
+                open_.append((piece, raw))
             else:
-                new = ((i, rank),)
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[piece[i:after[i]]])
-            i = after[i]
-        return ids
+                known[piece] = array("I", (whole,)).tobytes()
+        for start in range(0, len(open_), SHARING):
+            names, raws = zip(*open_[start:start + SHARING])
+            known.update(zip(names, self.merged(raws)))
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > MAX_LENGTH:
+                del known[piece]
+        return out
 
     def encode(self, text: str) -> list[int]:
-        ids, known = [], self.known
-        for piece in self.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = self.encode_piece(piece.encode("utf-8", "replace"))
-                if len(piece) <= MAX_LENGTH:
-                    if len(known) >= 2 * MAX_WORDS:
-                        known.clear()
-                    known[piece] = found
-            ids += found
-        return ids
+        return array("I", self.encode_all([text])[0]).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -140,7 +164,7 @@ def _mapped(documents: DataFrame, rank_lines: list[str], id_col: str, text_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.from_lines(lines.value, split)
-        cache = WordCache(lambda word: array("I", bpe.encode(word)).tobytes())
+        cache = WordCache(lambda text: bpe.encode_all([text])[0], bpe.encode_all)
         for batch in batches:
             rows = []
             for ids in cache.encode([t.as_py() or "" for t in batch.column(1)]):

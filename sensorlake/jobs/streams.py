@@ -1,14 +1,17 @@
 """Streaming jobs: the landing feeds arrive as files and are processed incrementally.
 
-Each job lands the feed(s) it watches as JSON Lines by ingest date (the
-landing zone), runs its stream over them until all arrived files are
-processed, and returns the final table read back.  A run uses a fresh folder
+The files of a feed are laid out by ingest date once and serve all streams.
+Each job runs its stream over them until all arrived files are processed, and
+returns the final table read back.  A run uses a fresh folder
 for its checkpoints and outputs; restarting a query on the same checkpoint
 resumes it.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,11 @@ from sensorlake.functions.text import normalize_email
 from sensorlake.jobs.zones import zone_tables
 from sensorlake.operators.joins import hot_keys
 from sensorlake.settings import Lake, lake_for
-from sensorlake.sources.landing import FEEDS, feed_path, land_feed
+from sensorlake.sources.landing import FEEDS
 from sensorlake.sources.sinks import register_table, sink_catalog_table
-from sensorlake.sources.tables import Landing
+from sensorlake.sources.tables import Landing, landing_path
 from sensorlake.streaming import pipelines as P
-from sensorlake.streaming.sources import json_feed_stream, landing_lines_stream, use_rocksdb_state
+from sensorlake.streaming.sources import landing_lines_stream, parquet_stream, use_rocksdb_state
 
 READINGS_TRUSTED = schemas.ACCELEROMETER_LANDING
 
@@ -45,52 +48,66 @@ def _run_lake(spark: SparkSession, landing_dir: str, job: str) -> Lake:
     return lake_for(spark, landing_dir, job).fresh("run")
 
 
-def _land(spark: SparkSession, landing: Landing, lake: Lake, feed: str) -> str:
+def _written_once(spark: SparkSession, landing_dir: str, feed: str, name: str,
+                  write: Callable[[DataFrame, str], None]) -> str:
+    """Folder that ``write`` filled from the feed, the same one for all streams until the feed's files change.
+
+    The folder is noted only when it is complete, so one left unfinished is never read.
+    """
     table, _ = FEEDS[feed]
-    path = feed_path(lake, feed)
-    land_feed(landing.table(table), path)
-    storage.stamp_arrival_order(spark, path, "ingest_date")
+    lake = lake_for(spark, landing_dir, "arrivals")
+    note = lake.path("_current", f"{name}-{storage.fingerprint(spark, [landing_path(landing_dir, table)])}")
+    path = storage.read_note(spark, note)
+    if path is None:
+        path = lake.path(name, uuid.uuid4().hex)
+        write(Landing(spark, landing_dir).table(table), path)
+        storage.write_note(spark, note, path)
     return path
 
 
+def _arrivals(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
+    """The feed as a stream of files, one folder per ingest date."""
+    def write(rows: DataFrame, path: str) -> None:
+        rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(path)
+        storage.stamp_arrival_order(spark, path, "ingest_date")
+
+    return parquet_stream(spark, _written_once(spark, landing_dir, feed, feed, write), FEEDS[feed][1])
+
+
 def _trusted_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Trusted customers from all of customer_landing: the written zone table, so each batch joins a table scan."""
     return zone_tables(spark, landing_dir, ["customer_trusted"])["customer_trusted"]
 
 
-def _hot_users(landing: Landing) -> list[str]:
-    """Senders holding at least 1 % of the landed readings, measured on the history before the stream starts.
+def _hot_users(spark: SparkSession, landing_dir: str) -> list[str]:
+    """Senders whose landed readings would fill more than half of an average shuffle partition.
 
-    Their readings are salted in the stream's joins; a sender that turns hot
-    later is picked up when the stream is next started.  The salted joins are
+    Their readings are salted in the stream's joins.  Readings per sender are
+    counted once for each state of the feed.  A sender that turns hot later is
+    picked up when the stream is next started.  The salted joins are
     stream-static joins and keep no state, so a restart with a different list
     resumes safely from the same checkpoint.
     """
-    table, _ = FEEDS["accelerometer"]
-    users = landing.table(table).select(normalize_email(F.col("user")).alias("user"))
-    return hot_keys(users, "user", min_share=0.01)
-
+    def write(rows: DataFrame, path: str) -> None:
+        rows.groupBy(normalize_email(F.col("user")).alias("user")).agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
 
-def _readings_stream(spark: SparkSession, lake: Lake) -> DataFrame:
-    return json_feed_stream(spark, feed_path(lake, "accelerometer"), schemas.ACCELEROMETER_LANDING)
-
-
-def _steps_stream(spark: SparkSession, lake: Lake) -> DataFrame:
-    return json_feed_stream(spark, feed_path(lake, "step_trainer"), schemas.STEP_TRAINER_LANDING)
+    senders = spark.read.schema("user string, n bigint").parquet(
+        _written_once(spark, landing_dir, "accelerometer", "senders", write))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return hot_keys(senders, "user", min_share=0.5 / partitions, rows=F.col("n"))
 
 
 def _gate(spark: SparkSession, landing_dir: str, job: str, restart: bool) -> DataFrame:
-    landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, job)
-    _land(spark, landing, lake, "accelerometer")
     customers = _trusted_customers(spark, landing_dir)
-    hot = _hot_users(landing)
+    hot = _hot_users(spark, landing_dir)
     out, ck = lake.path("trusted", "accelerometer_trusted"), lake.path("_checkpoints", "accelerometer_trusted")
-    gated = P.consent_gate_stream(_readings_stream(spark, lake), customers, hot)
+    gated = P.consent_gate_stream(_arrivals(spark, landing_dir, "accelerometer"), customers, hot)
     q = P.to_file_sink(gated, out, ck)
     if restart:
         P.stop_after_first_batch(q)
-        q = P.to_file_sink(P.consent_gate_stream(_readings_stream(spark, lake), customers, hot), out, ck)
+        again = P.consent_gate_stream(_arrivals(spark, landing_dir, "accelerometer"), customers, hot)
+        q = P.to_file_sink(again, out, ck)
     P.await_done(q)
     register_table(spark, lake, "accelerometer_trusted", out, READINGS_TRUSTED)
     return spark.read.schema(READINGS_TRUSTED).parquet(out)
@@ -108,22 +125,18 @@ def accelerometer_stream_restart(spark: SparkSession, landing_dir: str) -> DataF
 
 def step_trainer_trusted_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Continuous deduplication of arriving steps on stored serial and time; late repeats add nothing."""
-    landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, "step_trainer_trusted_stream")
-    _land(spark, landing, lake, "step_trainer")
     out, ck = lake.path("trusted", "step_trainer_trusted"), lake.path("_checkpoints", "step_trainer_trusted")
-    P.await_done(P.to_file_sink(P.step_dedupe_stream(_steps_stream(spark, lake)), out, ck))
+    P.await_done(P.to_file_sink(P.step_dedupe_stream(_arrivals(spark, landing_dir, "step_trainer")), out, ck))
     register_table(spark, lake, "step_trainer_trusted", out, schemas.STEP_TRAINER_LANDING)
     return spark.read.schema(schemas.STEP_TRAINER_LANDING).parquet(out)
 
 
 def customer_trusted_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each arriving customer batch merged by email into the trusted customer table."""
-    landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, "customer_trusted_upsert")
-    path = _land(spark, landing, lake, "customer")
     batches = lake.path("_batches", "customer_trusted")
-    stream = json_feed_stream(spark, path, schemas.CUSTOMER_LANDING)
+    stream = _arrivals(spark, landing_dir, "customer")
     P.await_done(P.to_batch_writer(stream, P.customer_batches(batches), lake.path("_checkpoints", "customer_upsert")))
     return sink_catalog_table(spark, P.merged_customers(spark, batches), lake, "trusted", "customer_trusted",
                               ["email_bucket"])
@@ -131,14 +144,11 @@ def customer_trusted_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def machine_learning_curated_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Incremental feature table: pairs emitted as either side arrives."""
-    landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, "machine_learning_curated_stream")
-    _land(spark, landing, lake, "accelerometer")
-    _land(spark, landing, lake, "step_trainer")
     customers = _trusted_customers(spark, landing_dir)
     out, ck = lake.path("curated", "machine_learning_curated"), lake.path("_checkpoints", "features")
-    feats = P.feature_stream(_readings_stream(spark, lake), _steps_stream(spark, lake), customers,
-                             _hot_users(landing))
+    feats = P.feature_stream(_arrivals(spark, landing_dir, "accelerometer"),
+                             _arrivals(spark, landing_dir, "step_trainer"), customers, _hot_users(spark, landing_dir))
     P.await_done(P.to_file_sink(feats, out, ck))
     register_table(spark, lake, "machine_learning_curated", out, schemas.FEATURES)
     return spark.read.schema(schemas.FEATURES).parquet(out)
@@ -151,11 +161,9 @@ def hourly_device_activity_stream(spark: SparkSession, landing_dir: str) -> Data
     totals only grow, the current table is the largest total per key, which is
     compacted into the hourly table at the end of the run.
     """
-    landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, "hourly_device_activity_stream")
-    _land(spark, landing, lake, "step_trainer")
     log = lake.path("curated", "hourly_device_activity_updates")
-    stream = P.hourly_activity_stream(_steps_stream(spark, lake))
+    stream = P.hourly_activity_stream(_arrivals(spark, landing_dir, "step_trainer"))
     P.await_done(P.to_batch_writer(stream, P.batch_folder_writer(log), lake.path("_checkpoints", "hourly"),
                                    mode="update"))
     updates = P.read_batch_folders(spark, log, spark.createDataFrame([], HOURLY).schema)

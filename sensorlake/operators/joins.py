@@ -34,20 +34,22 @@ SALT = "__salt"
 DEFAULT_SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, rows: Column | None = None) -> list:
     """Non-NULL values of ``key`` that hold at least ``min_share`` of ``df``'s rows.
 
     Counted exactly, with partial aggregation before the shuffle.  At most
     ``1 / min_share`` keys can qualify, so the list brought to the driver is
-    bounded whatever the data size.
+    bounded whatever the data size.  ``rows`` says how many rows a row of a
+    table that is already counted stands for.
     """
+    rows = F.lit(1) if rows is None else rows
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    total = df.count()
-    if total == 0:
+    total = df.agg(F.sum(rows)).first()[0]
+    if not total:
         return []
     floor = max(1, math.ceil(min_share * total))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(rows).alias("__n"))
     return [r[0] for r in counts.where(F.col("__n") >= floor).select(key).collect()]
 
 
@@ -86,23 +88,28 @@ def join_readings_owner(readings: DataFrame, customers: DataFrame, customer_cols
 
 
 def join_consent_gate(readings: DataFrame, customers: DataFrame, consent: str = CONSENT,
-                      hot_users: Sequence[str] = (), salts: int = DEFAULT_SALTS) -> DataFrame:
+                      hot_users: Sequence[str] = (), salts: int = DEFAULT_SALTS,
+                      attach: Sequence[str] = ()) -> DataFrame:
     """Readings taken at or after their owner's consent, once per qualifying customer row.
 
     Raises when the consent column is missing instead of silently skipping the
-    gate.  Output keeps only the reading's columns, in their order.  Readings
+    gate.  Output keeps only the reading's columns, in their order, and the
+    customer's columns named in ``attach``.  Readings
     of ``hot_users`` are spread over ``salts`` tasks (see :func:`hot_keys`);
     the result is the same with or without them.
     """
     _require(readings, ["user", "timestamp"], "readings")
     if consent not in customers.columns:
         raise ValueError(f"consent gate needs column {consent!r} on the customer table; has {customers.columns}")
-    r, c = salt_hot_keys(readings, "user", customers.select("email", consent), "email", hot_users, salts)
+    r, c = salt_hot_keys(readings, "user", customers.select("email", consent, *attach), "email", hot_users, salts)
     r, c = r.alias("r"), c.alias("c")
     cond = (F.col("r.user") == F.col("c.email")) & (F.col("r.timestamp") >= F.col(f"c.{consent}"))
     if hot_users:
         cond = cond & (F.col(f"r.{SALT}") == F.col(f"c.{SALT}"))
-    return project_one_side(r.join(c, cond, "inner"), "r", readings.columns)
+    gated = r.join(c, cond, "inner")
+    if attach:
+        return gated.select(*[F.col(f"r.`{k}`") for k in readings.columns], *[F.col(f"c.`{k}`") for k in attach])
+    return project_one_side(gated, "r", readings.columns)
 
 
 def salt_hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str,

@@ -73,7 +73,8 @@ def customer_trusted(landing: DataFrame, converted: bool = False) -> DataFrame:
 
 
 def accelerometer_trusted(landing: DataFrame, customers_trusted: DataFrame,
-                          hot_users: Sequence[str] = (), converted: bool = False) -> DataFrame:
+                          hot_users: Sequence[str] = (), converted: bool = False,
+                          attach: Sequence[str] = ()) -> DataFrame:
     """Readings of trusted customers taken at or after that customer's consent.
 
     ``timeStamp`` is accepted for ``timestamp``; user and time are normalised.
@@ -81,11 +82,12 @@ def accelerometer_trusted(landing: DataFrame, customers_trusted: DataFrame,
     trusted emails are unique, so each reading appears at most once.
     Readings of ``hot_users`` (normalised emails) are spread over several
     tasks; streams use this, since they get no adaptive skew handling.
-    ``converted`` says that times are in milliseconds already.
+    ``converted`` says that times are in milliseconds already, and ``attach``
+    names columns of the customer to add.
     """
     readings = apply_if_present(landing, {"user": normalize_email}) if converted else normalise_reading(landing)
     customers = apply_if_present(customers_trusted, {"email": normalize_email})
-    return join_consent_gate(readings, customers, hot_users=hot_users)
+    return join_consent_gate(readings, customers, hot_users=hot_users, attach=attach)
 
 
 def step_trainer_trusted(landing: DataFrame, converted: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ configuration, the same one Spark's readers and writers use.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,25 +76,16 @@ def stamp_arrival_order(spark: SparkSession, root: str, partition: str, base_ms:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the files under ``paths`` (name, size and modification time of each).
+    """Digest of the data files under ``paths`` (name, size and modification time of each).
 
     Two equal fingerprints mean the inputs were not rewritten in between; a
-    build keyed by it can reuse tables it already committed.
+    build keyed by it can reuse tables it already committed.  Spark lists the
+    files, of which there may be many, and opens none of them.
     """
-    import hashlib
-
-    h = hashlib.sha1()
-    for root in sorted(paths):
-        p, fs = _fs(spark, root)
-        if not fs.exists(p):
-            h.update(f"{root}:absent;".encode())
-            continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-            h.update(b";")
-    return h.hexdigest()
+    there = [p for p in sorted(paths) if exists(spark, p)]
+    if not there:
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there)
+    n, size, digest = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(
+        F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n}-{size or 0}-{(digest or 0) % 2**64:016x}"

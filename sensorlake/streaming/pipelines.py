@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.instants import epoch_millis, hour_start
-from sensorlake.functions.text import normalize_email, trim_serial
+from sensorlake.functions.text import trim_serial
 from sensorlake.operators.columns import apply_if_present, project_features
 from sensorlake.operators.dedupe import latest_per_key
-from sensorlake.operators.joins import DEFAULT_SALTS, SALT, join_sensor_readings, salt_hot_keys
+from sensorlake.operators.joins import join_sensor_readings
 from sensorlake.plans import zones
 from sensorlake.schemas import CUSTOMER_TRUSTED
 from sensorlake.sources import raw_lines
@@ -92,25 +92,18 @@ def step_dedupe_stream(steps: DataFrame) -> DataFrame:
 
 
 def feature_stream(readings: DataFrame, steps: DataFrame, customers_trusted: DataFrame,
-                   hot_users: Sequence[str] = (), salts: int = DEFAULT_SALTS) -> DataFrame:
+                   hot_users: Sequence[str] = ()) -> DataFrame:
     """Incremental feature table: a stream-stream join on (device, millisecond).
 
-    A gated reading's owner is by definition a curated customer, so gating
-    against trusted customers and joining the owner's trimmed serial gives
-    exactly the feature rows.  Unmatched readings and steps stay in state until
+    A gated reading's owner is by definition a curated customer, so the join
+    that gates readings against trusted customers also attaches the owner's
+    trimmed serial.  Unmatched readings and steps stay in state until
     their partner arrives, whichever side is later.  Readings of ``hot_users``
-    are salted in both owner lookups; the device join is already spread by time.
+    are salted in the owner lookup; the device join is already spread by time.
     """
-    gated = consent_gate_stream(readings, customers_trusted, hot_users)
-    owners = customers_trusted.select(normalize_email(F.col("email")).alias("email"),
-                                      trim_serial(F.col("serialNumber")).alias("serialNumber"))
-    g, o = salt_hot_keys(gated, "user", owners, "email", hot_users, salts)
-    g, o = g.alias("g"), o.alias("o")
-    cond = F.col("g.user") == F.col("o.email")
-    if hot_users:
-        cond = cond & (F.col(f"g.{SALT}") == F.col(f"o.{SALT}"))
-    owned = g.join(o, cond, "inner").select(
-        "g.timestamp", "g.x", "g.y", "g.z", F.col("o.serialNumber").alias("serialNumber"))
+    customers = apply_if_present(customers_trusted, {"serialNumber": trim_serial})
+    owned = zones.accelerometer_trusted(readings, customers, hot_users, attach=["serialNumber"]).select(
+        "timestamp", "x", "y", "z", "serialNumber")
     device = step_dedupe_stream(steps).select(
         trim_serial(F.col("serialNumber")).alias("serialNumber"),
         F.col("sensorReadingTime").alias("timestamp"), "distanceFromObject")

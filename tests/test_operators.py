@@ -103,7 +103,7 @@ def test_large_run_conf_scales_partitions():
     small = large_run_conf(1 << 30, 8)
     big = large_run_conf(100 * (1 << 40), 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

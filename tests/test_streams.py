@@ -45,6 +45,18 @@ def test_feature_stream_matches_batch_multiplicities(spark, folder):
     assert got.columns == batch.columns
 
 
+def test_streams_share_one_copy_of_a_feed(spark, folder):
+    def fail(rows, path):
+        raise AssertionError("the feed was copied again")
+
+    streams._arrivals(spark, folder, "step_trainer")
+    streams._written_once(spark, folder, "step_trainer", "step_trainer", fail)
+    with pytest.raises(AssertionError):  # nothing is noted for a copy that was not finished
+        streams._written_once(spark, folder, "step_trainer", "unfinished", fail)
+    with pytest.raises(AssertionError):
+        streams._written_once(spark, folder, "step_trainer", "unfinished", fail)
+
+
 def test_lines_stream_load_matches_typed_load(spark, folder):
     got = streams.landing_lines_stream_load(spark, folder)
     want = ref.accelerometer_rows(pq.read_table(f"{folder}/landing_lines.parquet").to_pylist())

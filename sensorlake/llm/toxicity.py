@@ -1,9 +1,11 @@
 """Toxicity severity by cumulative-link ordinal regression on sparse word features.
 
 The model gives P(grade > k) = sigmoid(score - threshold_k).  All thresholds
-share one weight per word, and the expected severity is the sum of these
-probabilities.  Words are chosen and the model is fitted on a bounded sample of
-labelled documents; every document is scored over its whole text.
+share one weight per feature, and the expected severity is the sum of these
+probabilities.  Features are words and their beginnings, so that inflected
+forms, each of them rare, count together.  They are chosen and the model is
+fitted on a bounded sample of labelled documents; every document is scored over
+its whole text.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.texts import written
@@ -24,7 +27,8 @@ from sensorlake.llm.texts import written
 WORD = re.compile(r"[^\W\d_]+")
 MAX_TRAINING_ROWS = 20_000
 VOCABULARY = 2_048
-MARGIN = 3.0
+STEM, LONGEST_STEM = 4, 12  # lengths of the word beginnings that are features besides the words
+FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -32,9 +36,14 @@ class SeverityModel:
     weights: dict[str, float]
     thresholds: tuple[float, ...]
 
+    @cached_property
+    def stems(self) -> frozenset[str]:
+        return frozenset(w[:STEM] for w in self.weights)
+
     def above(self, counts: dict[str, int]) -> np.ndarray:
         """P(grade > k) for each threshold, given word counts."""
-        score = sum(self.weights[w] * np.log1p(counts[w]) for w in self.weights.keys() & counts.keys())
+        held = feature_counts({w: n for w, n in counts.items() if w[:STEM] in self.stems})
+        score = sum(self.weights[f] * np.log1p(held[f]) for f in self.weights.keys() & held.keys())
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score, -500, 500)))
 
 
@@ -42,6 +51,15 @@ def word_counts(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
 
+def feature_counts(words: dict[str, int]) -> dict[str, int]:
+    """Counts of the words and of their beginnings."""
+    held = dict(words)
+    for word, n in words.items():
+        for end in range(STEM, min(len(word), LONGEST_STEM + 1)):
+            held[word[:end]] = held.get(word[:end], 0) + n
+    return held
+
+
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, width: int,
                 l2: float = 0.1, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and increasing thresholds of the cumulative-link model, by full-batch Adam.
@@ -84,10 +102,13 @@ def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id; equal
     texts count once.
 
-    Labels say toxic (not 0) or not.  Toxic documents are graded 1 to
-    ``grades`` by how many words typical of toxic documents they hold, in equal
-    shares.  NULL labels and labels without a document are ignored.  Returns
-    None when one of the two classes is missing.
+    Labels say toxic (not 0) or not.  NULL labels and labels without a document
+    are ignored.  Returns None when one of the two classes is missing.
+
+    Weights come from a fit to toxic or not.  Each document is also scored by
+    such a fit on other documents, since a fit overrates its own.  By these
+    scores toxic documents are graded 1 to ``grades``, in equal shares, and an
+    ordinal fit to the grades sets the scale of the weights and the thresholds.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(toxic_col).isNotNull())
               .select(F.col(id_col).alias("id"), (F.col(toxic_col) != 0).alias("toxic"))
@@ -95,52 +116,69 @@ def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [word_counts(t.as_py()) for t in batch.column(1)]
+            counts = [feature_counts(word_counts(t.as_py())) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([list(c) for c in counts], pa.list_(pa.string())),
-                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["toxic", "words", "counts"])
+                [batch.column(0), batch.column(2), pa.array([list(c) for c in counts], pa.list_(pa.string())),
+                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["toxic", "fold", "words", "counts"])
 
     # at most max_rows small rows, so the broadcast is bounded
     sample = written(documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
                      .join(F.broadcast(chosen), "id").select("toxic", "text").dropDuplicates(["text"])
-                     .mapInArrow(count, "toxic boolean, words array<string>, counts array<int>"), "severity")
-    totals = sample.agg(F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("toxic")).first()
-    if not 0 < totals["toxic"] < totals["n"]:
-        return None
-
-    # A word counts only if chance would not single out one of so many words: its log-likelihood ratio against
-    # the overall share of toxic documents must exceed the logarithm of the number of words by a margin.
-    words = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("toxic")))
-    rate = totals["toxic"] / totals["n"]
-
-    def surprise(k, share: float):
-        return F.when(k > 0, k * F.log(k / (F.col("n") * share))).otherwise(0.0)
-
-    evidence = surprise(F.col("toxic"), rate) + surprise(F.col("n") - F.col("toxic"), 1 - rate)
-    scored = (words.select("word", evidence.alias("evidence"), (F.col("toxic") > F.col("n") * rate).alias("typical"))
-              .where(F.col("evidence") > log(max(words.count(), 1)) + MARGIN))
-    vocabulary = {r["word"]: (i, r["typical"]) for i, r in enumerate(
-        scored.orderBy(F.desc("evidence"), "word").limit(VOCABULARY).collect())}
-    if not vocabulary:
+                     .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+                     .mapInArrow(count, "toxic boolean, fold int, words array<string>, counts array<int>"), "severity")
+    totals = {r["fold"]: (r["n"], r["toxic"]) for r in sample.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("toxic")).collect()}
+    n, n_toxic = (sum(t[i] for t in totals.values()) for i in (0, 1))
+    if not 0 < n_toxic < n:
         return None
 
-    kept = F.filter(F.arrays_zip("words", "counts"), lambda x: x["words"].isin(list(vocabulary)))
-    rows, columns, values, toxic, typical = [], [], [], [], []
-    for i, row in enumerate(sample.select("toxic", kept.alias("kept")).collect()):
-        toxic.append(row["toxic"])
-        typical.append(sum(x["counts"] for x in row["kept"] if vocabulary[x["words"]][1]))
-        for x in row["kept"]:
-            rows.append(i)
-            columns.append(vocabulary[x["words"]][0])
-            values.append(x["counts"])
-    toxic, typical = np.array(toxic), np.array(typical)
-    rank = np.argsort(np.argsort(typical[toxic], kind="stable"), kind="stable")
-    grade = np.zeros(len(toxic), np.int64)
+    # The features whose share of toxic documents differs most from the overall share, by log-likelihood ratio: once
+    # over all documents (fold -1) and once without each fold.
+    sets = {-1: (n, n_toxic)} | {k: (n - a, n_toxic - b) for k, (a, b) in totals.items() if 0 < n_toxic - b < n - a}
+    words = written(sample.select("toxic", "fold", F.explode("words").alias("word")).groupBy("word").agg(
+        *[c for k in sets for c in (F.count_if(F.col("fold") != k).alias(f"n{k}"),
+                                    F.count_if((F.col("fold") != k) & F.col("toxic")).alias(f"toxic{k}"))]), "severity-words")
+
+    def telling(k: int) -> dict[str, int]:
+        held, toxic_, rate = F.col(f"n{k}"), F.col(f"toxic{k}"), sets[k][1] / sets[k][0]
+
+        def surprise(count_: Column, share: float) -> Column:
+            return F.when(count_ > 0, count_ * F.log(count_ / (held * share))).otherwise(0.0)
+
+        evidence = surprise(toxic_, rate) + surprise(held - toxic_, 1 - rate)
+        best = words.where(held > 0).select("word", evidence.alias("evidence")).orderBy(F.desc("evidence"), "word")
+        return {r["word"]: i for i, r in enumerate(best.limit(VOCABULARY).collect())}
+
+    vocabularies = {k: telling(k) for k in sets}
+    wanted = sorted(set().union(*vocabularies.values()))
+    kept = F.filter(F.arrays_zip("words", "counts"), lambda x: x["words"].isin(wanted))
+    sampled = sample.select("toxic", "fold", kept["words"].alias("words"), kept["counts"].alias("counts")).toArrow()
+    toxic, fold = (sampled.column(c).to_numpy() for c in ("toxic", "fold"))
+    number = {w: i for i, w in enumerate(wanted)}
+    rows = np.repeat(np.arange(n), pc.list_value_length(sampled.column("words")).to_numpy())
+    features = np.array([number[w] for w in pc.list_flatten(sampled.column("words")).to_pylist()], np.int64)
+    counts = pc.list_flatten(sampled.column("counts")).to_numpy().astype(float)
+
+    def fitted(k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of all wanted features, and the threshold, from the documents outside fold k."""
+        column = np.array([vocabularies[k].get(w, -1) for w in wanted], np.int64)
+        used = fold != k
+        inside = (column[features] >= 0) & used[rows]
+        weights_, cut = fit_ordinal((np.cumsum(used) - 1)[rows[inside]], column[features[inside]], np.log1p(counts[inside]),
+                                    toxic[used].astype(np.int64), len(vocabularies[k]))
+        return np.where(column >= 0, np.append(weights_, 0.0)[column], 0.0), cut
+
+    weights, thresholds = fitted(-1)
+    unseen = np.zeros(n)
+    for k in sets.keys() - {-1}:
+        unseen += (fold == k) * np.bincount(rows, weights=fitted(k)[0][features] * np.log1p(counts), minlength=n)
+    rank = np.argsort(np.argsort(unseen[toxic], kind="stable"), kind="stable")
+    grade = np.zeros(n, np.int64)
     grade[toxic] = 1 + rank * min(grades, len(rank)) // len(rank)
-    weights, thresholds = fit_ordinal(np.array(rows, np.int64), np.array(columns, np.int64),
-                                      np.log1p(np.array(values, float)), grade, len(vocabulary))
-    return SeverityModel({w: float(weights[i]) for w, (i, _) in vocabulary.items()}, tuple(map(float, thresholds)))
+    scale, cuts = fit_ordinal(np.arange(n), np.zeros(n, np.int64), unseen, grade, 1)
+    if scale[0] > 0:  # otherwise there are too few documents to tell
+        weights, thresholds = weights * scale[0], cuts
+    return SeverityModel({w: float(weights[number[w]]) for w in vocabularies[-1]}, tuple(map(float, thresholds)))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel | None, id_col: str = "doc_id",

@@ -130,6 +130,20 @@ def test_severity_on_held_out_documents(spark, empty):
     assert toxicity.score_severity(empty, model).count() == 0 == toxicity.drop_toxic(empty, None).count()
 
 
+def test_severity_of_inflected_insults(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        words = rng.choices(WORDS, k=40)
+        if i % 5 == 0:
+            words[:4] = [f"mudbrain{''.join(rng.choices('aeioumnrst', k=5))}" for _ in range(4)]  # made up for the test; no form occurs twice
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for known in (200, 30):
+        got = by_id(toxicity.score_severity(docs, toxicity.fit_severity(docs, docs.where(F.col("doc_id") < known))))
+        assert all(got[i]["toxic"] == bool(t) for i, _, t in rows if i >= 200)
+
+
 def test_shards_are_even_and_gapless(documents, empty):
     shards = defaultdict(list)
     for r in ring_sharding.ring_shards(documents, shards=5).collect():

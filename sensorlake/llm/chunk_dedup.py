@@ -89,7 +89,9 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Columns: the id, ``start`` and ``end`` (code points, end exclusive),
     ``chunks``, ``first_id`` (smallest id that holds one of the chunks) and
-    ``duplicate`` (false where this document is that first one).  Passages shorter than ``min_chars``
+    ``duplicate`` (false where this document is that first one).  A passage ends
+    where first occurrences and repeats meet, so no text is marked duplicate
+    in the document that holds it first.  Passages shorter than ``min_chars``
     are left out.  A cut may lie up to some ``reach`` inside a shared passage,
     so its ends can be missing.  Rows without an id are ignored, and rows that
     repeat an id count as one document.
@@ -99,7 +101,9 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 .where("first_id <> last_id").select("digest", "first_id"))
     by_place = Window.partitionBy("id").orderBy("start", "end")
     runs = (found.join(repeated, "digest").select("id", "start", "end", "first_id").distinct()
-            .withColumn("new", (F.col("start") > F.coalesce(F.lag("end").over(by_place), F.lit(-1))).cast("int"))
+            .withColumn("own", F.col("first_id") == F.col("id"))
+            .withColumn("new", ((F.col("start") > F.coalesce(F.lag("end").over(by_place), F.lit(-1)))
+                                | (F.col("own") != F.lag("own").over(by_place))).cast("int"))
             .withColumn("run", F.sum("new").over(by_place)))
     return (runs.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                           F.count(F.lit(1)).alias("chunks"), F.min("first_id").alias("first_id"))

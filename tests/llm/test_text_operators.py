@@ -216,6 +216,17 @@ def test_shared_passages_resist_shifts(spark, empty):
     assert chunk_dedup.shared_passages(empty).count() == 0
 
 
+def test_first_occurrences_are_never_duplicates(spark):
+    rng = random.Random(12)
+    a, q = (" ".join("".join(rng.choices("abcdefghiklmnoprstuv", k=6)) for _ in range(80)) for _ in range(2))
+    docs = spark.createDataFrame([(3, a), (5, f"{a} {q}"), (9, f"{a} {q}")], "doc_id long, text string")
+    got = chunk_dedup.shared_passages(docs).collect()
+    marked = {i: [(r["start"], r["end"]) for r in got if r["doc_id"] == i and r["duplicate"]] for i in (3, 5, 9)}
+    assert not marked[3] and marked[9] == [(0, len(a) + 1 + len(q))]
+    assert len(marked[5]) == 1 and marked[5][0][1] <= len(a)
+    assert any(r["doc_id"] == 5 and r["end"] == len(a) + 1 + len(q) and not r["duplicate"] for r in got)
+
+
 def test_winnowing_keeps_the_rightmost_minimum(spark):
     text = "b a a a c d a a a e f g h a a a"
     kept = spark.createDataFrame([(text,)], "text string").select(winnowing.selected(F.col("text"), 1, 4).alias("k"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 GEAR = np.random.default_rng(2016).integers(0, 1 << 32, 256, dtype=np.uint32)  # any fixed random table will do
 REACH = 24  # cuts are more than so many bytes apart, and about twice as many on average
-MIN_BYTES = 160
+MIN_CHARS = 80  # what is left of a shared passage of 50 words, even if both ends lose a long chunk
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def chunks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_chars: int = MIN_BYTES, reach: int = REACH) -> DataFrame:
+                    min_chars: int = MIN_CHARS, reach: int = REACH) -> DataFrame:
     """One row per passage that also occurs in another document.
 
     Columns: the id, ``start`` and ``end`` (code points, end exclusive),

@@ -216,6 +216,17 @@ def test_shared_passages_resist_shifts(spark, empty):
     assert chunk_dedup.shared_passages(empty).count() == 0
 
 
+def test_every_shared_passage_of_51_words_is_found(spark):
+    rng = random.Random(13)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghiklmnoprstuv", k=rng.randint(3, 6))) for _ in range(n))
+    rows = []
+    for i in range(0, 400, 2):
+        passage = text(51)
+        rows += [(i + k, f"{text(60)} {passage} {text(60)}") for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in chunk_dedup.shared_passages(docs).collect()} == set(range(400))
+
+
 def test_first_occurrences_are_never_duplicates(spark):
     rng = random.Random(12)
     a, q = (" ".join("".join(rng.choices("abcdefghiklmnoprstuv", k=6)) for _ in range(80)) for _ in range(2))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import (
-    byte_bpe, chunk_dedup, class_ngrams, exact_dedup, packing, personal_data, ring_sharding, simhash_dedup, toxicity,
-    winnowing,
+    byte_bpe, chunk_dedup, class_ngrams, exact_dedup, importance_resampling, packing, personal_data, ring_sharding,
+    simhash_dedup, source_divergence, token_files, toxicity, winnowing,
 )
+from sensorlake.llm.texts import written
 
 END_OF_DOCUMENT = 2
 
@@ -85,3 +86,20 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all texts."""
     return personal_data.personal_data(documents(spark, folder)).drop("text_hash")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source departs from its language's and from that of other sources."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """One document in twenty, drawn for its likeness to the benchmark texts."""
+    return importance_resampling.importance_sample(documents(spark, folder),
+                                                   spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files, and what these files hold of each."""
+    blocks = token_files.token_blocks(documents(spark, folder), rank_lines("byte_bpe_50k"), end_id=0)
+    return token_files.stored_documents(written(blocks, "token-files"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.settings import shared_root
@@ -36,3 +37,43 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(spark)}/sensorlake/text/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def word_table(characters: str) -> bytes:
+    """Translation table for UTF-8 texts whose words hold ``characters`` and everything beyond ASCII.
+
+    It lower-cases A-Z and turns what belongs to no word into a space.
+    """
+    kept = characters.encode() + bytes(range(128, 256))
+    return bytes(b if b in kept else 32 for b in bytes(range(256)).lower())
+
+
+def word_lists(text: bytes, table: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text by a ``word_table``, in lists for about ``size`` bytes each."""
+    text, at = text.translate(table), 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
+
+
+def totals_before(parts: DataFrame, key: str, value: str) -> DataFrame:
+    """(``key``, ``before``): the sum of ``value`` over all smaller keys; for tables with a row per partition."""
+    order = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select(key, F.coalesce(F.sum(value).over(order), F.lit(0)).alias("before"))
+
+
+def in_order(frame: DataFrame, *order: Column) -> DataFrame:
+    """``frame`` with ``position``, each row's place from 0 in the given order over all rows.
+
+    Rows are dealt by ranges and sorted within each, so no task sees them all.
+    Only one count for each range is broadcast.
+    """
+    row = F.monotonically_increasing_id()  # 33 bits count the rows of a partition, the bits above number it
+    dealt = written(frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row), "ordered")
+    dealt = dealt.withColumn("_part", F.shiftright("_row", 33))
+    before = totals_before(dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")), "_part", "_n")
+    return (dealt.join(F.broadcast(before), "_part")
+            .withColumn("position", F.col("before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_row", "_part", "before"))

@@ -96,6 +96,12 @@ def utc_date_text(ms: Column | str) -> Column:
     return utc_date(ms).cast("string")
 
 
+def time_slot(ms: Column | str, slot_ms: int) -> Column:
+    """Number of the time slot of ``slot_ms`` that holds an instant; exact for every bigint."""
+    m, size = _col(ms), F.lit(slot_ms).cast("bigint")
+    return F.call_function("div", m, size) - F.when(m % size < 0, 1).otherwise(0)
+
+
 def hour_start(ms: Column | str) -> Column:
     """Epoch-millisecond instant rounded down to its UTC hour (NULL if that leaves the bigint range)."""
     m = _col(ms)

@@ -98,8 +98,9 @@ def last_seen_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 def purge_withdrawn(zb: ZoneBuild) -> dict[str, tuple[int, int]]:
     """Remove customers who withdrew their consent from the tables of a finished build.
 
-    Returns each table's row counts before and after.  A second call removes
-    nothing more.
+    Their rows leave the storage too: older versions of the tables are
+    overwritten, and the list of withdrawn customers is emptied.  Returns each
+    table's row counts before and after.  A second call removes nothing more.
     """
     def counts() -> dict[str, int]:
         return {s.name: zb.tables[s.name].count() for s in STAGES}
@@ -116,13 +117,26 @@ def purge_withdrawn(zb: ZoneBuild) -> dict[str, tuple[int, int]]:
     # these have no customer column, and a device may be shared with a customer who stays
     zb.run_stage("step_trainer_curated")
     zb.run_stage("machine_learning_curated")
+    for stage in STAGES:
+        if stage.name != "step_trainer_trusted":  # no customer's data depends on consent there
+            zb.overwrite_versions(stage.name)
+    sink_catalog_table(zb.spark, zb.spark.createDataFrame([], "email string"), zb.lake, "trusted", "withdrawn_customers")
     after = counts()
     return {name: (n, after[name]) for name, n in before.items()}
 
 
-def consent_withdrawal_purge(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Build the zone tables, purge withdrawn customers, and report what each table lost and kept."""
-    zb = ZoneBuild(spark, Landing(spark, landing_dir), lake_for(spark, landing_dir, "consent_withdrawal_purge"))
-    zb.run()
+def consent_withdrawal_purge(spark: SparkSession, landing_dir: str, shared: bool = False) -> DataFrame:
+    """Purge withdrawn customers from the zone tables, and report what each table lost and kept.
+
+    With ``shared`` these are the tables that the zone jobs and reports use; a
+    later build from the landing feeds brings the customers back, so purge
+    after each.  Otherwise the job builds a set of tables of its own.
+    """
+    if shared:
+        zb = ZoneBuild.current(spark, landing_dir)
+        zb.ensure([s.name for s in STAGES])
+    else:
+        zb = ZoneBuild(spark, Landing(spark, landing_dir), lake_for(spark, landing_dir, "consent_withdrawal_purge"))
+        zb.run()
     rows = [(name, n, n - left, left) for name, (n, left) in purge_withdrawn(zb).items()]
     return spark.createDataFrame(rows, "table_name string, n_before bigint, n_removed bigint, n_after bigint")

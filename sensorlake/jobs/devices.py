@@ -52,6 +52,17 @@ FROM (
     AND dr."timestamp" BETWEEN sensorReadingTime - 500 AND sensorReadingTime + 500
 ) WHERE place = 1"""
 
+DEVICE_CLOCK_OFFSET_SQL = f"""{q.GATED_CHAIN},{_DEVICE_READINGS},
+m AS (
+  SELECT serialNumber, t - sensorReadingTime AS o, count(*) AS n
+  FROM sc JOIN (SELECT DISTINCT serialNumber, "timestamp" AS t FROM dr) USING (serialNumber)
+  WHERE t BETWEEN sensorReadingTime - 60000 AND sensorReadingTime + 60000 GROUP BY 1, 2
+)
+SELECT serialNumber, first(o ORDER BY n DESC, abs(o), o) AS offset_ms, max(n) AS n_matched,
+       coalesce(sum(n) FILTER (WHERE o = 0), 0) AS n_exact,
+       (SELECT count(*) FROM sc WHERE sc.serialNumber = m.serialNumber) AS n_steps
+FROM m GROUP BY serialNumber"""
+
 
 def feature_rows_by_device_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Feature rows per device and day, and the share of the day's phone readings they cover."""
@@ -70,3 +81,9 @@ def nearest_reading_alignment(spark: SparkSession, landing_dir: str, within_ms:
     """Step readings with the closest phone reading, also where the clocks are some milliseconds apart."""
     t = zone_tables(spark, landing_dir, ["step_trainer_curated", "accelerometer_trusted"])
     return devices.nearest_readings(t["step_trainer_curated"], t["customer_curated"], t["accelerometer_trusted"], within_ms)
+
+
+def device_clock_offset(spark: SparkSession, landing_dir: str, reach_ms: int = devices.REACH_MS) -> DataFrame:
+    """Each device's constant clock difference from its owners' phones, which keeps its readings out of the feature table."""
+    t = zone_tables(spark, landing_dir, ["step_trainer_curated", "accelerometer_trusted"])
+    return devices.device_clock_offsets(t["step_trainer_curated"], t["customer_curated"], t["accelerometer_trusted"], reach_ms)

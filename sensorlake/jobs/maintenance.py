@@ -97,6 +97,6 @@ def _interrupted_write(zb: ZoneBuild, stage: str) -> None:
     # every task fails on its first row
     failing = plan.withColumn("__stop", F.raise_error(F.lit("write interrupted")))
     try:
-        failing.write.mode("overwrite").parquet(f"{zb.lake.path(s.zone, s.name)}/stopped-{uuid.uuid4().hex[:8]}")
+        failing.write.mode("overwrite").parquet(f"{zb.lake.path(s.zone, s.name)}/{zb.next_version(stage)}")
     except PySparkException:
         pass

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW = "__row"
@@ -49,15 +50,33 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFra
     return _pick(df, keys, [order_by], F.max)
 
 
+def delivery_order(df: DataFrame) -> Column:
+    """A value that grows with the delivery of ``df``'s rows: by ingest date, file, and place in the file.
+
+    Files of one ingest date follow their times of writing and then their
+    names.  Spark may read a large file in several pieces and in any order, so
+    a row's place is its piece's start and then the place in the piece.  Rows
+    that come from no file keep the order in which Spark numbers them.
+    """
+    parts = [F.col("ingest_date")] if "ingest_date" in df.columns else []
+    try:
+        df.select("_metadata.file_path")
+    except AnalysisException:
+        pass
+    else:
+        parts += [F.col(f"_metadata.{name}") for name in ("file_modification_time", "file_path", "file_block_start")]
+    return F.struct(*parts, F.monotonically_increasing_id())
+
+
 def last_seen_per_key(df: DataFrame, keys: Sequence[str], seq: str | None = None) -> DataFrame:
-    """Row with the largest delivery sequence number per key, for feeds without a recency field.
+    """Row of the latest delivery per key, for feeds without a recency field.
 
-    Without ``seq`` the scan position stands in for delivery order; that
-    choice then depends on how the input is split into files.
+    ``seq`` names a column with the rows' sequence; without it the rows follow
+    :func:`delivery_order`.
     """
     if seq is None:
-        seq = "__scan_position"
-        return _pick(df.withColumn(seq, F.monotonically_increasing_id()), keys, [seq], F.max).drop(seq)
+        seq = "__delivery"
+        return _pick(df.withColumn(seq, delivery_order(df)), keys, [seq], F.max).drop(seq)
     return _pick(df, keys, [seq], F.max)
 
 

@@ -2,9 +2,13 @@
 
 Each stage reads the tables written before it (never their lineage), writes a
 new version of its own table, points the catalog at it and then notes it as the
-current one.  The version's name starts with the ``run_id``.  A restarted run
-with the same id keeps stages whose current version is its own and redoes the
-rest; an interrupted write leaves the version before it current.
+current one, with the run's id.  A restarted run with the same id keeps stages
+whose current version is its own and redoes the rest; an interrupted write
+leaves the version before it current.
+
+A table has a fixed number of version folders, two unless set otherwise, which
+are written in turn.  So the version before the current one stays readable, and
+reruns take no more room.
 
 ::
 
@@ -85,6 +89,9 @@ def stages_for(targets: Iterable[str]) -> list[Stage]:
     return [s for s in STAGES if s.name in wanted]
 
 
+#: Version folders of each table.  More of them keep a version readable through more rebuilds.
+VERSIONS = 2
+
 LANDING_FEEDS = ("customer_landing", "accelerometer_landing", "step_trainer_landing")
 
 # One lock per lake root: threads of one process never build the same lake at once.
@@ -99,10 +106,11 @@ def _lake_lock(root: str) -> threading.RLock:
 
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
-    """Digest of this library's source, so tables built by other code are never reused."""
+    """Digest of the source that zone tables depend on, so tables built by other code are never reused."""
     h = hashlib.sha1()
     root = Path(__file__).resolve().parents[1]
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted(f for part in ("*.py", "functions/*.py", "operators/*.py", "plans/*.py", "sources/*.py")
+                    for f in root.glob(part)):
         h.update(f.relative_to(root).as_posix().encode())
         h.update(f.read_bytes())
     return h.hexdigest()
@@ -122,7 +130,11 @@ class ZoneBuild:
         run_id = hashlib.sha1((storage.fingerprint(spark, feeds) + code_version()).encode()).hexdigest()[:20]
         return cls(spark, Landing(spark, landing_dir), lake_for(spark, landing_dir), run_id)
 
-    def __init__(self, spark: SparkSession, landing: Landing, lake: Lake, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, landing: Landing, lake: Lake, run_id: str | None = None,
+                 versions: int = VERSIONS):
+        if versions < 2:
+            raise ValueError("a table needs two version folders, one to read and one to write")
+        self.versions = versions
         self.spark = spark
         self.landing = landing
         self.lake = lake
@@ -133,15 +145,26 @@ class ZoneBuild:
     def _note(self, stage: str) -> str:
         return f"{self.lake.root}/_current/{stage}"
 
+    def _current(self, stage: str) -> list[str]:
+        """[version folder, id of the run that wrote it] of the stage's table, empty if it was never built."""
+        return (storage.read_note(self.spark, self._note(stage)) or "").split()
+
+    def _folder(self, stage: str, version: str) -> str:
+        return f"{self.lake.path(STAGE_BY_NAME[stage].zone, stage)}/{version}"
+
     def location(self, stage: str) -> str | None:
         """Folder of the stage's current table, None if it was never built."""
-        version = storage.read_note(self.spark, self._note(stage))
-        return version and f"{self.lake.path(STAGE_BY_NAME[stage].zone, stage)}/{version}"
+        current = self._current(stage)
+        return self._folder(stage, current[0]) if current else None
+
+    def next_version(self, stage: str) -> str:
+        """The version folder that the next write of the stage's table replaces."""
+        current = self._current(stage)
+        return f"v{(int(current[0][1:]) + 1) % self.versions}" if current else "v0"
 
     def completed(self, stage: str) -> bool:
         """True when the current table of ``stage`` is this run's."""
-        version = storage.read_note(self.spark, self._note(stage))
-        return version is not None and version.startswith(f"{self.run_id}-")
+        return self._current(stage)[1:] == [self.run_id]
 
     # -- stages -------------------------------------------------------------
     def read(self, stage: str) -> DataFrame:
@@ -156,31 +179,36 @@ class ZoneBuild:
 
     def _reattach(self, s: Stage) -> DataFrame:
         """Read the current table, pointing the catalog at it if it names another one or none."""
-        name, path = self.lake.table(s.name), self.location(s.name)
+        name, path, note = self.lake.table(s.name), self.location(s.name), " ".join(self._current(s.name))
         known = self.spark.catalog.tableExists(name) and self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
-            F.col("col_name") == "Location").first()["data_type"]
-        if not known or not known.endswith(path.rsplit("/", 1)[1]):
+            F.col("col_name") == "Comment").first()
+        if not known or known["data_type"] != note:
             schema = PARTITIONED_SCHEMAS.get(s.name) or self.spark.read.parquet(path).schema
-            register_table(self.spark, self.lake, s.name, path, schema, list(s.partition_by) or None)
+            register_table(self.spark, self.lake, s.name, path, schema, list(s.partition_by) or None, comment=note)
         return self.spark.table(name)
 
     def run_stage(self, stage: str) -> DataFrame:
         """Write a new version of the stage's table, then make it the current one.
 
-        The version before stays readable until then, and its files stay.
+        The version before stays readable, also after that, until its folder's turn comes again.
         """
         return self.replace(stage, self.plan(stage))
 
     def replace(self, stage: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the new version of the stage's table."""
-        s = STAGE_BY_NAME[stage]
-        version = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
+        s, version = STAGE_BY_NAME[stage], self.next_version(stage)
+        note = f"{version} {self.run_id}"
         out = sink_catalog_table(self.spark, rows, self.lake, s.zone, s.name,
-                                 list(s.partition_by) or None, version)
-        storage.write_note(self.spark, self._note(s.name), version)
+                                 list(s.partition_by) or None, version, comment=note)
+        storage.write_note(self.spark, self._note(s.name), note)
         self.tables[s.name] = out
         return out
 
+    def overwrite_versions(self, stage: str) -> None:
+        """Write the stage's current rows over every other version, so that rows removed from it leave the storage."""
+        for _ in range(self.versions - 1):
+            self.replace(stage, self.tables[stage])
+
     def run(self, targets: Iterable[str] | None = None, resume: bool = False,
             stop_after: str | None = None, rebuild: Iterable[str] = ()) -> dict[str, DataFrame]:
         """Build the targets (all six by default) and what they need.

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.instants import hour_start, utc_date_text
+from sensorlake.functions.instants import hour_start, time_slot, utc_date_text
 from sensorlake.functions.text import trim_serial
 
 SESSION_GAP_MS = 60_000
 NEAREST_MS = 500
+REACH_MS = 60_000
 
 
 def _device_instants(readings_trusted: DataFrame, customers_curated: DataFrame, *measures: Column) -> DataFrame:
@@ -50,11 +51,11 @@ def balance_sessions(features: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
     A gap of more than ``gap_ms`` between readings starts a new session.
     Sessions are first found within each device and hour; these parts are then
     joined where the gap between them is small enough, so sessions may have any
-    length.
+    length.  A gap too long for a bigint separates sessions like any other.
     """
     hourly = Window.partitionBy("serialNumber", "hour").orderBy("timestamp")
     magnitude = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
-    step = F.col("timestamp") - F.lag("timestamp").over(hourly)
+    step = F.try_subtract("timestamp", F.lag("timestamp").over(hourly))
     parts = (features.select("serialNumber", "timestamp", "distanceFromObject", magnitude.alias("m"),
                              hour_start(F.col("timestamp")).alias("hour"))
              .withColumn("step", step)
@@ -67,7 +68,7 @@ def balance_sessions(features: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
                  F.sum("distanceFromObject").alias("distance"), F.count("distanceFromObject").alias("n_distance")))
 
     by_device = Window.partitionBy("serialNumber").orderBy("start_at")
-    since = F.col("start_at") - F.lag("end_at").over(by_device)
+    since = F.try_subtract("start_at", F.lag("end_at").over(by_device))
     session = Window.partitionBy("serialNumber", "session")
     parts = (parts.withColumn("since", since)
              .withColumn("session", F.count(F.when(F.col("since").isNull() | (F.col("since") > gap_ms), 1)).over(by_device))
@@ -94,11 +95,12 @@ def nearest_readings(steps_curated: DataFrame, customers_curated: DataFrame, rea
     found by sorting, so no pairs are formed.
     """
     slot_ms = max(60_000, 2 * within_ms)
-    slot = lambda at: F.floor(at / F.lit(slot_ms)).cast("bigint")
-    at = F.col("timestamp")
+    slot = lambda at: time_slot(at, slot_ms)
+    at, reach = F.col("timestamp"), F.lit(within_ms).cast("bigint")
+    first, last = F.coalesce(F.try_subtract(at, reach), at), F.coalesce(F.try_add(at, reach), at)
     readings = (_device_instants(readings_trusted, customers_curated, F.min(F.struct("x", "y", "z")).alias("xyz"))
                 .groupBy("serialNumber", "timestamp").agg(F.min("xyz").alias("xyz"))
-                .withColumn("slot", F.explode(F.array_distinct(F.array(slot(at - within_ms), slot(at + within_ms)))))
+                .withColumn("slot", F.explode(F.array_distinct(F.array(slot(first), slot(last)))))
                 .select("serialNumber", "slot", at.alias("at"), F.struct("timestamp", "xyz").alias("reading")))
     steps = steps_curated.where(F.col("serialNumber").isNotNull() & F.col("sensorReadingTime").isNotNull()).select(
         "serialNumber", slot(F.col("sensorReadingTime")).alias("slot"), F.col("sensorReadingTime").alias("at"),
@@ -116,3 +118,30 @@ def nearest_readings(steps_curated: DataFrame, customers_curated: DataFrame, rea
     return nearest.where(F.abs(offset) <= within_ms).select(
         "serialNumber", F.col("at").alias("sensorReadingTime"), "step.distanceFromObject", "r.timestamp",
         offset.alias("offset_ms"), "r.xyz.x", "r.xyz.y", "r.xyz.z")
+
+
+def device_clock_offsets(steps_curated: DataFrame, customers_curated: DataFrame, readings_trusted: DataFrame,
+                         reach_ms: int = REACH_MS) -> DataFrame:
+    """Per device, the constant clock difference from its owners' phones at which most step readings match.
+
+    Every step reading votes for its differences from the phone readings at
+    most ``reach_ms`` away.  Both feeds meet per device and time slot, so a
+    reading is compared with its neighbours only, and votes are added up before
+    they are shuffled.  Ties go to the difference nearest zero, then to the
+    negative one.
+    """
+    phones = (_device_instants(readings_trusted, customers_curated, F.count(F.lit(1)).alias("n"))
+              .select("serialNumber", "timestamp").distinct()
+              .withColumn("slot", time_slot("timestamp", reach_ms)))
+    slot = time_slot("sensorReadingTime", reach_ms)
+    near = (steps_curated.select("serialNumber", "sensorReadingTime")
+            .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1))).join(phones, ["serialNumber", "slot"])
+            .withColumn("offset_ms", F.col("timestamp") - F.col("sensorReadingTime"))
+            .where(F.abs("offset_ms") <= reach_ms))
+    votes = near.groupBy("serialNumber", "offset_ms").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct("n", -F.abs("offset_ms"), (-F.col("offset_ms")).alias("back")))
+    found = votes.groupBy("serialNumber").agg(
+        best.alias("best"), F.sum(F.when(F.col("offset_ms") == 0, F.col("n")).otherwise(0)).alias("n_exact"))
+    sizes = steps_curated.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("n_steps"))
+    return found.join(sizes, "serialNumber").select(
+        "serialNumber", (-F.col("best.back")).alias("offset_ms"), F.col("best.n").alias("n_matched"), "n_exact", "n_steps")

@@ -418,7 +418,7 @@ def device_reading_gaps(steps: DataFrame, min_gap_ms: int = HOUR_MS) -> DataFram
     of the next.  Readings are therefore reduced to (device, hour, first,
     last) before the ordered window: the window sees one row per non-empty
     device-hour, so even the busiest device brings at most 24 rows per day to
-    its task.
+    its task.  ``gap_ms`` is NULL where it does not fit into a bigint.
     """
     if not 0 < min_gap_ms <= HOUR_MS:
         raise ValueError("min_gap_ms must be positive and at most one hour")
@@ -429,9 +429,10 @@ def device_reading_gaps(steps: DataFrame, min_gap_ms: int = HOUR_MS) -> DataFram
               .agg(F.min("t").alias("first"), F.max("t").alias("last")))
     w = Window.partitionBy("serialNumber").orderBy("hour")
     nxt = hourly.withColumn("next_first", F.lead("first").over(w))
-    gaps = nxt.where(F.col("next_first") - F.col("last") > F.lit(min_gap_ms))
+    gap = F.try_subtract("next_first", "last")
+    gaps = nxt.where(F.col("next_first").isNotNull() & F.coalesce(gap > min_gap_ms, F.lit(True)))
     return gaps.select("serialNumber", F.col("last").alias("gap_start"), F.col("next_first").alias("gap_end"),
-                       (F.col("next_first") - F.col("last")).alias("gap_ms"))
+                       gap.alias("gap_ms"))
 
 
 def device_pairing_rate(steps_curated: DataFrame, features: DataFrame) -> DataFrame:

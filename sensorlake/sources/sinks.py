@@ -54,21 +54,22 @@ def sink_one_partition(df: DataFrame, path: str, column: str, value: str) -> Non
 
 
 def register_table(spark: SparkSession, lake: Lake, name: str, path: str, schema: StructType,
-                   partition_by: list[str] | None = None, source: str = "parquet") -> str:
+                   partition_by: list[str] | None = None, source: str = "parquet", comment: str = "") -> str:
     """(Re)point the catalog entry ``<database>.<name>`` at ``path``; returns the table name."""
     ensure_database(spark, lake)
     qualified = lake.table(name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} ({cols}) USING {source}{parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {qualified} ({cols}) USING {source}{parts} LOCATION '{path}' COMMENT '{comment}'")
     if partition_by:
         spark.catalog.recoverPartitions(qualified)
     return qualified
 
 
 def sink_catalog_table(spark: SparkSession, df: DataFrame, lake: Lake, zone: str, name: str,
-                       partition_by: list[str] | None = None, version: str | None = None) -> DataFrame:
+                       partition_by: list[str] | None = None, version: str | None = None,
+                       comment: str = "") -> DataFrame:
     """Write a zone table, register it in the catalog and return it read back.
 
     With ``version`` the table goes to a folder of that name, so that the
@@ -82,5 +83,5 @@ def sink_catalog_table(spark: SparkSession, df: DataFrame, lake: Lake, zone: str
         sink_parquet_partitioned(df, path, partition_by)
     else:
         sink_parquet_overwrite(df, path)
-    qualified = register_table(spark, lake, name, path, df.schema, partition_by)
+    qualified = register_table(spark, lake, name, path, df.schema, partition_by, comment=comment)
     return spark.table(qualified).select(*df.columns)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.jobs import deliveries, devices, zones
-from sensorlake.operators.dedupe import recency_column
+from sensorlake.operators.dedupe import last_seen_per_key, recency_column
 from sensorlake.plans import devices as device_plans
+from sensorlake.plans import reports
 from sensorlake.plans.build import ZoneBuild
 from sensorlake.settings import lake_for
 from sensorlake.sources import raw_lines
@@ -87,6 +89,52 @@ def test_a_second_purge_removes_nothing(spark, sf001):
     assert all(before == after for before, after in deliveries.purge_withdrawn(zb).values())
 
 
+def test_purged_customers_leave_every_file(spark, sf001):
+    zb = ZoneBuild(spark, Landing(spark, sf001), lake_for(spark, sf001, "purged_files"))
+    zb.run()
+    audit = reports.consent_withdrawal_audit(zb.landing.customers, zb.tables["customer_trusted"],
+                                             zb.tables["accelerometer_trusted"])
+    gone = {r["email"] for r in audit.collect()}
+
+    def held() -> set:
+        found = set()
+        for stage, key in (("trusted/customer_trusted", "email"), ("trusted/accelerometer_trusted", "user"),
+                           ("curated/customer_curated", "email"), ("trusted/withdrawn_customers", "email")):
+            table = Path(zb.lake.root) / stage
+            for folder in sorted(table.glob("v[0-9]")) or [table]:
+                found |= {r[0] for r in spark.read.parquet(str(folder)).select(key).distinct().collect()} & gone
+        return found
+
+    assert gone and held() == gone
+    deliveries.purge_withdrawn(zb)
+    assert not held()
+
+
+def test_the_latest_delivery_wins_whatever_the_file_sizes(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    for day, rows in (("2024-01-01", 10), ("2024-01-02", 200_000), ("2023-12-31", 400_000)):
+        spark.range(rows).select((F.col("id") % 10).alias("k"), F.rand().alias("noise"), F.lit(day).alias("v"),
+                                 F.lit(day).alias("ingest_date")).coalesce(1).write.mode("append").parquet(path)
+    assert {r["v"] for r in last_seen_per_key(spark.read.parquet(path), ["k"]).collect()} == {"2024-01-02"}
+    undated = last_seen_per_key(spark.read.parquet(path).drop("ingest_date"), ["k"]).collect()
+    assert {r["v"] for r in undated} == {"2023-12-31"}  # the file that was written last
+    inline = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string").coalesce(1)
+    assert last_seen_per_key(inline, ["k"]).first()["v"] == "b"
+
+
+def test_extreme_times_do_not_stop_reports(spark):
+    low, high = -(2**63), 2**63 - 1
+    steps = spark.createDataFrame([(high, "S", 1, "d"), (-1, "S", 1, "d")], schemas.STEP_TRAINER_LANDING)
+    owners = spark.createDataFrame([("a", "S")], "email string, serialNumber string")
+    readings = spark.createDataFrame([("a", t, 0.0, 0.0, 0.0, "d") for t in (low, high)], schemas.ACCELEROMETER_LANDING)
+    found = device_plans.nearest_readings(steps, owners, readings).collect()
+    assert [(r["sensorReadingTime"], r["offset_ms"]) for r in found] == [(high, 0)]
+    rows = spark.createDataFrame([(t, 3.0, 4.0, 0.0, 2, "S") for t in (low, -1, high)], schemas.FEATURES)
+    assert device_plans.balance_sessions(rows).count() == 3
+    gaps = {(r["gap_start"], r["gap_end"]): r["gap_ms"] for r in reports.device_reading_gaps(steps).collect()}
+    assert gaps == {(-1000, high): None}
+
+
 def test_recency_column_is_the_first_that_a_feed_has(spark):
     frame = spark.range(1)
     assert recency_column(frame) is None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def test_backfill_replaces_one_partition_and_repeats(spark, folder):
 
 
 def test_zone_tables_follow_their_inputs(spark, folder):
-    """Inputs A, then B, then A again: each build returns its own rows, and each job run writes a new version."""
+    """Inputs A, then B, then A again: each build returns its own rows, and no more than two versions stay."""
     lake = lake_for(spark, folder, "versions")
     landing = Landing(spark, folder)
 
@@ -78,12 +80,15 @@ def test_zone_tables_follow_their_inputs(spark, folder):
                 return landing.steps.orderBy("sensorReadingTime", "serialNumber").limit(rows)
 
         zb = ZoneBuild(spark, Part(spark, folder), lake, run_id)
-        return zb, zb.ensure(["step_trainer_trusted"])["step_trainer_trusted"].count()
+        rows = zb.ensure(["step_trainer_trusted"])["step_trainer_trusted"]
+        return zb, rows, rows.count()
 
-    (first, a), (_, b) = build("a", 50), build("b", 400)
+    (first, old, a), (_, _, b) = build("a", 50), build("b", 400)
     version = first.location("step_trainer_trusted")
-    assert a < b and build("a", 50)[1] == a
-    assert first.location("step_trainer_trusted") != version
+    assert a < b and old.count() == a  # the version before is still readable
+    assert build("a", 50)[2] == a and first.location("step_trainer_trusted") != version
+    assert build("b", 400)[2] == b and build("a", 50)[2] == a
+    assert sorted(p.name for p in Path(lake.path("trusted", "step_trainer_trusted")).iterdir()) == ["v0", "v1"]
     assert not ZoneBuild(spark, landing, lake, "b").completed("step_trainer_trusted")
 
 

@@ -8,7 +8,8 @@ equality.
 
 The rounds take 64 bytes, then eight times more each time.  Nearly all
 documents leave after the first round, in which only those 64 bytes are
-shuffled to find crowded prefixes.  A group is counted by partial aggregation
+shuffled to find crowded prefixes.  A filter of fixed size then tells which texts
+may have such a prefix, and only these are shuffled.  A group is counted by partial aggregation
 and its members join their group's count, so a text that makes up a third of
 the corpus is never gathered in one task.
 """
@@ -22,6 +23,7 @@ from sensorlake.llm.texts import ascii_lower, text_or_empty, written
 
 FIRST_BYTES = 64
 GROWTH = 8
+FILTER_BITS = 1 << 27  # 16 MB; with far more crowded prefixes more texts are shuffled, with the same result
 
 
 def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,19 +41,21 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                        1, FIRST_BYTES)
     lowered = ascii_lower(text)
     coded = F.concat(prefix, F.encode(lowered, "UTF-8"))
+    source = documents.select(F.col(id_col).alias("id"), head.alias("prefix"), coded.alias("rest"),
+                              F.sha2(lowered, 256).alias("sha"))
 
     # written first, so that the join gets shuffles of its own, which Spark can split where one prefix is hot
     crowded = written(documents.select(head.alias("prefix")).groupBy("prefix").count()
                       .where("count > 1").select("prefix", F.lit(True).alias("crowded")), "radix-counts")
-    first = (documents.select(F.col(id_col).alias("id"), head.alias("prefix"), coded.alias("rest"),
-                              F.sha2(lowered, 256).alias("sha"))
-             .join(crowded, "prefix", "left")
+    marked = _marked(source, crowded)
+    first = (marked.where("possible").join(crowded, "prefix", "left")
              .select(F.monotonically_increasing_id().alias("row"), "id", "sha",
                      F.when(F.col("crowded"), F.col("prefix")).alias("prefix"),
                      F.when(F.col("crowded"), _after(F.col("rest"), FIRST_BYTES)).alias("rest")))
     first = written(first, "radix")
-    finished = [first.where("prefix IS NULL").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha")]
+    finished = [frame.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+                             F.lit(True).alias("kept"), "sha")
+                for frame in (marked.where("NOT possible"), first.where("prefix IS NULL"))]
 
     open_groups, width = first.where("prefix IS NOT NULL"), FIRST_BYTES
     while not open_groups.isEmpty():
@@ -70,6 +74,18 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     return result.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.col("sha").alias("text_sha256"))
 
 
+def _marked(source: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``source`` with ``possible``, false only for rows whose prefix is surely not among the ``crowded`` ones."""
+    bit = F.pmod(F.xxhash64("prefix"), F.lit(FILTER_BITS))
+    bits = crowded.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (source.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket", "left")
+            .withColumn("possible", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)))
+            .drop("bucket", "bits"))
+
+
 def _after(value, width: int):
     return F.substring(value, width + 1, 2**31 - 1 - width)
 
@@ -92,5 +108,5 @@ def drop_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     without an id always stay.
     """
     groups = exact_duplicates(documents, id_col, text_col).where(F.col(id_col).isNotNull())
-    dropped = groups.groupBy(id_col).agg(F.max("kept").alias("kept")).where("NOT kept").select(id_col)
+    dropped = written(groups.groupBy(id_col).agg(F.max("kept").alias("kept")).where("NOT kept").select(id_col), "dropped")
     return documents.join(dropped, id_col, "left_anti")

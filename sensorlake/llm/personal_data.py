@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.texts import text_or_empty, written
+from sensorlake.llm.texts import let, running, text_or_empty, written
 
 # The possessive quantifiers and the checks of the character before keep long runs linear; they match what the
 # plain patterns match.  Shorter digit runs can't be card numbers, so they are not collected.
@@ -34,7 +34,6 @@ BREAKS = r"\s,;:\"'<>()\[\]{}|!?*"
 TOKEN = rf"{PATTERNS['phone']}|{PATTERNS['card']}|(?<![^{BREAKS}])[^{BREAKS}0-9@]*+[0-9@](?:[^{BREAKS}]*[^{BREAKS}.])?"
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
-ROUNDS = 3
 TRUSTED = 0.8
 DOUBT = 2.0  # a context with n known instances of n scores n / (n + DOUBT)
 
@@ -45,19 +44,18 @@ def _located(text: Column, hits: Column, pattern: str) -> Column:
     Spark returns matches without positions; the pieces between them give the
     lengths from which the positions follow.
     """
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    def spans(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.char_length(p["gap"]) + F.char_length(p["hit"]))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.char_length(pair["gap"])
-        end = begin + F.char_length(pair["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("value"),
-                        F.right(pair["gap"], F.lit(80)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        def span(pair: Column, at: Column) -> Column:
+            begin = at + F.char_length(pair["gap"])
+            return F.struct(begin.alias("start"), (begin + F.char_length(pair["hit"])).alias("end"),
+                            pair["hit"].alias("value"), F.substring_index(F.rtrim(pair["gap"]), " ", -2).alias("before"))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(SPANS))
+        return F.zip_with(pairs, running(lengths, lambda a, b: a + b, F.lit(0)), span)
+
+    pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(hits)).alias("gap"), hits.alias("hit"))
+    return F.when(F.size(hits) > 0, let(pairs, spans)).otherwise(F.array().cast(SPANS))
 
 
 def _is_card(value: Column) -> Column:
@@ -121,26 +119,28 @@ def base_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
             .drop("_text", "_token", *[f"_{k}" for k in KINDS]))
 
 
-def trusted_contexts(tokens: DataFrame, rounds: int = ROUNDS, trusted: float = TRUSTED) -> DataFrame:
+def trusted_contexts(tokens: DataFrame, trusted: float = TRUSTED) -> DataFrame:
     """(context, kind) of the contexts that introduce known identifiers, from tokens (context, value).
 
     Each round scores the contexts by their instances and then the instances
-    by their trusted contexts.  Only distinct (context, value) pairs count.
+    by their trusted contexts, until no further context is trusted.  Only
+    distinct (context, value) pairs count.
     """
     graph = written(tokens.where("context <> ''").groupBy("context", "value").agg(
         F.first(_kind_of(F.col("value"))).alias("kind")), "contexts")
     sizes = graph.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
     seeds = graph.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("belief")).distinct()
-    known = seeds
-    for step in range(rounds):
+    known, n_trusted, more = seeds, 0, True
+    while more:
         support = (graph.select("context", "value").join(known, "value").groupBy("context", "kind")
                    .agg(F.sum("belief").alias("known")))
         scored = support.join(sizes, "context").withColumn("score", F.col("known") / (F.col("n") + DOUBT))
         best = written(scored.where(F.col("score") >= trusted).select("context", "kind", "score"), "contexts")
-        if step + 1 < rounds:
-            found = (graph.where("kind IS NULL").select("context", "value").join(best, "context")
-                     .groupBy("value", "kind").agg(F.max("score").alias("belief")))
-            known = seeds.unionByName(found)
+        before, n_trusted = n_trusted, best.count()
+        more = n_trusted > before  # scores never fall, so contexts only join
+        found = (graph.where("kind IS NULL").select("context", "value").join(best, "context")
+                 .groupBy("value", "kind").agg(F.max("score").alias("belief")))
+        known = seeds.unionByName(found)
     # with a threshold above one half, a context has one kind at most unless instances have several
     return best.groupBy("context").agg(F.max_by("kind", "score").alias("kind"))
 
@@ -176,25 +176,28 @@ def redact_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     """The documents with each span of personal data replaced by its kind, such as ``<EMAIL>``.
 
     Overlapping spans are replaced once, by the kind of the first.  Other
-    columns and texts without personal data stay as they are.
+    columns, whatever their names, and texts without personal data stay as they
+    are.
     """
     spans = (personal_data(documents, id_col, text_col).where("spans <> ''")
-             .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_id", "_hash"]))
+             .select(F.col(id_col).alias("id"), "text_hash", "spans").dropDuplicates(["id", "text_hash"]))
+    text = F.col(f"d.`{text_col}`")
     part = lambda s, i: F.get(F.split(s, ":"), F.lit(i))
-    text = F.col(text_col).cast("string")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def replace(state: Column, span: Column) -> Column:
-        begin, end = part(span, 1).cast("int"), part(span, 2).cast("int")
-        pieces = F.array(F.substring(text, state["at"] + 1, begin - state["at"]),
-                         F.concat(F.lit("<"), F.upper(part(span, 0)), F.lit(">")))
-        return F.when(begin < state["at"], F.struct(F.greatest(state["at"], end).alias("at"), state["parts"].alias("parts"))
-                      ).otherwise(F.struct(end.alias("at"), F.concat(state["parts"], pieces).alias("parts")))
-
-    redacted = F.aggregate(F.split("_spans", ","), start, replace, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text))))
-    matched = documents.join(spans, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")),
-                             "left")
-    return matched.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redacted)).select(
-        *documents.columns)
+    parsed = F.transform(F.split("p.spans", ","), lambda s: F.struct(
+        F.upper(part(s, 0)).alias("kind"), part(s, 1).cast("int").alias("start"), part(s, 2).cast("int").alias("end")))
+
+    def redacted(found: Column) -> Column:
+        ends = running(F.transform(found, lambda s: s["end"]), F.greatest, F.lit(0))  # how far the spans before reach
+
+        def rebuilt(characters: Column) -> Column:
+            kept = F.zip_with(found, ends, lambda s, at: F.when(s["start"] >= at, F.concat(
+                F.array_join(F.slice(characters, at + 1, s["start"] - at), ""), F.lit("<"), s["kind"], F.lit(">"))).otherwise(""))
+            last = F.array_max(F.transform(found, lambda s: s["end"]))
+            return F.concat(F.array_join(kept, ""), F.array_join(F.slice(characters, last + 1, F.size(characters)), ""))
+
+        return let(F.split(text.cast("string"), ""), rebuilt)
+
+    matched = documents.alias("d").join(spans.alias("p"), F.col(f"d.`{id_col}`").eqNullSafe(F.col("p.id")) & (
+        F.xxhash64(text) == F.col("p.text_hash")), "left")
+    new_text = F.when(F.col("p.spans").isNull(), text).otherwise(let(parsed, redacted))
+    return matched.select(*[new_text.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in documents.columns])

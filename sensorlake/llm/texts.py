@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +58,32 @@ def word_lists(text: bytes, table: bytes, size: int = 1 << 20) -> Iterator[list[
         at = end
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], start: Column, levels: int = 3) -> Column:
+    """For each item of an array, the items before it combined, from ``start``; time grows with the array's length.
+
+    Items are combined in blocks of 64, and what comes before each block is
+    found the same way.
+    """
+    def of_blocks(items: Column) -> Column:
+        def folded(part: Column) -> Column:
+            return F.aggregate(part, start, lambda a, b: combine(a, b))
+
+        if not levels:
+            return F.transform(items, lambda _, i: folded(F.slice(items, F.lit(1), i)))
+        blocks = F.transform(F.sequence(F.lit(0), F.shiftright(F.size(items) - 1, 6)),
+                             lambda b: folded(F.slice(items, b * 64 + 1, F.lit(64))))
+        before = running(blocks, combine, start, levels - 1)
+        return let(before, lambda known: F.transform(items, lambda _, i: F.aggregate(
+            F.slice(items, i - i % 64 + 1, i % 64), F.get(known, F.shiftright(i, 6)), lambda a, b: combine(a, b))))
+
+    return let(values, lambda items: F.when(F.size(items) > 0, of_blocks(items)).otherwise(items))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def totals_before(parts: DataFrame, key: str, value: str) -> DataFrame:
     """(``key``, ``before``): the sum of ``value`` over all smaller keys; for tables with a row per partition."""
     order = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.texts import text_or_empty
+from sensorlake.llm.texts import let, text_or_empty
 
 GRAM = 3
 WINDOW = 8
@@ -42,12 +42,7 @@ def selected(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(hashes) - (window - 1)))
         return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i, F.lit(window)))))
 
-    return _let(_let(words, hashed), lowest)
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    return let(let(words, hashed), lowest)
 
 
 def hashes_of(kept: Column) -> Column:

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from array import array
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -22,6 +23,7 @@ from sensorlake.llm import (
     byte_bpe, chunk_dedup, class_ngrams, exact_dedup, hamming_trie, packing, personal_data, queries, ring_sharding,
     simhash_dedup, toxicity, winnowing,
 )
+from sensorlake.llm import texts as texts_module
 
 WORDS = "the a of river stone cloud walks Éte über naïve 漢字 😀 blue green fast slow".split()
 # columns whose names operators could use themselves
@@ -321,6 +323,27 @@ def test_personal_data_equals_plain_patterns(spark, empty):
     assert personal_data.personal_data(empty).count() == 0 == personal_data.redact_personal_data(empty).count()
 
 
+def test_many_spans_take_linear_time(spark):
+    # made-up identifiers in one long text
+    words = [f"é{i} 10.0.{i % 250}.7" for i in range(40_000)]
+    docs = spark.createDataFrame([(1, " ".join(words), 2, "h", "s")], "doc_id long, text string, _id int, _hash string, _spans string")
+    start = time.monotonic()
+    redacted = personal_data.redact_personal_data(docs)
+    assert redacted.columns == docs.columns
+    assert redacted.first()["text"] == " ".join(f"é{i} <IP>" for i in range(40_000))
+    assert time.monotonic() - start < 120
+
+
+def test_running_values(spark):
+    values = [random.Random(1).randrange(9) for _ in range(70 * 64 + 3)]
+    frame = spark.createDataFrame([(values[:n],) for n in (0, 1, 64, 65, len(values))], "v array<int>")
+    for combine, start in ((lambda a, b: a + b, 0), (F.greatest, -1)):
+        for levels in (0, 1, 3):
+            for v, got in frame.select("v", texts_module.running(F.col("v"), combine, F.lit(start), levels)).collect():
+                plain = [sum(v[:i]) if start == 0 else max([-1, *v[:i]]) for i in range(len(v))] if len(v) < 99 else None
+                assert got == plain or plain is None and got[-1] == (sum(v[:-1]) if start == 0 else max(v[:-1]))
+
+
 def test_contexts_find_unseen_identifiers(spark):
     # made-up addresses: twelve plain ones teach the context, one is written in another way
     rows = [(i, f"Please write to user{i}@mail.example today") for i in range(12)]

@@ -101,7 +101,7 @@ def test_purged_customers_leave_every_file(spark, sf001):
         for stage, key in (("trusted/customer_trusted", "email"), ("trusted/accelerometer_trusted", "user"),
                            ("curated/customer_curated", "email"), ("trusted/withdrawn_customers", "email")):
             table = Path(zb.lake.root) / stage
-            for folder in sorted(table.glob("v[0-9]")) or [table]:
+            for folder in sorted(table.glob("v[0-9]")) or [table] * table.exists():
                 found |= {r[0] for r in spark.read.parquet(str(folder)).select(key).distinct().collect()} & gone
         return found
 

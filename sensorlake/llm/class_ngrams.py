@@ -1,38 +1,48 @@
 """Language-model scores from Brown word classes.
 
-Exchange clustering puts each frequent word into the class that best explains
-the classes seen before and after it.  A text's probability is then the product
-of P(class | previous class) and P(word | class) over its tokens.
-
-Words are numbered by frequency.  The HEAD most frequent ones are known to
-every task, and the CLUSTERED most frequent of them take part in the exchange.
-All other words form one more class.  The counts of words beyond the head are
-joined in, so every word of the corpus counts, however rare.
+A text's probability is the product of P(class | previous class) and
+P(word | class) over its tokens.  Exchange clustering puts words into classes:
+passes over the corpus move each of the CORE most frequent words to the class
+that best explains the classes seen before and after it.  Then every other word
+of the corpus chooses its class in the same way, once.
+
+Words are numbered by frequency.  Every task knows the HEAD most frequent ones.
+The rarer words, their counts and their classes stay in Spark tables, and only
+their occurrences are joined to them.  The number of classes grows with the
+corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.texts import written
+from sensorlake.llm.texts import text_or_empty, word_lists, word_table, written
 
-HEAD = 1 << 16
-CLUSTERED = 1 << 14
-CLASSES = 32
+HEAD = 1 << 18
+CORE = 1 << 14
 PASSES = 4
-REST, END = 0, 1  # numbers of words beyond the head and of the end of a text; the head starts at 2
+OTHER, END = 0, 1  # numbers of words beyond the head and of the end of a text; the head starts at 2
 FLUSH = 400_000
+GROUP_TOKENS = 1 << 20  # tokens that a task works on at a time
+WORDS = word_table("".join(c for c in map(chr, range(128)) if c not in " \t\n\v\f\r"))
+
 
+def classes_for(tokens: int) -> int:
+    """Number of classes for a corpus: 40 for a hundred million tokens, 250 for a million million."""
+    return max(8, round(tokens ** 0.2))
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words of the text with A-Z lower-cased, separated by ASCII white space."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+
+def discount_for(once: int, twice: int) -> float:
+    """What each word's count gives up for words never seen, from how many words occur once and twice."""
+    return min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -45,14 +55,16 @@ def word_counts(documents: DataFrame) -> DataFrame:
         held: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                held.update(tokens_of(text.as_py()))
-                if len(held) > FLUSH:
-                    yield out()
-                    held.clear()
+                for words in word_lists(text.as_py(), WORDS):
+                    held.update(words)
+                    if len(held) > FLUSH:
+                        yield out()
+                        held.clear()
         if held:
             yield out()
 
-    return documents.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (documents.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def numbered(documents: DataFrame, head: list[bytes]) -> DataFrame:
@@ -61,143 +73,324 @@ def numbered(documents: DataFrame, head: list[bytes]) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = {w: i + 2 for i, w in enumerate(known.value)}
+        end = np.array([END], np.int32)
         for batch in batches:
-            codes, others = [], []
-            for text in batch.column(2):
-                words = tokens_of(text.as_py())
-                code = [number.get(w, REST) for w in words]
-                others.append([w for w, c in zip(words, code) if not c] if REST in code else [])
-                codes.append([*code, END])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes, pa.list_(pa.int32())),
-                                              pa.array(others, pa.list_(pa.binary()))],
-                                             ["id", "held_out", "codes", "others"])
-
-    return documents.select("id", "held_out", "text").mapInArrow(
+            first, codes, others, code_ends, other_ends, size = 0, [], [], [0], [0], 0
+            for i, text in enumerate(batch.column(2), start=1):
+                for words in word_lists(text.as_py(), WORDS):
+                    code = np.fromiter(map(number.get, words, repeat(OTHER)), np.int32, len(words))
+                    codes.append(code)
+                    others += [words[j] for j in np.flatnonzero(code == OTHER)]
+                    size += len(code)
+                codes.append(end)
+                size += 1
+                code_ends.append(size)
+                other_ends.append(len(others))
+                if size > GROUP_TOKENS or i == batch.num_rows:
+                    lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values) for ends, values in (
+                        (code_ends, pa.array(np.concatenate(codes))), (other_ends, pa.array(others, pa.binary())))]
+                    yield pa.RecordBatch.from_arrays([c.slice(first, i - first) for c in batch.columns[:2]] + lists,
+                                                     ["id", "held_out", "codes", "others"])
+                    first, codes, others, code_ends, other_ends, size = i, [], [], [0], [0], 0
+
+    return documents.select("id", "held_out", F.col("text").cast("binary")).mapInArrow(
         encode, "id long, held_out boolean, codes array<int>, others array<binary>").withColumn(
         "row", F.monotonically_increasing_id())
 
 
-def neighbour_counts(codes: DataFrame, classes: np.ndarray, n_classes: int, clustered: int) -> np.ndarray:
-    """counts[side, word, class]: how often a class comes before (0) and after (1) each clustered word.
+def token_pairs(codes: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(place of the first, tokens before, tokens) over all texts of a batch, a bounded number at a time.
 
-    The result has a fixed size, whatever the corpus.
+    Every text ends with END, which also stands before the first word of the next one.
     """
-    shared = codes.sparkSession.sparkContext.broadcast(classes)
-    size = clustered * n_classes
+    word = codes.flatten().to_numpy()
+    for a in range(0, len(word), GROUP_TOKENS):
+        here = word[a:a + GROUP_TOKENS]
+        yield a, np.concatenate((word[a - 1:a] if a else np.array([END], word.dtype), here[:-1])), here
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, total = shared.value, np.zeros(2 * size, np.int64)
+
+def _added(frame: DataFrame, count, size: int) -> np.ndarray:
+    """The sums of the arrays of ``size`` numbers that ``count`` gives for batches of ``frame``; ``size`` is fixed."""
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            word = batch.column(0).flatten().to_numpy()
-            if not len(word):
-                continue
-            # every text ends with END, which also stands before the first word of the next one
-            before = np.concatenate(([END], word[:-1]))
+            for part in count(batch):
+                total += part
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
+
+    found = frame.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size)
+    out[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return out
+
+
+def neighbour_counts(codes: DataFrame, classes: np.ndarray, n_classes: int, core: int) -> np.ndarray:
+    """counts[side, word, class]: how often a class comes before (0) and after (1) each core word."""
+    shared, size = codes.sparkSession.sparkContext.broadcast(classes), core * n_classes
+
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        of = shared.value
+        for _, before, word in token_pairs(batch.column(0)):
             for side, (this, other) in enumerate(((word, before), (before, word))):
-                near = this < clustered
-                total += np.bincount(side * size + this[near] * n_classes + of[other[near]], minlength=2 * size)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+                near = this < core
+                yield np.bincount(side * size + this[near].astype(np.int64) * n_classes + of[other[near]], minlength=2 * size)
+
+    return _added(codes.select("codes"), count, 2 * size).reshape(2, core, n_classes)
+
 
-    cells = codes.select("codes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(2 * size)
-    out[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    return out.reshape(2, clustered, n_classes)
+def _preferences(near: np.ndarray, follow: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """What each word gains in each class, from the classes before (near[0]) and after it (near[1])."""
+    gain = near[0] @ follow + near[1] @ follow.T - near[0].sum(axis=1)[:, None] * size
+    gain[:, :2] = -np.inf
+    return gain
 
 
-def exchange(codes: DataFrame, head_counts: np.ndarray, n_words: float, n_classes: int = CLASSES, clustered: int = CLUSTERED,
-             passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
-    """(class of each number, class transition counts).
+def exchange(codes: DataFrame, head_counts: np.ndarray, n_words: float, n_classes: int, core: int = CORE,
+             passes: int = PASSES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(class of each number, log class transitions, log class sizes) after clustering the core words.
 
-    Each pass moves half of the clustered words to their best class, given the
-    classes of their neighbours.  Moving all at once could swap words back and
-    forth.  Classes 0 and 1 are those of REST and END.  ``n_words`` counts all
-    words of the corpus.
+    Each pass moves half of them to their best class, given the classes of
+    their neighbours.  Moving all at once could swap words back and forth.
+    Classes 0 and 1 are those of all other words and of END.  ``n_words``
+    counts all words of the corpus.
     """
     total = len(head_counts) + 2
-    clustered = min(clustered, total)
+    core = min(core + 2, total)
     classes = np.zeros(total, np.int64)
     classes[END] = END
-    words = np.arange(2, clustered)
+    words = np.arange(2, core)
     classes[words] = 2 + words % (n_classes - 2)
-    weight = np.concatenate(([0, 0], head_counts))[:clustered]
+    weight = np.concatenate(([0, 0], head_counts))[:core]
     for step in range(passes + 1):
-        near = neighbour_counts(codes, classes, n_classes, clustered)
-        before = np.zeros((n_classes, n_classes))  # [class of a word, class before it]
-        np.add.at(before, classes[:clustered], near[0])
-        after = np.zeros((n_classes, n_classes))
-        np.add.at(after, classes[:clustered], near[1])
-        moves = np.maximum(before.T, after)  # [class, next class]; each side misses words that are not clustered
-        moves[REST, REST] = n_words - weight.sum() - moves[REST, 1:].sum()  # something follows every word
-        if step == passes:
-            return classes, moves
+        near = neighbour_counts(codes, classes, n_classes, core)
+        before, after = np.zeros((2, n_classes, n_classes))
+        np.add.at(before, classes[:core], near[0])  # [class of a word, class before it]
+        np.add.at(after, classes[:core], near[1])
+        moves = np.maximum(before.T, after)  # [class, next class]; each side misses words outside the core
+        moves[OTHER, OTHER] = max(0, n_words - weight.sum() - moves[OTHER, 1:].sum())  # something follows every word
         smooth = moves + 0.1
         follow = np.log(smooth / smooth.sum(axis=1, keepdims=True))
-        size = np.log(np.bincount(classes[:clustered], weights=weight, minlength=n_classes) + 1.0)
-        gain = near[0] @ follow + near[1] @ follow.T - weight[:, None] * size
-        gain[:, :2] = -np.inf
+        size = np.log(np.bincount(classes[:core], weights=weight, minlength=n_classes) + 1.0)
+        if step == passes:
+            break
         turn = words[words // (n_classes - 2) % 2 == step % 2]
-        classes[turn] = gain[turn].argmax(axis=1)
-    raise AssertionError
+        classes[turn] = _preferences(near, follow, size)[turn].argmax(axis=1)
+    return classes, follow, size
+
+
+def choose_classes(codes: DataFrame, head: list[bytes], classes: np.ndarray, follow: np.ndarray, size: np.ndarray,
+                   core: int) -> DataFrame:
+    """(word, code, n, class) of every word outside the core, each in the class that suits its neighbours best."""
+    n_classes = len(size)
+    shared = codes.sparkSession.sparkContext.broadcast((head, classes, follow, size))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, of = shared.value[:2]
+        first = len(of)
+        words = pa.array([b"", b"", *words], pa.binary())
+        for batch in batches:
+            rare = batch.column(1).flatten().dictionary_encode()
+            names, rare, seen = pa.concat_arrays([words, rare.dictionary]), rare.indices.to_numpy(), 0
+            last = END
+            for _, before, word in token_pairs(batch.column(0)):
+                other = word == OTHER
+                here = word.astype(np.int64)
+                here[other] = first + rare[seen:seen + other.sum()]
+                seen += int(other.sum())
+                there = np.concatenate(([last], here[:-1]))
+                last = here[-1]
+                cells = np.concatenate([name[name >= core] * (2 * n_classes) + cell[name >= core] for name, cell in (
+                    (here, of[before]), (there, n_classes + of[word]))])
+                cells, n = np.unique(cells, return_counts=True)
+                name, start = np.unique(cells // (2 * n_classes), return_index=True)
+                ends = pa.array(np.append(start, len(cells)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(name)), pa.array(np.where(name < first, name, OTHER), pa.int32()),
+                     pa.ListArray.from_arrays(ends, pa.array(cells % (2 * n_classes), pa.int32())),
+                     pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))], ["word", "code", "cells", "ns"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        follow_, size_ = shared.value[2:]
+        for batch in batches:
+            for a in range(0, batch.num_rows, 4096):
+                part = batch.slice(a, 4096)
+                of = np.repeat(np.arange(part.num_rows), part.column(2).value_lengths().to_numpy())
+                near = np.bincount(of * (2 * n_classes) + part.column(2).flatten().to_numpy(),
+                                   part.column(3).flatten().to_numpy(), part.num_rows * 2 * n_classes)
+                near = near.reshape(-1, 2, n_classes).transpose(1, 0, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:2], pa.array(near[0].sum(axis=1).astype(np.int64)),
+                     pa.array(_preferences(near, follow_, size_).argmax(axis=1), pa.int32())], ["word", "code", "n", "class"])
+
+    lists = (codes.select("codes", "others")
+             .mapInArrow(neighbours, "word binary, code int, cells array<int>, ns array<int>").groupBy("word").agg(
+                 F.max("code").alias("code"), F.flatten(F.collect_list("cells")).alias("cells"),
+                 F.flatten(F.collect_list("ns")).alias("ns")))
+    return lists.mapInArrow(choose, "word binary, code int, n long, class int")
+
+
+@dataclass(frozen=True)
+class ClassModel:
+    """Class probabilities, as log10.  Class 0 stands for words never seen in training.
+
+    ``follow`` is [class, next class], ``unseen`` the probability of any such
+    word after each class.  A seen word's probability in its class is its count
+    less ``discount``, over ``size``.
+    """
+
+    follow: np.ndarray
+    unseen: np.ndarray
+    size: np.ndarray
+    discount: float
+
+    @classmethod
+    def estimate(cls, moves: np.ndarray, size: np.ndarray, words: np.ndarray, discount: float) -> ClassModel:
+        """From class transitions and, for each class, its tokens and distinct words."""
+        moves = moves + 0.1
+        moves[:, 0] = 0  # unseen words take their share of the classes' own probability
+        moves[0] = np.where(np.arange(len(size)) > 0, size + 0.1, 0)
+        share = moves / moves.sum(axis=1, keepdims=True)
+        left = np.where(size > 0, discount * words / np.maximum(size, 1), 1.0)
+        left[END] = 0.0
+        with np.errstate(divide="ignore"):
+            return cls(np.log10(share), np.log10(share @ left), size, discount)
+
+    def in_class(self, group: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Log probability of seen words within their class, from their counts; an end is all that its class holds."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(group == END, 0.0, np.log10((n - self.discount) / self.size[group]))
+
+
+def rare_tokens(codes: DataFrame, classes: np.ndarray, rare_words: DataFrame) -> DataFrame:
+    """Occurrences of words beyond the head: row, held_out, classes ``before``, ``class`` and ``after``, count ``n``.
+
+    ``after`` is -1 where another such word follows, which then accounts for the step between them.
+    """
+    shared = codes.sparkSession.sparkContext.broadcast(classes)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = np.concatenate(([-1], shared.value[1:]))
+        for batch in batches:
+            word = batch.column(2).flatten().to_numpy()
+            ends = np.cumsum(batch.column(2).value_lengths().to_numpy())
+            place = np.flatnonzero(word == OTHER)
+            row = pa.array(np.searchsorted(ends, place, "right"))
+            before = np.where(place > 0, of[word[place - 1]], END)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(place), pa.array(before, pa.int32()),
+                 pa.array(of[word[place + 1]], pa.int32()), batch.column(3).flatten()],
+                ["row", "held_out", "place", "before", "after", "word"])
+
+    found = codes.select("row", "held_out", "codes", "others").mapInArrow(
+        find, "row long, held_out boolean, place long, before int, after int, word binary")
+    known = found.join(rare_words.select("word", "n", "class"), "word", "left").withColumns(
+        {"n": F.coalesce("n", F.lit(0)), "class": F.coalesce("class", F.lit(OTHER))})
+    # where the word before is rare too, it is the one before in this table
+    in_text = Window.partitionBy("row").orderBy("place")
+    return known.withColumn("before", F.when(F.col("before") < 0, F.lag("class").over(in_text)).otherwise(F.col("before"))
+                            ).select("row", "held_out", "before", "class", "after", "n")
 
 
 def class_scores(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                 head: int = HEAD, clustered: int = CLUSTERED, n_classes: int = CLASSES) -> DataFrame:
+                 head: int = HEAD, core: int = CORE, n_classes: int | None = None) -> DataFrame:
     """One row per document: id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Tokens are the words and one end of text; all counts come from the
     documents that are not held out.  ``base_score`` is the log10 probability
     under a unigram model with one added to each count, ``score`` that under
     the class model.  NULL texts have only their end.  A NULL ``held_out`` is
-    false, and ids may repeat or be NULL.
+    false, ids may repeat or be NULL, and an empty table gives no rows.  Without
+    training documents, all words count as never seen.
     """
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                              F.col(text_col).cast("string").alias("text"))
+                              text_or_empty(text_col).alias("text"))
     counts = written(word_counts(source.where("NOT held_out")), "word-counts")
     ends = source.where("NOT held_out").count()
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
+    once = lambda k: F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}")
+    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words"), once(1), once(2)).first()
     n, vocabulary = sums["n"] + ends, sums["words"] + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(head).collect()
-    codes = written(numbered(source, [bytes(r["word"]) for r in top]), "word-codes")
+    top = counts.orderBy(F.desc("n"), "word").limit(head).toArrow()
+    words, head_counts = top.column("word").to_pylist(), top.column("n").to_numpy().astype(float)
+    codes = written(numbered(source, words), "word-codes")
+
+    training, n_classes = codes.where("NOT held_out"), n_classes or classes_for(n)
+    classes, follow, size = exchange(training, head_counts, sums["n"], n_classes, core)
+    tail = written(choose_classes(training, words, classes, follow, size, min(core + 2, len(classes))), "word-classes")
+    chosen = tail.where(F.col("code") > OTHER).select("code", "class").toArrow()  # at most ``head`` rows
+    classes[chosen.column("code").to_numpy()] = chosen.column("class").to_numpy()
+    rare_words = tail.where(F.col("code") == OTHER)
+    rare = written(rare_tokens(codes, classes, rare_words), "rare-words")
 
-    head_counts = np.array([r["n"] for r in top], float)
-    classes, moves = exchange(codes.where("NOT held_out"), head_counts, sums["n"], n_classes, clustered)
-    # P(next class | class), and P(word | class); REST also leaves room for words never seen
-    follow = np.log10((moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True))
     number_counts = np.concatenate(([0, ends], head_counts))
-    in_class = np.bincount(classes, weights=number_counts, minlength=n_classes)
-    rest_words = vocabulary - len(top) - (ends > 0) + int((classes[2:] == REST).sum())
-    rest_total = in_class[REST] + (sums["n"] - head_counts.sum()) + rest_words + 1
-    with np.errstate(divide="ignore"):
-        emit = np.where(classes == REST, np.log10((number_counts + 1) / rest_total),
-                        np.log10(number_counts / np.maximum(in_class[classes], 1)))
-    emit[END], emit[REST] = 0.0, 0.0  # an end is all its class holds; REST words are added below
-    unigram = np.log10(number_counts + 1)
-    unigram[REST] = 0.0
-    model = source.sparkSession.sparkContext.broadcast((classes, follow, emit, unigram, number_counts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, follow_, emit_, unigram_, seen = model.value
+    model = ClassModel.estimate(*_class_counts(training, rare.where("NOT held_out"), rare_words, classes, number_counts, n_classes),
+                                discount_for(sums["n1"], sums["n2"]))
+    return _scored(codes, rare, model, classes, number_counts).select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(n + vocabulary + 1))).alias("base_score"),
+        F.col("model").alias("score"))
+
+
+def _class_counts(training: DataFrame, rare: DataFrame, rare_words: DataFrame, classes: np.ndarray,
+                  number_counts: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Transitions between classes, and the tokens and distinct words of each class."""
+    shared = training.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, before, word in token_pairs(batch.column(0)):
+            both = (before != OTHER) & (word != OTHER)
+            yield np.bincount(shared.value[before[both]] * n_classes + shared.value[word[both]], minlength=n_classes ** 2)
+
+    moves = _added(training.select("codes"), count, n_classes ** 2).reshape(n_classes, n_classes)
+    steps = rare.select(F.inline(F.array(F.struct(F.col("before").alias("a"), F.col("class").alias("b")),
+                                         F.struct(F.col("class").alias("a"), F.col("after").alias("b")))))
+    for a, b, n in steps.where("b >= 0").groupBy("a", "b").count().collect():  # one row for each pair of classes
+        moves[a, b] += n
+    size = np.bincount(classes, weights=number_counts, minlength=n_classes)
+    words = np.bincount(classes[2:], minlength=n_classes).astype(float)
+    for group, n, different in rare_words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        size[group] += n
+        words[group] += different
+    return moves, size, words
+
+
+def _scored(codes: DataFrame, rare: DataFrame, model: ClassModel, classes: np.ndarray, number_counts: np.ndarray) -> DataFrame:
+    """(id, held_out, n_tokens, n_known, base, model) of every text."""
+    shared = codes.sparkSession.sparkContext.broadcast((model, classes, number_counts))
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model_, of, counts = shared.value
         for batch in batches:
-            column = batch.column(3)
-            word, ends_ = column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())
-            group = of[word]
-            before = np.concatenate(([END], group[:-1]))
-            per_token = (follow_[before, group] + emit_[word], unigram_[word], (seen[word] > 0).astype(float))
-            model_, base, known = (np.diff(np.concatenate(([0.0], np.cumsum(x)))[np.concatenate(([0], ends_))])
-                                   for x in per_token) if len(word) else (np.zeros(0),) * 3
+            lengths = batch.column(3).value_lengths().to_numpy()
+            text_ends, sums = np.cumsum(lengths), np.zeros((3, len(lengths)))
+            for first, before, word in token_pairs(batch.column(3)):
+                text = np.searchsorted(text_ends, np.arange(first, first + len(word)), "right")
+                group, n = of[word], counts[word]
+                # the step from a rare word is counted with that word
+                step = np.where(before == OTHER, 0.0, model_.follow[of[before], group])
+                value = np.where(word == OTHER, 0.0, step + model_.in_class(group, n))
+                for i, x in enumerate((value, np.log10(n + 1), n > 0)):
+                    sums[i] += np.bincount(text, x, len(lengths))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], column.value_lengths().cast(pa.int64()), pa.array(np.rint(known).astype(np.int64)),
-                 pa.array(base), pa.array(model_)], ["row", "id", "held_out", "n_tokens", "known", "base", "model"])
-
-    scored = codes.select("row", "id", "held_out", "codes").mapInArrow(
-        score, "row long, id long, held_out boolean, n_tokens long, known long, base double, model double")
-    rare = (codes.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("rare_known"), F.count(F.lit(1)).alias("rare"),
-                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log")))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("known") + zero("rare_known")).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rare_log") - F.col("n_tokens") * float(np.log10(n + vocabulary + 1))).alias("base_score"),
-        (F.col("model") + zero("rare_log") - zero("rare") * float(np.log10(rest_total))).alias("score"))
+                [*batch.columns[:3], pa.array(lengths, pa.int64()), *map(pa.array, sums)],
+                ["row", "id", "held_out", "n_tokens", "model", "base", "known"])
+
+    def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model_ = shared.value[0]
+        for batch in batches:
+            before, group, after, n = (c.to_numpy() for c in batch.columns[1:])
+            value = np.where(group == OTHER, model_.unseen[before], model_.follow[before, group] + model_.in_class(group, n))
+            value += np.where(after >= 0, model_.follow[group, after], 0.0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(value), pa.array(np.log10(n + 1.0)),
+                                              pa.array((n > 0).astype(float))], ["row", "model", "base", "known"])
+
+    texts = codes.select("row", "id", "held_out", "codes").mapInArrow(
+        common, "row long, id long, held_out boolean, n_tokens long, model double, base double, known double")
+    values = ("model", "base", "known")
+    extra = (rare.select("row", "before", "class", "after", "n").mapInArrow(
+        uncommon, "row long, model double, base double, known double")
+        .groupBy("row").agg(*(F.sum(v).alias(f"rare_{v}") for v in values)))
+    total = {v: F.col(v) + F.coalesce(f"rare_{v}", F.lit(0.0)) for v in values}
+    return texts.join(extra, "row", "left").select(
+        "id", "held_out", "n_tokens", total["known"].cast("long").alias("n_known"), total["base"].alias("base"),
+        total["model"].alias("model"))

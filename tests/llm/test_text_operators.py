@@ -271,25 +271,72 @@ def test_next_document_across_blocks(spark):
     assert [got[i]["next"] for i in ids] == [*ids[1:], ids[0]]
 
 
-def test_class_model_beats_its_base(spark, empty):
+def kind_rows() -> list[tuple]:
+    """Texts whose words follow each other by kind; most words are rare."""
     rng = random.Random(6)
-    kinds = [[f"{k}{i}" for i in range(30)] for k in "abc"]  # words follow each other by kind
-    rows = [(i, " ".join(rng.choice(kinds[j % 3]) for j in range(60)).upper()) for i in range(300)]
-    rows += [(1000, None), (1001, "never seen"), (None, "a1")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = class_ngrams.class_scores(docs, F.col("doc_id") % 7 == 2, head=60, clustered=60, n_classes=8).collect()
+    kinds = [[f"{k}{i}" for i in range(30)] for k in "abc"]
+    weights = [1 / (i + 1) for i in range(30)]
+    rows = [(i, " ".join(rng.choices(kinds[j % 3], weights)[0] for j in range(60)).upper()) for i in range(300)]
+    return rows + [(1000, None), (1001, "never seen a1 a1"), (None, "a1"), (1003, ""), (1004, "b1 " * 3000)]
+
+
+def test_class_model_beats_its_base(spark, empty):
+    rows = kind_rows()
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], "doc_id long, text string, row int, n int, codes int")
+    got = class_ngrams.class_scores(docs, F.col("doc_id") % 7 == 2, head=40, core=20, n_classes=8).collect()
     counts = Counter()
     for i, t in rows:
         if i is None or i % 7 != 2:
             counts.update([*(t or "").lower().split(), None])
     total, size = sum(counts.values()), len(counts)
+    assert len(got) == len(rows)
     for r in got:
         tokens = [*(dict(rows)[r["doc_id"]] or "").lower().split(), None]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), total)
         assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 1) / (total + size + 1)) for t in tokens))
     held = [r for r in got if r["held_out"] and r["n_tokens"] > 9]
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+    assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
     assert class_ngrams.class_scores(empty, F.lit(False)).count() == 0
+    untrained = class_ngrams.class_scores(docs, F.lit(True)).collect()
+    assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in untrained)
+
+
+@pytest.mark.parametrize("head,group", [(5, 1 << 20), (1000, 7)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, head, group):
+    """With one class for all words, the model is that of word counts and of where texts end."""
+    monkeypatch.setattr(class_ngrams, "GROUP_TOKENS", group)
+    rows = kind_rows()[::9] + kind_rows()[-5:]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))
+    texts = {i: (t or "").lower().split() for i, t in rows}
+    training = [t for i, t in texts.items() if i is None or i % 7 != 2]
+    counts = Counter(w for t in training for w in t)
+    discount = class_ngrams.discount_for(*(sum(n == k for n in counts.values()) for k in (1, 2)))
+    steps = Counter((a, b) for t in training for a, b in zip([1, *[2] * len(t)], [*[2] * len(t), 1]))
+    steps |= {(0, 1): len(training), (0, 2): counts.total()}
+    share = {(a, b): (steps[a, b] + 0.1) / (steps[a, 1] + steps[a, 2] + 0.2) for a in (0, 1, 2) for b in (1, 2)}
+    for r in class_ngrams.class_scores(docs, held_out, head=head, core=3, n_classes=3).collect():
+        want, before = 0.0, 1
+        for word in texts[r["doc_id"]]:
+            n = counts[word]
+            want += math.log10(share[before, 2] * ((n - discount if n else discount * len(counts)) / counts.total()))
+            before = 2 if n else 0
+        assert math.isclose(r["score"], want + math.log10(share[before, 1]), rel_tol=1e-9)
+
+
+def test_rare_words_join_the_class_of_their_kind(spark):
+    docs = spark.createDataFrame(kind_rows()[:300], "id long, text string").withColumn("held_out", F.lit(False))
+    counts = Counter(w for _, t in kind_rows()[:300] for w in t.lower().encode().split())
+    head = [w for w, _ in counts.most_common(45)]
+    codes = class_ngrams.numbered(docs, head).cache()
+    model = class_ngrams.exchange(codes, np.array([float(counts[w]) for w in head]), counts.total(), 5, 24)
+    rows = class_ngrams.choose_classes(codes, head, *model, core=26).collect()
+    assert {bytes(r["word"]): r["n"] for r in rows} == {w: counts[w] for w in counts if w not in head[:24]}
+    by_kind = defaultdict(Counter)
+    for r in rows:
+        by_kind[r["word"][:1]][r["class"]] += r["n"]
+    assert len({c.most_common(1)[0][0] for c in by_kind.values()}) == 3
+    assert all(c.most_common(1)[0][1] > 0.9 * c.total() for c in by_kind.values())
 
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -42,6 +42,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and what is in it; only for folders that the same run made."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def data_files(spark: SparkSession, root: str) -> list[str]:
     """Paths of the data files under ``root`` (hidden and marker files skipped)."""
     p, fs = _fs(spark, root)

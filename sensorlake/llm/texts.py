@@ -5,11 +5,13 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.settings import shared_root
+from sensorlake.storage import remove_folder
 
 
 def text_or_empty(column: str) -> Column:
@@ -27,14 +29,36 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
+#: Folders that ``written`` made in this process and that are still there.
+_MADE: list[str] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that operators write within the block, when it ends.
+
+    Write the result before that, with ``keep``: it may still read them.
+    """
+    first = len(_MADE)
+    try:
+        yield
+    finally:
+        for path in _MADE[first:]:
+            remove_folder(spark, path)
+        del _MADE[first:]
+
+
+def written(frame: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``frame`` written as Parquet to the cluster's shared folder and read back.
 
     This cuts the lineage: later steps reread the files instead of repeating
-    the work, also after an executor is lost.
+    the work, also after an executor is lost.  The files stay after the run
+    unless it works within ``temporary_tables``; with ``keep`` they stay anyway.
     """
     spark = frame.sparkSession
     path = f"{shared_root(spark)}/sensorlake/text/{name}-{uuid.uuid4().hex}"
+    if not keep:
+        _MADE.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -7,6 +7,9 @@ texts that share GRAM + WINDOW - 1 words in a row therefore share a hash.
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,27 +17,39 @@ from sensorlake.llm.texts import let, text_or_empty
 
 GRAM = 3
 WINDOW = 8
-MAX_BLOCKS = 100_000
+BASE = 0x2545F491  # of the polynomial whose value is a run's hash
+MAX_BLOCKS = 100_000  # 1 GB each for 100 TB of texts
+#: Scripts without spaces between words; each of their characters is a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 POSITION_BITS = 31
 
 
 def selected(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """The hashes kept for a text, each as hash * 2^31 + (2^31 - 1 - word position), in order.
 
-    Texts with fewer than ``gram`` words have one hash of all their words, and
-    runs without white space count as a word for every 16 characters.
+    Texts with fewer than ``gram`` words have one hash of all their words.
+    Longer words than 16 characters count as several, and so does each
+    character of a script without spaces.  Every word is hashed once; a run's
+    hash is a polynomial of its words' hashes.
     """
-    words = F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,16}}"), F.lit(0))
 
     def hashed(words_: Column) -> Column:
         last = (1 << POSITION_BITS) - 1
+        low_bits = lambda code: code.bitwiseAND(F.lit((1 << 32) - 1))
 
         def packed(code: Column, at: Column) -> Column:
-            high = F.shiftleft(code.bitwiseAND(F.lit((1 << 32) - 1)), POSITION_BITS)
+            high = F.shiftleft(low_bits(code), POSITION_BITS)
             return high + (F.lit(last).cast("long") - at)
 
-        rolled = F.transform(F.slice(words_, 1, F.size(words_) - (gram - 1)), lambda word, i: packed(
-            F.xxhash64(word, *[F.get(words_, i + k) for k in range(1, gram)]), i))
+        def rolled(codes: Column) -> Column:
+            def run(i: Column) -> Column:
+                parts = [low_bits(F.get(codes, i + k) * pow(BASE, gram - 1 - k, 1 << 31)) for k in range(gram)]
+                return sum(parts[1:], parts[0])
+
+            return F.transform(F.slice(codes, 1, F.size(codes) - (gram - 1)), lambda _, i: packed(run(i), i))
+
+        rolled = let(F.transform(words_, lambda word: low_bits(F.xxhash64(word))), rolled)
         return F.when(F.size(words_) >= gram, rolled).otherwise(
             F.array(packed(F.xxhash64(F.array_join(words_, " ")), F.lit(0))))
 
@@ -68,18 +83,36 @@ def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     return documents.select(F.col(id_col), written_out(selected(text_or_empty(text_col), gram, window)).alias("fingerprint"))
 
 
+def _bounds(documents: DataFrame, id_col: str) -> list[int]:
+    """Ids that cut the documents into blocks of about 2,000, or more if that takes over MAX_BLOCKS."""
+    blocks = min(MAX_BLOCKS, documents.count() // 2000)
+    if blocks < 2:
+        return []
+    shares = [i / blocks for i in range(1, blocks)]
+    return sorted(set(documents.agg(F.percentile_approx(id_col, shares, max(10_000, 10 * blocks))).first()[0] or []))
+
+
+def _block_of(id_: Column, bounds: list[int]) -> Column:
+    """How many bounds an id reaches, -1 for NULL; looked up in two steps, so that many bounds cost little."""
+    width = max(1, math.isqrt(len(bounds)))
+    rows = [bounds[i:i + width] for i in range(0, len(bounds), width)]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")
+    firsts = F.from_json(F.lit(json.dumps([r[0] for r in rows])), "array<bigint>")
+    reached = lambda row: F.size(F.filter(row, lambda bound: bound <= id_))
+    before = F.greatest(reached(firsts) - 1, F.lit(0))
+    return F.when(id_.isNull(), -1).otherwise(
+        before * width + (reached(F.get(table, before)) if rows else F.lit(0))).cast("long")
+
+
 def with_next(documents: DataFrame, columns: dict[str, Column], id_col: str = "doc_id") -> DataFrame:
     """Adds columns of the next document by descending id; the first follows the last.
 
-    Ids are cut into blocks of equal width, at most MAX_BLOCKS of them.  The
+    Ids are cut into blocks with similar numbers of documents, at most MAX_BLOCKS.  The
     largest document of each block is also sent to the block above, where it
     follows the smallest.  So the order needs one shuffle and no single task.
     Rows without an id come last.
     """
-    bounds = documents.agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high = bounds["low"] or 0, bounds["high"] or 0
-    width = (high - low) // max(1, min(MAX_BLOCKS, bounds["n"] // 2000)) + 1
-    block = F.coalesce(F.floor((F.col(id_col) - low) / width), F.lit(-1)).cast("long")
+    block = _block_of(F.col(id_col), _bounds(documents, id_col))
 
     tops = documents.groupBy(block.alias("_block")).agg(F.max(id_col).alias("_top"))
     # at most MAX_BLOCKS rows; the top block's largest document follows the lowest block

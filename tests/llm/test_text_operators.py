@@ -24,6 +24,7 @@ from sensorlake.llm import (
     simhash_dedup, toxicity, winnowing,
 )
 from sensorlake.llm import texts as texts_module
+from sensorlake.settings import shared_root
 
 WORDS = "the a of river stone cloud walks Éte über naïve 漢字 😀 blue green fast slow".split()
 # columns whose names operators could use themselves
@@ -264,6 +265,22 @@ def test_edit_robustness(documents, texts, empty, monkeypatch):
     assert winnowing.edit_robustness(empty).count() == 0
 
 
+def test_a_far_off_id_leaves_blocks_even(spark):
+    docs = spark.range(20_000).union(spark.createDataFrame([(10**15,), (None,)], "id long")).toDF("doc_id")
+    bounds = winnowing._bounds(docs, "doc_id")
+    blocks = docs.groupBy(winnowing._block_of(F.col("doc_id"), bounds).alias("b")).count().collect()
+    assert {r["b"] for r in blocks} == {-1, *range(10)} and max(r["count"] for r in blocks) < 2200
+
+
+def test_chinese_passages_share_hashes_at_any_offset(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passage = text(30)
+    rows = [(i, text(i) + passage + text(5)) for i in range(12)]
+    kept = spark.createDataFrame(rows, "i int, text string").select(winnowing.hashes_of(winnowing.selected(F.col("text")))).collect()
+    assert set.intersection(*(set(r[0]) for r in kept))
+
+
 def test_next_document_across_blocks(spark):
     docs = spark.range(0, 9000, 3).select(F.col("id").alias("doc_id"))
     got = by_id(winnowing.with_next(docs.union(docs.select(F.col("doc_id") + 10**9)), {"next": F.col("doc_id")}))
@@ -414,3 +431,18 @@ def test_pipeline_stages(spark, documents):
         assert docs.columns == documents.columns
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_run_leaves_only_its_stages(spark, documents, empty, tmp_path):
+    import corpus_pipeline
+
+    labels = spark.createDataFrame([(3, 0), (4, 1)], "doc_id long, toxic int")
+    folder = Path(shared_root(spark)) / "sensorlake" / "text"
+    for name, docs, rows in (("some", documents, True), ("none", empty, False)):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        before = set(folder.glob("*"))
+        packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}")
+        assert (packed.count() > 0) == rows
+        made = {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before}
+        assert made == {f"pipeline-{stage}" for stage, _ in corpus_pipeline.STAGES}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import exact_dedup, packing, personal_data, queries, simhash_dedup, toxicity
-from sensorlake.llm.texts import written
+from sensorlake.llm.texts import temporary_tables, written
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over ``<folder>/documents.parquet``."""
+    """All stages over ``<folder>/documents.parquet``.
+
+    The stages' results stay in the shared folder; the tables that a stage
+    writes on its way are removed when it ends.  An empty table gives no rows.
+    """
     docs = queries.documents(spark, folder)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), f"pipeline-{name}")
+        with temporary_tables(spark):
+            docs = written(stage(spark, docs, folder), f"pipeline-{name}", keep=True)
     return docs

@@ -7,7 +7,6 @@ texts that share GRAM + WINDOW - 1 words in a row therefore share a hash.
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +18,8 @@ GRAM = 3
 WINDOW = 8
 BASE = 0x2545F491  # of the polynomial whose value is a run's hash
 MAX_BLOCKS = 100_000  # 1 GB each for 100 TB of texts
-#: Scripts without spaces between words; each of their characters is a word.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which have no spaces between words; each character is a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 POSITION_BITS = 31
 
 
@@ -96,12 +95,13 @@ def _block_of(id_: Column, bounds: list[int]) -> Column:
     """How many bounds an id reaches, -1 for NULL; looked up in two steps, so that many bounds cost little."""
     width = max(1, math.isqrt(len(bounds)))
     rows = [bounds[i:i + width] for i in range(0, len(bounds), width)]
-    table = F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")
-    firsts = F.from_json(F.lit(json.dumps([r[0] for r in rows])), "array<bigint>")
+    if not rows:
+        return F.when(id_.isNull(), -1).otherwise(0).cast("long")
+    table, firsts = F.array(*map(F.lit, rows)), F.lit([r[0] for r in rows])
     reached = lambda row: F.size(F.filter(row, lambda bound: bound <= id_))
     before = F.greatest(reached(firsts) - 1, F.lit(0))
     return F.when(id_.isNull(), -1).otherwise(
-        before * width + (reached(F.get(table, before)) if rows else F.lit(0))).cast("long")
+        before * width + reached(F.get(table, before))).cast("long")
 
 
 def with_next(documents: DataFrame, columns: dict[str, Column], id_col: str = "doc_id") -> DataFrame:

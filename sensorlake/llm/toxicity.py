@@ -1,8 +1,9 @@
 """Toxicity severity by cumulative-link ordinal regression on sparse word features.
 
 The model gives P(grade > k) = sigmoid(score - threshold_k).  All thresholds
-share one weight per feature, and the expected severity is the sum of these
-probabilities.  Features are words and their beginnings, so that inflected
+share one weight per feature, and the expected severity is the mean grade under
+these probabilities.  Where labels only tell toxic from not, there is a single
+threshold, and the severity says no more than the probability of being toxic.  Features are words and their beginnings, so that inflected
 forms, each of them rare, count together.  They are chosen and the model is
 fitted on a bounded sample of labelled documents; every document is scored over
 its whole text.
@@ -26,22 +27,25 @@ from sensorlake.llm.texts import written
 
 WORD = re.compile(r"[^\W\d_]+")
 MAX_TRAINING_ROWS = 20_000
-VOCABULARY = 2_048
+VOCABULARY, DOCUMENTS_PER_FEATURE = 2_048, 4  # features: this many, or more where there are more documents to learn from
 STEM, LONGEST_STEM = 4, 12  # lengths of the word beginnings that are features besides the words
 FOLDS = 4
 
 
 @dataclass(frozen=True)
 class SeverityModel:
+    """Weights of the features, and a threshold between each two neighbours of ``grades``, the first of which is 0."""
+
     weights: dict[str, float]
     thresholds: tuple[float, ...]
+    grades: tuple[int, ...]
 
     @cached_property
     def stems(self) -> frozenset[str]:
         return frozenset(w[:STEM] for w in self.weights)
 
     def above(self, counts: dict[str, int]) -> np.ndarray:
-        """P(grade > k) for each threshold, given word counts."""
+        """P(grade > g) for each grade g but the highest, given word counts."""
         held = feature_counts({w: n for w, n in counts.items() if w[:STEM] in self.stems})
         score = sum(self.weights[f] * np.log1p(held[f]) for f in self.weights.keys() & held.keys())
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score, -500, 500)))
@@ -98,36 +102,38 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
 
 
 def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 toxic_col: str = "toxic", grades: int = 3, max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel | None:
+                 grade_col: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel | None:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id; equal
-    texts count once.
+    texts count once, with their highest grade.
 
-    Labels say toxic (not 0) or not.  NULL labels and labels without a document
-    are ignored.  Returns None when one of the two classes is missing.
+    Labels are whole numbers, higher for worse; 0 or less means clean.  Grades
+    may leave out numbers.  NULL labels and labels without a document are
+    ignored.  Repeated ids count as further labels.  Returns None when no
+    document is clean or none is toxic, as with empty tables.
 
-    Weights come from a fit to toxic or not.  Each document is also scored by
-    such a fit on other documents, since a fit overrates its own.  By these
-    scores toxic documents are graded 1 to ``grades``, in equal shares, and an
-    ordinal fit to the grades sets the scale of the weights and the thresholds.
+    One ordinal fit over all grades learns the weights and thresholds.  Each
+    document is also scored by such a fit on other documents, since a fit
+    overrates its own.  An ordinal fit of the grades to these scores then sets
+    the scale of the weights and the thresholds.
     """
-    chosen = (labels.where(F.col(id_col).isNotNull() & F.col(toxic_col).isNotNull())
-              .select(F.col(id_col).alias("id"), (F.col(toxic_col) != 0).alias("toxic"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    chosen = (labels.where(F.col(id_col).isNotNull() & F.col(grade_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.greatest(F.col(grade_col).cast("int"), F.lit(0)).alias("grade"))
+              .orderBy(F.xxhash64("id"), "id", "grade").limit(max_rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [feature_counts(word_counts(t.as_py())) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([list(c) for c in counts], pa.list_(pa.string())),
-                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["toxic", "fold", "words", "counts"])
+                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["grade", "fold", "words", "counts"])
 
     # at most max_rows small rows, so the broadcast is bounded
     sample = written(documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-                     .join(F.broadcast(chosen), "id").select("toxic", "text").dropDuplicates(["text"])
+                     .join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("grade").alias("grade")).select("grade", "text")
                      .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
-                     .mapInArrow(count, "toxic boolean, fold int, words array<string>, counts array<int>"), "severity")
+                     .mapInArrow(count, "grade int, fold int, words array<string>, counts array<int>"), "severity")
     totals = {r["fold"]: (r["n"], r["toxic"]) for r in sample.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("toxic")).collect()}
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("grade") > 0).alias("toxic")).collect()}
     n, n_toxic = (sum(t[i] for t in totals.values()) for i in (0, 1))
     if not 0 < n_toxic < n:
         return None
@@ -135,7 +141,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     # The features whose share of toxic documents differs most from the overall share, by log-likelihood ratio: once
     # over all documents (fold -1) and once without each fold.
     sets = {-1: (n, n_toxic)} | {k: (n - a, n_toxic - b) for k, (a, b) in totals.items() if 0 < n_toxic - b < n - a}
-    words = written(sample.select("toxic", "fold", F.explode("words").alias("word")).groupBy("word").agg(
+    words = written(sample.select((F.col("grade") > 0).alias("toxic"), "fold", F.explode("words").alias("word")).groupBy("word").agg(
         *[c for k in sets for c in (F.count_if(F.col("fold") != k).alias(f"n{k}"),
                                     F.count_if((F.col("fold") != k) & F.col("toxic")).alias(f"toxic{k}"))]), "severity-words")
 
@@ -147,38 +153,37 @@ def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
         evidence = surprise(toxic_, rate) + surprise(held - toxic_, 1 - rate)
         best = words.where(held > 0).select("word", evidence.alias("evidence")).orderBy(F.desc("evidence"), "word")
-        return {r["word"]: i for i, r in enumerate(best.limit(VOCABULARY).collect())}
+        return {r["word"]: i for i, r in enumerate(best.limit(max(VOCABULARY, n // DOCUMENTS_PER_FEATURE)).collect())}
 
     vocabularies = {k: telling(k) for k in sets}
     wanted = sorted(set().union(*vocabularies.values()))
     kept = F.filter(F.arrays_zip("words", "counts"), lambda x: x["words"].isin(wanted))
-    sampled = sample.select("toxic", "fold", kept["words"].alias("words"), kept["counts"].alias("counts")).toArrow()
-    toxic, fold = (sampled.column(c).to_numpy() for c in ("toxic", "fold"))
+    sampled = sample.select("grade", "fold", kept["words"].alias("words"), kept["counts"].alias("counts")).toArrow()
+    grades, grade = np.unique(sampled.column("grade").to_numpy(), return_inverse=True)
+    fold = sampled.column("fold").to_numpy()
     number = {w: i for i, w in enumerate(wanted)}
     rows = np.repeat(np.arange(n), pc.list_value_length(sampled.column("words")).to_numpy())
     features = np.array([number[w] for w in pc.list_flatten(sampled.column("words")).to_pylist()], np.int64)
     counts = pc.list_flatten(sampled.column("counts")).to_numpy().astype(float)
 
     def fitted(k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Weights of all wanted features, and the threshold, from the documents outside fold k."""
+        """Weights of all wanted features, and the thresholds, from the documents outside fold k."""
         column = np.array([vocabularies[k].get(w, -1) for w in wanted], np.int64)
         used = fold != k
         inside = (column[features] >= 0) & used[rows]
         weights_, cut = fit_ordinal((np.cumsum(used) - 1)[rows[inside]], column[features[inside]], np.log1p(counts[inside]),
-                                    toxic[used].astype(np.int64), len(vocabularies[k]))
+                                    np.unique(grade[used], return_inverse=True)[1], len(vocabularies[k]))
         return np.where(column >= 0, np.append(weights_, 0.0)[column], 0.0), cut
 
     weights, thresholds = fitted(-1)
     unseen = np.zeros(n)
     for k in sets.keys() - {-1}:
         unseen += (fold == k) * np.bincount(rows, weights=fitted(k)[0][features] * np.log1p(counts), minlength=n)
-    rank = np.argsort(np.argsort(unseen[toxic], kind="stable"), kind="stable")
-    grade = np.zeros(n, np.int64)
-    grade[toxic] = 1 + rank * min(grades, len(rank)) // len(rank)
     scale, cuts = fit_ordinal(np.arange(n), np.zeros(n, np.int64), unseen, grade, 1)
     if scale[0] > 0:  # otherwise there are too few documents to tell
         weights, thresholds = weights * scale[0], cuts
-    return SeverityModel({w: float(weights[number[w]]) for w in vocabularies[-1]}, tuple(map(float, thresholds)))
+    return SeverityModel({w: float(weights[number[w]]) for w in vocabularies[-1]}, tuple(map(float, thresholds)),
+                         tuple(map(int, grades)))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel | None, id_col: str = "doc_id",
@@ -186,16 +191,18 @@ def score_severity(documents: DataFrame, model: SeverityModel | None, id_col: st
     """(id, ``toxic_probability``, ``expected_severity``, ``toxic``) of every document.
 
     ``toxic_probability`` is that of any grade above 0, and ``toxic`` says that
-    it exceeds one half.  NULL texts are scored as empty.  Without a model
-    every document scores 0.
+    it exceeds one half.  NULL texts are scored as empty, and repeated ids give
+    a row each.  Without a model every document scores 0.
     """
+    steps = np.diff(model.grades) if model else np.zeros(1)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             above = np.array([model.above(word_counts(t.as_py())) if model else np.zeros(1) for t in batch.column(1)])
-            above = above.reshape(batch.num_rows, -1)
+            above = above.reshape(batch.num_rows, len(steps))
             any_grade = above[:, 0] if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(any_grade), pa.array(above.sum(axis=1)), pa.array(any_grade > 0.5)],
+                [batch.column(0), pa.array(any_grade), pa.array(above @ steps), pa.array(any_grade > 0.5)],
                 ["id", "toxic_probability", "expected_severity", "toxic"])
 
     return (documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string"))

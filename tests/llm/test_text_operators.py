@@ -147,6 +147,51 @@ def test_severity_of_inflected_insults(spark):
         assert all(got[i]["toxic"] == bool(t) for i, _, t in rows if i >= 200)
 
 
+def test_ordinal_fit_equals_search():
+    """The fit reaches the weights and thresholds that a plain search of the penalised likelihood finds."""
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(120, 2))
+    grades = np.digitize(values @ [1.5, -0.7] + rng.logistic(size=120), [-0.5, 0.8, 2.0])
+
+    def loss(point: np.ndarray) -> float:
+        cuts = np.concatenate(([-np.inf], point[2:], [np.inf]))
+        if (np.diff(cuts) <= 0).any():
+            return np.inf
+        below = [1 / (1 + np.exp(values @ point[:2] - cut)) for cut in cuts]
+        chance = [below[g + 1][i] - below[g][i] for i, g in enumerate(grades)]
+        return -np.log(chance).sum() + 0.05 * (point[:2] ** 2).sum()
+
+    best, size = np.array([0.0, 0.0, -1.0, 0.0, 1.0]), 0.5
+    while size > 1e-4:
+        near = [best + size * sign * axis for axis in np.eye(5) for sign in (-1, 1)]
+        next_ = min(near, key=loss)
+        if loss(next_) < loss(best):
+            best = next_
+        else:
+            size /= 2
+    rows, columns = np.divmod(np.arange(240), 2)
+    weights, cuts = toxicity.fit_ordinal(rows, columns, values.ravel(), grades, 2)
+    assert np.allclose(np.concatenate((weights, cuts)), best, atol=0.02)
+
+
+def test_severity_learns_the_grades_of_labels(spark):
+    """Labels of 0, 1 and 4: on held-out texts, the severity tells mild from bad ones in the labels' own scale."""
+    rng = random.Random(8)
+    marks = {0: [], 1: ["grumblenose"] * 3, 4: ["mudbrain", "sockhead"] * 3}  # made up for the test
+    rows = [(i, " ".join(rng.sample(rng.choices(WORDS, k=40) + marks[g], 40 + len(marks[g]))), g, "kept")
+            for i, g in enumerate(rng.choices([0, 0, 1, 4], k=600))]
+    rows += [(1000, "mudbrain sockhead " * 50_000, 4, "very long"), (1001, None, 0, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, grade string")
+    model = toxicity.fit_severity(docs, docs.where("doc_id < 400"))
+    assert model.grades == (0, 1, 4) and model.thresholds[0] < model.thresholds[1]
+    got = by_id(toxicity.score_severity(docs, model))
+    for grade in marks:
+        scores = [got[i]["expected_severity"] for i, _, g, _ in rows if g == grade and 400 <= i < 1000]
+        assert abs(sum(scores) / len(scores) - grade) < 0.5
+    assert got[1000]["toxic"] and not got[1001]["toxic"]
+    assert toxicity.drop_toxic(docs, model).columns == docs.columns
+
+
 def test_shards_are_even_and_gapless(documents, empty):
     shards = defaultdict(list)
     for r in ring_sharding.ring_shards(documents, shards=5).collect():

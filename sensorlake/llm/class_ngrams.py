@@ -307,7 +307,7 @@ def class_scores(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                               text_or_empty(text_col).alias("text"))
     counts = written(word_counts(source.where("NOT held_out")), "word-counts")
     ends = source.where("NOT held_out").count()
-    once = lambda k: F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}")
+    once = lambda k: F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words"), once(1), once(2)).first()
     n, vocabulary = sums["n"] + ends, sums["words"] + (ends > 0)
     top = counts.orderBy(F.desc("n"), "word").limit(head).toArrow()

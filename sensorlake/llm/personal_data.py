@@ -110,7 +110,7 @@ def base_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
         return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(i).alias("kind"),
                                                      s["end"].alias("end")))
 
-    context = lambda before: F.lower(F.regexp_replace(
+    context = lambda before: F.lower(F.regexp_replace(
         F.regexp_extract(before, r"(?:\S+\s+)?\S+\s*$", 0), r"\s+", " "))
     return (located.withColumn("_base", F.concat(*[checked(i, k) for i, k in enumerate(KINDS)]))
             .withColumn("_tokens", F.transform("_tokens", lambda s: F.struct(
@@ -163,7 +163,7 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
              .agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra")))
 
     apart = F.filter("extra", lambda e: ~F.exists("_base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
-    count = lambda i: F.size(F.filter("_base", lambda s: s["kind"] == i)).cast("long")
+    count = lambda i: F.size(F.filter("_base", lambda s: s["kind"] == i)).cast("long")
     return (scanned.drop("_tokens").join(extra, "row", "left")
             .withColumn("extra", F.coalesce(apart, F.expr("slice(_base, 1, 0)")))
             .select(F.col("id").alias(id_col), *[count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)],
@@ -182,7 +182,7 @@ def redact_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     spans = (personal_data(documents, id_col, text_col).where("spans <> ''")
              .select(F.col(id_col).alias("id"), "text_hash", "spans").dropDuplicates(["id", "text_hash"]))
     text = F.col(f"d.`{text_col}`")
-    part = lambda s, i: F.get(F.split(s, ":"), F.lit(i))
+    part = lambda s, i: F.get(F.split(s, ":"), F.lit(i))
     parsed = F.transform(F.split("p.spans", ","), lambda s: F.struct(
         F.upper(part(s, 0)).alias("kind"), part(s, 1).cast("int").alias("start"), part(s, 2).cast("int").alias("end")))
 

@@ -35,7 +35,7 @@ def selected(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     def hashed(words_: Column) -> Column:
         last = (1 << POSITION_BITS) - 1
-        low_bits = lambda code: code.bitwiseAND(F.lit((1 << 32) - 1))
+        low_bits = lambda code: code.bitwiseAND(F.lit((1 << 32) - 1))
 
         def packed(code: Column, at: Column) -> Column:
             high = F.shiftleft(low_bits(code), POSITION_BITS)
@@ -98,7 +98,7 @@ def _block_of(id_: Column, bounds: list[int]) -> Column:
     if not rows:
         return F.when(id_.isNull(), -1).otherwise(0).cast("long")
     table, firsts = F.array(*map(F.lit, rows)), F.lit([r[0] for r in rows])
-    reached = lambda row: F.size(F.filter(row, lambda bound: bound <= id_))
+    reached = lambda row: F.size(F.filter(row, lambda bound: bound <= id_))
     before = F.greatest(reached(firsts) - 1, F.lit(0))
     return F.when(id_.isNull(), -1).otherwise(
         before * width + reached(F.get(table, before))).cast("long")

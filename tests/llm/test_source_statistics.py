@@ -92,7 +92,7 @@ def test_source_divergence(documents, rows, empty, listed):
 
 
 def test_ties_of_many_terms_follow_their_bytes(spark):
-    word = lambda i: "".join("éabcdefghi"[int(c)] for c in f"{i:03}")
+    word = lambda i: "".join("éabcdefghi"[int(c)] for c in f"{i:03}")
     rows = [(i, " ".join(map(word, range(500))), "en", "ab"[i % 2]) for i in range(4)]
     rows += [(9, " ".join(map(word, range(400))), "en", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

@@ -252,8 +252,8 @@ def test_packing_wastes_little():
 
 def test_shared_passages_resist_shifts(spark, empty):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choices("abcdefghiklmnoprstuvé", k=rng.randint(2, 9)))
-    text = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(rng.choices("abcdefghiklmnoprstuvé", k=rng.randint(2, 9)))
+    text = lambda n: " ".join(word() for _ in range(n))
     passage = text(60)
     rows = [(i, f"{text(rng.randint(0, 90))} {passage} {text(50)}") for i in range(20)] + [(i, text(200)) for i in range(50, 90)]
     docs = spark.createDataFrame([*rows, (90, None), (91, ""), (None, passage)], "doc_id long, text string")
@@ -319,7 +319,7 @@ def test_a_far_off_id_leaves_blocks_even(spark):
 
 def test_chinese_passages_share_hashes_at_any_offset(spark):
     rng = random.Random(3)
-    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
     passage = text(30)
     rows = [(i, text(i) + passage + text(5)) for i in range(12)]
     kept = spark.createDataFrame(rows, "i int, text string").select(winnowing.hashes_of(winnowing.selected(F.col("text")))).collect()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,12 @@ def _run_lake(spark: SparkSession, landing_dir: str, job: str) -> Lake:
     return lake_for(spark, landing_dir, job).fresh("run")
 
 
-def _written_once(spark: SparkSession, landing_dir: str, feed: str, name: str,
+def _written_once(spark: SparkSession, landing_dir: str, table: str, name: str,
                   write: Callable[[DataFrame, str], None]) -> str:
-    """Folder that ``write`` filled from the feed, the same one for all streams until the feed's files change.
+    """Folder that ``write`` filled from the table, the same one for all streams until the table's files change.
 
     The folder is noted only when it is complete, so one left unfinished is never read.
     """
-    table, _ = FEEDS[feed]
     lake = lake_for(spark, landing_dir, "arrivals")
     note = lake.path("_current", f"{name}-{storage.fingerprint(spark, [landing_path(landing_dir, table)])}")
     path = storage.read_note(spark, note)
@@ -65,13 +65,14 @@ def _written_once(spark: SparkSession, landing_dir: str, feed: str, name: str,
     return path
 
 
+def _by_date(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(path)
+
+
 def _arrivals(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     """The feed as a stream of files, one folder per ingest date."""
-    def write(rows: DataFrame, path: str) -> None:
-        rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(path)
-        storage.stamp_arrival_order(spark, path, "ingest_date")
-
-    return parquet_stream(spark, _written_once(spark, landing_dir, feed, feed, write), FEEDS[feed][1])
+    table, schema = FEEDS[feed]
+    return parquet_stream(spark, _written_once(spark, landing_dir, table, feed, _by_date), schema)
 
 
 def _trusted_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def _hot_users(spark: SparkSession, landing_dir: str) -> list[str]:
         rows.groupBy(normalize_email(F.col("user")).alias("user")).agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
 
     senders = spark.read.schema("user string, n bigint").parquet(
-        _written_once(spark, landing_dir, "accelerometer", "senders", write))
+        _written_once(spark, landing_dir, FEEDS["accelerometer"][0], "senders", write))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return hot_keys(senders, "user", min_share=0.5 / partitions, rows=F.col("n"))
 
@@ -157,18 +158,22 @@ def machine_learning_curated_stream(spark: SparkSession, landing_dir: str) -> Da
 def hourly_device_activity_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Running hourly reading counts per device, updated as batches (late rows included) arrive.
 
-    Each batch's updated running totals are appended to an update log; since
-    totals only grow, the current table is the largest total per key, which is
-    compacted into the hourly table at the end of the run.
+    One stream counts readings, another the distinct reading times.  Each batch
+    writes what it adds to the counts, so the current table is the sum of these
+    additions, which is compacted into the hourly table at the end of the run.
     """
     lake = _run_lake(spark, landing_dir, "hourly_device_activity_stream")
-    log = lake.path("curated", "hourly_device_activity_updates")
-    stream = P.hourly_activity_stream(_arrivals(spark, landing_dir, "step_trainer"))
-    P.await_done(P.to_batch_writer(stream, P.batch_folder_writer(log), lake.path("_checkpoints", "hourly"),
-                                   mode="update"))
-    updates = P.read_batch_folders(spark, log, spark.createDataFrame([], HOURLY).schema)
-    current = updates.groupBy("serialNumber", "hour_start").agg(
-        F.max("n_rows").alias("n_rows"), F.max("n_times").alias("n_times"))
+    readings = P.timed_steps(_arrivals(spark, landing_dir, "step_trainer"))
+    streams = {"n_rows": readings, "n_times": P.first_seen(readings)}
+    logs = {count: lake.path("curated", f"hourly_device_activity_{count}") for count in streams}
+    running = [P.to_batch_writer(stream, P.hourly_additions(logs[count], count), lake.path("_checkpoints", count))
+               for count, stream in streams.items()]
+    for query in running:
+        P.await_done(query)
+    schema = spark.createDataFrame([], HOURLY).schema
+    added = reduce(DataFrame.unionByName, [P.read_batch_folders(spark, log, schema) for log in logs.values()])
+    current = added.groupBy("serialNumber", "hour_start").agg(
+        *[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in logs])
     table = lake.path("curated", "hourly_device_activity")
     current.write.mode("overwrite").parquet(table)
     return spark.read.schema(HOURLY).parquet(table)
@@ -176,12 +181,8 @@ def hourly_device_activity_stream(spark: SparkSession, landing_dir: str) -> Data
 
 def landing_lines_stream_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Continuous load of raw accelerometer lines: typed rows, with bad lines to quarantine."""
-    landing = Landing(spark, landing_dir)
     lake = _run_lake(spark, landing_dir, "landing_lines_stream_load")
-    arrivals = lake.path("landing", "lines")
-    (landing.lines.hint("rebalance", "ingest_date").sortWithinPartitions("line_id")
-     .write.mode("overwrite").partitionBy("ingest_date").parquet(arrivals))
-    storage.stamp_arrival_order(spark, arrivals, "ingest_date")
+    arrivals = _written_once(spark, landing_dir, "landing_lines", "lines", _by_date)
     typed_path, quarantine_path = lake.path("trusted", "accelerometer_lines"), lake.path("landing", "quarantine")
     q = P.to_batch_writer(landing_lines_stream(spark, arrivals),
                           P.lines_loader(typed_path, quarantine_path), lake.path("_checkpoints", "lines"))

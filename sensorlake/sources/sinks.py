@@ -8,7 +8,8 @@ is simply replaced by the next run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.settings import Lake, ensure_database
@@ -49,8 +50,17 @@ def sink_partition_replace(df: DataFrame, path: str, by: str | list[str]) -> Non
 
 
 def sink_one_partition(df: DataFrame, path: str, column: str, value: str) -> None:
-    """Replace the partition ``column=value`` by ``df``, also when ``df`` is empty; the others stay untouched."""
-    df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    """Replace the partition ``column=value`` by ``df``, also when ``df`` is empty; the others stay untouched.
+
+    The new files take the place of the old ones once all are written, so a run
+    that fails before leaves the partition as it was.
+    """
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("n")).withColumn(column, F.lit(value)).hint("rebalance")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    if written.get["n"] == 0:  # such a write replaces only partitions that it has rows for
+        df.sparkSession.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(
+            f"{path}/{column}={value}")
 
 
 def register_table(spark: SparkSession, lake: Lake, name: str, path: str, schema: StructType,

@@ -48,39 +48,6 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def data_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the data files under ``root`` (hidden and marker files skipped)."""
-    p, fs = _fs(spark, root)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        path = it.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            out.append(path.toString())
-    return out
-
-
-def stamp_arrival_order(spark: SparkSession, root: str, partition: str, base_ms: int = 1_000_000_000_000) -> int:
-    """Set file modification times so that files sort by their ``partition=`` value.
-
-    File stream sources take files oldest first; after landing a backlog in
-    one write, this makes a stream take the deliveries in partition order
-    (e.g. by ingest date).  Returns the number of files stamped.
-    """
-    files = data_files(spark, root)
-    marker = f"/{partition}="
-
-    def value(path: str) -> str:
-        i = path.find(marker)
-        return path[i + len(marker):].split("/", 1)[0] if i >= 0 else ""
-
-    order = {v: i for i, v in enumerate(sorted({value(f) for f in files}))}
-    for f in files:
-        p, fs = _fs(spark, f)
-        fs.setTimes(p, base_ms + order[value(f)] * 1000, -1)
-    return len(files)
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the data files under ``paths`` (name, size and modification time of each).
 

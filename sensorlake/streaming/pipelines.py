@@ -10,7 +10,7 @@ it left off.  Exactly-once output comes from one of two mechanisms:
   gives the same table when repeated.
 
 State that must outlive a batch (seen step keys, unmatched sides of the
-feature join, per-hour sets of reading times) lives in the state store, which
+feature join, reading times already counted) lives in the state store, which
 :func:`~sensorlake.streaming.sources.use_rocksdb_state` puts in RocksDB.
 """
 
@@ -110,13 +110,16 @@ def feature_stream(readings: DataFrame, steps: DataFrame, customers_trusted: Dat
     return project_features(join_sensor_readings(owned, device))
 
 
-def hourly_activity_stream(steps: DataFrame) -> DataFrame:
-    """Running (rows, distinct times) per trimmed serial and UTC hour; update-mode aggregate."""
-    s = steps.select(trim_serial(F.col("serialNumber")).alias("serialNumber"),
-                     epoch_millis(F.col("sensorReadingTime")).alias("t")) \
-        .where(F.col("serialNumber").isNotNull() & F.col("t").isNotNull())
-    return s.groupBy("serialNumber", hour_start(F.col("t")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set("t")).cast("bigint").alias("n_times"))
+def timed_steps(steps: DataFrame) -> DataFrame:
+    """(trimmed serialNumber, t in ms) of arriving steps that have both."""
+    return steps.select(trim_serial(F.col("serialNumber")).alias("serialNumber"),
+                        epoch_millis(F.col("sensorReadingTime")).alias("t")).where(
+        F.col("serialNumber").isNotNull() & F.col("t").isNotNull())
+
+
+def first_seen(timed: DataFrame) -> DataFrame:
+    """Each (serial, time) once, in the batch where it first arrives; the state holds one small key for each."""
+    return timed.dropDuplicates(["serialNumber", "t"])
 
 
 # --------------------------------------------------------------------------
@@ -147,10 +150,15 @@ def merged_customers(spark: SparkSession, path: str) -> DataFrame:
     return latest_per_key(read_batch_folders(spark, path, CUSTOMER_TRUSTED), ["email"], "lastUpdateDate")
 
 
-def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that replaces the batch's own ``batch_id=<n>`` folder."""
+def hourly_additions(path: str, count: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer of the rows per serial and UTC hour that a batch adds to the column ``count``.
+
+    A batch replaces only its own ``batch_id=<n>`` folder, so a repeated batch is counted once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        added = batch.groupBy("serialNumber", hour_start(F.col("t")).alias("hour_start")).agg(
+            F.count(F.lit(1)).alias(count))
+        added.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

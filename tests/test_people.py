@@ -103,7 +103,7 @@ def within_one_edit(a: str, b: str) -> bool:
 
 def test_misspelt_senders_equal_brute_force(spark):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choices("abé@", k=rng.randint(0, 5)))
+    word = lambda: "".join(rng.choices("abé@", k=rng.randint(0, 5)))
     emails, users = {word() for _ in range(60)}, [word() for _ in range(150)]
     got = senders.misspelt_senders(readings(spark, [(u, 1, "d") for u in [*users, None]]),
                                    customers(spark, [(e.upper(), "s", 1, 1, "d") for e in [*emails, *emails]] + [(None, "s", 1, 1, "d")]))
@@ -158,7 +158,7 @@ def test_feature_table_delta_adds_up_to_the_feature_table(spark, sf001):
 
     changes = features.feature_table_delta(spark, sf001)
     assert changes.columns == ["ingest_date", *schemas.FEATURE_COLUMNS, "n_change"]
-    keys = lambda df: df.select("timestamp", "x", "serialNumber").distinct()  # noqa: E731  distances may differ among ties
+    keys = lambda df: df.select("timestamp", "x", "serialNumber").distinct()  # distances may differ among ties
     now, whole = feature_changes.features_after(changes), zone_jobs.machine_learning_curated(spark, sf001)
     assert keys(now).count() > 0 and now.agg(F.sum("n_rows")).first()[0] == whole.count()
 

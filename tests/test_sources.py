@@ -92,3 +92,23 @@ def test_landing_registration_is_repeatable(spark):
     # partition pruning reaches the scan
     plan = spark.table(t).where(F.col("ingest_date") == "2024-01-02")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2024-01-02" in plan
+
+
+def test_failed_replacement_leaves_the_partition(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from sensorlake.sources.sinks import sink_one_partition
+
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n long, day string")
+    rows.write.partitionBy("day").parquet(path)
+    held = lambda: sorted((r["n"], r["day"]) for r in spark.read.schema("n long, day string").parquet(path).collect())
+    failing = rows.withColumn("n", F.raise_error(F.lit("stopped midway")).cast("long"))
+    with pytest.raises(PySparkException):
+        sink_one_partition(failing, path, "day", "a")
+    assert held() == [(1, "a"), (2, "b")]
+    for _ in range(2):
+        sink_one_partition(rows.where("n = 2").withColumn("n", F.col("n") + 5), path, "day", "a")
+        assert held() == [(2, "b"), (7, "a")]
+    sink_one_partition(rows.where("n > 9"), path, "day", "a")
+    assert held() == [(2, "b")]

@@ -50,11 +50,11 @@ def test_streams_share_one_copy_of_a_feed(spark, folder):
         raise AssertionError("the feed was copied again")
 
     streams._arrivals(spark, folder, "step_trainer")
-    streams._written_once(spark, folder, "step_trainer", "step_trainer", fail)
+    streams._written_once(spark, folder, "step_trainer_landing", "step_trainer", fail)
     with pytest.raises(AssertionError):  # nothing is noted for a copy that was not finished
-        streams._written_once(spark, folder, "step_trainer", "unfinished", fail)
+        streams._written_once(spark, folder, "step_trainer_landing", "unfinished", fail)
     with pytest.raises(AssertionError):
-        streams._written_once(spark, folder, "step_trainer", "unfinished", fail)
+        streams._written_once(spark, folder, "step_trainer_landing", "unfinished", fail)
 
 
 def test_lines_stream_load_matches_typed_load(spark, folder):
@@ -63,6 +63,52 @@ def test_lines_stream_load_matches_typed_load(spark, folder):
     assert bag(tuple(r) for r in got.collect()) == bag(want)
 
 
+def test_hourly_counts_over_several_batches(spark, tmp_path):
+    """Repeats of a reading in a later batch add a row, but no time; a repeated batch adds nothing."""
+    from sensorlake.streaming import pipelines as P
+
+    hour = 1_700_002_800_000
+    schema = "serialNumber string, sensorReadingTime long"
+    deliveries = [[("A", hour), ("A", hour), (" A ", hour + 5), ("B", None), (None, hour)],
+                  [("A", hour), ("A", hour // 1000), ("A", hour + 3_600_000), ("B", hour - 1)]]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "feed" / f"ingest_date={i}"))
+    steps = P.timed_steps(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed")))
+    got = {}
+    for count, stream in {"n_rows": steps, "n_times": P.first_seen(steps)}.items():
+        log = str(tmp_path / count)
+        write = P.hourly_additions(log, count)
+
+        def twice(batch, batch_id, write=write):
+            write(batch, batch_id)
+            write(batch, batch_id)
+
+        P.await_done(P.to_batch_writer(stream, twice, str(tmp_path / f"{count}-progress")))
+        assert len(list(Path(log).glob("batch_id=*"))) >= 2
+        sums = spark.read.parquet(log).groupBy("serialNumber", "hour_start").agg(F.sum(count)).collect()
+        got[count] = {(serial, at - hour): n for serial, at, n in sums}
+    assert got["n_rows"] == {("A", 0): 5, ("A", 3_600_000): 1, ("B", -3_600_000): 1}
+    assert got["n_times"] == {("A", 0): 2, ("A", 3_600_000): 1, ("B", -3_600_000): 1}
+
+
+def test_lines_load_in_several_batches(spark, folder, tmp_path):
+    """Lines that arrive file by file end in the same typed rows and quarantine as one load of all."""
+    from sensorlake.sources import raw_lines
+    from sensorlake.streaming import pipelines as P
+    from sensorlake.streaming.sources import landing_lines_stream
+
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    feed, typed, bad = (str(tmp_path / name) for name in ("feed", "typed", "bad"))
+    lines.repartition(3, "line_id").write.parquet(feed)
+    P.await_done(P.to_batch_writer(landing_lines_stream(spark, feed, max_files=1), P.lines_loader(typed, bad),
+                                   str(tmp_path / "progress")))
+    assert len(list(Path(typed).glob("batch_id=*"))) >= 3
+    mine = lines.where("feed = 'accelerometer'")
+    for path, want in ((typed, raw_lines.accelerometer_lines_typed(spark, mine)), (bad, raw_lines.quarantine(spark, mine))):
+        assert bag(tuple(r) for r in P.read_batch_folders(spark, path, want.schema).collect()) == bag(
+            tuple(r) for r in want.collect())
+
+
 def test_restart_neither_loses_nor_repeats(spark, folder):
     got = streams.accelerometer_stream_restart(spark, folder)
     batch = zones.accelerometer_trusted(spark, folder)

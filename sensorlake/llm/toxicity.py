@@ -30,6 +30,7 @@ MAX_TRAINING_ROWS = 20_000
 VOCABULARY, DOCUMENTS_PER_FEATURE = 2_048, 4  # features: this many, or more where there are more documents to learn from
 STEM, LONGEST_STEM = 4, 12  # lengths of the word beginnings that are features besides the words
 FOLDS = 4
+SLICE = 64  # documents whose words a task holds at once
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,13 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score, -500, 500)))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most SLICE rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def word_counts(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
@@ -121,7 +129,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
               .orderBy(F.xxhash64("id"), "id", "grade").limit(max_rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts = [feature_counts(word_counts(t.as_py())) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([list(c) for c in counts], pa.list_(pa.string())),
@@ -216,7 +224,7 @@ def drop_toxic(documents: DataFrame, model: SeverityModel | None, text_col: str
     at = schema.fieldNames().index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array([model is None or bool(model.above(word_counts(t.as_py()))[0] <= 0.5)
                                          for t in batch.column(at)], pa.bool_()))
 

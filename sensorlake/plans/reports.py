@@ -210,12 +210,16 @@ def device_distance_profile(steps: DataFrame) -> DataFrame:
 
 
 def orphan_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
-    """Readings whose user matches no customer record at all, grouped by user."""
+    """Readings whose user matches no customer record at all, grouped by user.
+
+    The users are already shuffled by name, and the customers' emails follow them
+    there instead of passing through the driver.
+    """
     ms = epoch_millis(F.col("timestamp"))
     per_user = readings.groupBy(normalize_email(F.col("user")).alias("user")).agg(
         _count().alias("n_rows"), F.min(ms).alias("first_ts"), F.max(ms).alias("last_ts"))
     known = customers.select(normalize_email(F.col("email")).alias("__email")).where(F.col("__email").isNotNull())
-    return per_user.join(known, per_user["user"] == known["__email"], "left_anti")
+    return per_user.join(known.hint("merge"), per_user["user"] == known["__email"], "left_anti")
 
 
 def orphan_step_devices(steps: DataFrame, customers: DataFrame) -> DataFrame:

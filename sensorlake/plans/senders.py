@@ -29,13 +29,16 @@ def misspelt_senders(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Unknown senders with every customer email that is one typing error away.
 
     Candidates meet on a hash of what the error leaves intact, so each sender
-    is compared with a few emails only; the edit distance then decides.
+    is compared with a few emails only; the edit distance then decides.  An
+    email has a hash for each of its characters, many times its own size, so
+    these rows are shuffled: sent to every task, they would first have to fit
+    into the driver.
     """
     unknown = orphan_readings(readings, customers).where("user IS NOT NULL").select(
         "user", F.col("n_rows").alias("n_readings"))
     emails = customers.select(normalize_email("email").alias("email")).where("email IS NOT NULL").distinct()
     met = (unknown.withColumn("key", F.explode(one_edit_keys(F.col("user"))))
-           .join(emails.withColumn("key", F.explode(one_edit_keys(F.col("email")))), "key")
+           .join(emails.withColumn("key", F.explode(one_edit_keys(F.col("email")))).hint("merge"), "key")
            .where(F.levenshtein("user", "email", 1) == 1).select("user", "email", "n_readings").distinct())
     return met.withColumn("n_candidates", F.count(F.lit(1)).over(Window.partitionBy("user")))
 

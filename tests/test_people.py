@@ -114,6 +114,12 @@ def test_misspelt_senders_equal_brute_force(spark):
     assert want and {(r["user"], r["email"]): (r["n_readings"], r["n_candidates"]) for r in got.collect()} == want
 
 
+def test_customer_emails_do_not_pass_through_the_driver(spark):
+    got = senders.misspelt_senders(readings(spark, [("anna@x", 1, "d")]), customers(spark, [("ana@x", "s", 1, 1, "d")]))
+    assert [tuple(r) for r in got.collect()] == [("anna@x", "ana@x", 1, 1)]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()  # the plan as it was run
+
+
 def test_rolling_users_read_new_deliveries_only(spark, tmp_path):
     rng = random.Random(9)
     folder = str(tmp_path / "landing")

@@ -39,6 +39,18 @@ def test_inferred_keeps_bad_lines_as_text(spark):
     assert df.where(F.col("user") == "c@x.com").count() == 1
 
 
+def test_inferred_keeps_spellings_that_differ_in_case_apart(spark):
+    # made-up readings, with a line that is not JSON, a repeated field and an array of objects
+    lines = ['{"timeStamp": 1, "meta": {"App": 1, "app": "a"}}', '{"timestamp": 2, "timeStamp": 3}', "not json", " ",
+             '{"x": 1, "x": 2}', '[{"x": 3}, {"timestamp": 4}]']
+    df = scan_json_inferred(spark, _write(lines))
+    assert df.columns == ["_corrupt_record", "meta", "timeStamp_2", "timestamp", "x"]
+    rows = [(r[0], r["meta"] and tuple(r["meta"]), *r[2:]) for r in df.collect()]
+    assert rows == [(None, (1, "a"), 1, None, None), (None, None, 3, 2, None), ("not json", None, None, None, None),
+                    (None, None, None, None, 2), (None, None, None, None, 3), (None, None, None, 4, None)]
+    df.write.parquet(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+
+
 def test_skip_malformed_keeps_rows_with_bad_values(spark):
     schema = schemas.ACCELEROMETER_LANDING
     df = scan_json_skip_malformed(spark, _write(LINES), schema)

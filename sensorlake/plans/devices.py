@@ -16,6 +16,7 @@ from sensorlake.functions.text import trim_serial
 SESSION_GAP_MS = 60_000
 NEAREST_MS = 500
 REACH_MS = 60_000
+ROWS_PER_TASK = 250_000  # readings that one task compares with their neighbours
 
 
 def _device_instants(readings_trusted: DataFrame, customers_curated: DataFrame, *measures: Column) -> DataFrame:
@@ -127,21 +128,30 @@ def device_clock_offsets(steps_curated: DataFrame, customers_curated: DataFrame,
     Every step reading votes for its differences from the phone readings at
     most ``reach_ms`` away.  Both feeds meet per device and time slot, so a
     reading is compared with its neighbours only, and votes are added up before
-    they are shuffled.  Ties go to the difference nearest zero, then to the
-    negative one.
+    they are shuffled.  There are many times more votes than readings, so the
+    readings are dealt to tasks by their number, which bounds a task's memory.
+    Ties go to the difference nearest zero, then to the negative one.
     """
+    n_tasks = 1 + (steps_curated.count() + readings_trusted.count()) // ROWS_PER_TASK
     phones = (_device_instants(readings_trusted, customers_curated, F.count(F.lit(1)).alias("n"))
               .select("serialNumber", "timestamp").distinct()
-              .withColumn("slot", time_slot("timestamp", reach_ms)))
+              .withColumn("slot", time_slot("timestamp", reach_ms)).repartition(n_tasks, "serialNumber", "slot"))
     slot = time_slot("sensorReadingTime", reach_ms)
     near = (steps_curated.select("serialNumber", "sensorReadingTime")
-            .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1))).join(phones, ["serialNumber", "slot"])
+            .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1))).repartition(n_tasks, "serialNumber", "slot")
+            .join(phones, ["serialNumber", "slot"])
             .withColumn("offset_ms", F.col("timestamp") - F.col("sensorReadingTime"))
             .where(F.abs("offset_ms") <= reach_ms))
     votes = near.groupBy("serialNumber", "offset_ms").agg(F.count(F.lit(1)).alias("n"))
-    best = F.max(F.struct("n", -F.abs("offset_ms"), (-F.col("offset_ms")).alias("back")))
+    # votes and distance from zero in one number, whose maximum is found without sorting the votes
+    places = F.lit(2 * reach_ms + 2).cast("bigint")
+    place = 2 * F.abs("offset_ms") + F.when(F.col("offset_ms") > 0, 1).otherwise(0)
     found = votes.groupBy("serialNumber").agg(
-        best.alias("best"), F.sum(F.when(F.col("offset_ms") == 0, F.col("n")).otherwise(0)).alias("n_exact"))
+        F.max(F.col("n") * places + (places - 1 - place)).alias("best"),
+        F.sum(F.when(F.col("offset_ms") == 0, F.col("n")).otherwise(0)).alias("n_exact"))
     sizes = steps_curated.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("n_steps"))
+    place = places - 1 - F.col("best") % places
+    distance = F.call_function("div", place, F.lit(2).cast("bigint"))
     return found.join(sizes, "serialNumber").select(
-        "serialNumber", (-F.col("best.back")).alias("offset_ms"), F.col("best.n").alias("n_matched"), "n_exact", "n_steps")
+        "serialNumber", F.when(place % 2 == 1, distance).otherwise(-distance).alias("offset_ms"),
+        F.call_function("div", F.col("best"), places).alias("n_matched"), "n_exact", "n_steps")

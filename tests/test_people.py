@@ -72,6 +72,16 @@ def test_planted_clock_offsets_are_found(spark):
     assert got["S"][1] >= 200 and got["S"][3] == 203 and got["S"][2] >= 1
 
 
+def test_votes_for_a_clock_offset_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(device_plans, "ROWS_PER_TASK", 5, raising=False)
+    steps = spark.createDataFrame([(T + i, "S", 1, "d") for i in range(30)], schemas.STEP_TRAINER_LANDING)
+    found = device_plans.device_clock_offsets(steps, spark.createDataFrame([("a", "S")], "email string, serialNumber string"),
+                                              readings(spark, [("a", T + i + 7, "d") for i in range(30)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 13), REPARTITION_BY_NUM") == 2 and "SortAggregate" not in plan  # 60 readings, 5 for each task
+    assert [tuple(r) for r in found.collect()] == [("S", 7, 30, 23, 30)]
+
+
 def test_everything_about_a_person_is_exported_once(spark):
     feeds = (customers(spark, [(" A@x", "S ", 1, None, "d"), ("b@x", "S", 1, None, "d"), ("b@x", "R", 2, None, "d"), (None, "R", 1, 1, "d")]),
              readings(spark, [("a@X", 1, "d"), ("a@x", 1, "d"), ("nobody", 1, "d"), (None, 1, "d")]),
